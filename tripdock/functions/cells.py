@@ -64,22 +64,27 @@ def is_missing(name: str) -> Column:
 
 
 def parse_cell(name: str, cell_type: str) -> Column:
-    """A cell as a number, boolean, date or wall-clock time. Missing cells and misfits are null."""
-    return F.expr(_parse_sql(name, cell_type))
+    """A cell as its type. Missing cells and misfits are null, and times are wall-clock times."""
+    return F.expr(value_sql(name, cell_type))
 
 
-def misfit_text(name: str, parsed_name: str) -> Column:
-    """The text of a cell that holds something although its parsed column is null, else null."""
-    unread = f"{identifier(parsed_name)} IS NULL AND NOT {_missing_sql(name)}"
-    return F.expr(f"IF({unread}, {identifier(name)}, NULL)")
+def value_sql(name: str, cell_type: str, *, null_markers: bool = False) -> str:
+    """The SQL of ``parse_cell``.
 
-
-def text_cell(name: str, *, null_markers: bool) -> Column:
-    """An untrimmed text cell: with markers as null, or verbatim with a blank as empty text."""
+    Text is never trimmed. Its markers are null with ``null_markers``; otherwise it is verbatim,
+    and a blank is empty text.
+    """
     cell = identifier(name)
+    if cell_type != STRING:
+        return _parse_sql(name, cell_type)
     if null_markers:
-        return F.expr(f"IF({cell} IN ({_MARKERS_SQL}), NULL, {cell})")
-    return F.expr(f"coalesce({cell}, '')")
+        return f"IF({cell} IN ({_MARKERS_SQL}), NULL, {cell})"
+    return f"coalesce({cell}, '')"
+
+
+def misfit_sql(name: str, cell_type: str) -> str:
+    """SQL for whether a cell holds something that is not of its type."""
+    return f"({value_sql(name, cell_type)} IS NULL AND NOT {_missing_sql(name)})"
 
 
 def blank_as_null(name: str) -> Column:
@@ -89,11 +94,19 @@ def blank_as_null(name: str) -> Column:
 
 def cell_kind(name: str) -> Column:
     """The bit of the narrowest type that a cell fits. Null for a missing cell."""
-    tests = " ".join(
-        f"WHEN {_fits_sql(name, cell_type)} THEN {_KINDS[cell_type]}"
-        for cell_type in TYPES_WITH_TIMES
+    cell = identifier(name)
+
+    def first_fit(*cell_types: str) -> str:
+        tests = " ".join(f"WHEN {_fits_sql(name, kind)} THEN {_KINDS[kind]}" for kind in cell_types)
+        return f"CASE {tests} WHEN NOT {_missing_sql(name)} THEN {_KINDS[STRING]} END"
+
+    # Telltale characters narrow the choice, so that most cells meet one pattern or none.
+    return F.expr(
+        f"CASE WHEN octet_length({cell}) = 1 AND {cell} BETWEEN '0' AND '9' THEN {_KINDS[BIGINT]} "
+        f"WHEN contains({cell}, ':') THEN {first_fit(TIMESTAMP)} "
+        f"WHEN contains({cell}, '.') THEN {first_fit(DOUBLE)} "
+        f"ELSE {first_fit(BIGINT, DOUBLE, BOOLEAN, DATE)} END"
     )
-    return F.expr(f"CASE WHEN {_missing_sql(name)} THEN NULL {tests} ELSE {_KINDS[STRING]} END")
 
 
 def common_type(kinds: str, candidates: Sequence[str] = TYPES_WITH_TIMES) -> Column:
@@ -125,7 +138,7 @@ def _parse_sql(name: str, cell_type: str) -> str:
     if cell_type in (BIGINT, DOUBLE):
         # Half of all cells are one digit long, and of single characters the cast takes only digits.
         guard = f"octet_length({cell}) = 1 OR {guard}"
-    return f"IF({guard}, try_cast({cell} AS {cell_type}), NULL)"
+    return f"try_cast(IF({guard}, {cell}, NULL) AS {cell_type})"
 
 
 def _fits_sql(name: str, cell_type: str) -> str:

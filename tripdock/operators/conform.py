@@ -1,11 +1,13 @@
 """Turning records of text cells into typed rows."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.functions.cells import STRING, TIMESTAMP, misfit_text, parse_cell, text_cell
+from tripdock.functions.cells import TIMESTAMP, misfit_sql, value_sql
+from tripdock.functions.sql_text import identifier, literal
 
 MISFITS = "misfits"
 RECORD_TEXT = "record_text"
@@ -22,14 +24,7 @@ def parse_columns(
     ``null_markers`` says whether markers such as ``NA`` mean null in text columns too, as they do
     in database tables. The lake keeps text verbatim.
     """
-    return records.withColumns(
-        {
-            name: text_cell(name, null_markers=null_markers)
-            if cell_type == STRING
-            else parse_cell(name, cell_type)
-            for name, cell_type in column_types.items()
-        }
-    )
+    return _with_sql(records, _values(column_types, null_markers))
 
 
 def conform(
@@ -40,28 +35,22 @@ def conform(
     ``misfits`` maps the names of the offending columns to their text, and ``record_text`` is the
     whole record as a line of CSV, ready to be corrected and loaded again.
     """
-    parsed_names = {name: f"{name} parsed" for name, kind in column_types.items() if kind != STRING}
-    # Parsing is a step of its own, so that each cell meets its pattern only once.
-    parsed = records.withColumns(
-        {alias: parse_cell(name, column_types[name]) for name, alias in parsed_names.items()}
+    misfits = {name: misfit_sql(name, cell_type) for name, cell_type in column_types.items()}
+    has_misfit = " OR ".join(misfits.values())
+    texts = ", ".join(
+        f"{literal(name)}, IF({is_misfit}, {identifier(name)}, NULL)"
+        for name, is_misfit in misfits.items()
     )
-    texts = [misfit_text(name, alias) for name, alias in parsed_names.items()]
-    has_misfit = F.coalesce(*texts, F.lit(None)).isNotNull()
-    by_name = F.map_from_arrays(F.lit(list(parsed_names)), F.array(*texts))
-    misfits = F.map_filter(by_name.cast("map<string, string>"), lambda _, text: text.isNotNull())
-
-    def typed(name: str) -> Column:
-        if name in parsed_names:
-            return F.col(parsed_names[name])
-        return text_cell(name, null_markers=null_markers)
-
-    return parsed.withColumns(
-        {
-            **{name: typed(name) for name in column_types},
-            MISFITS: F.when(has_misfit, misfits),
-            RECORD_TEXT: F.when(has_misfit, F.to_csv(F.struct(*column_types), EXACT_CSV)),
-        }
-    ).drop(*parsed_names.values())
+    record = ", ".join(map(identifier, column_types))
+    options = ", ".join(map(literal, chain(*EXACT_CSV.items())))
+    # In one projection, Spark parses each cell once for all of its uses. The lambda also keeps the
+    # projection out of whole-stage code generation, whose one method for so many columns would be
+    # too large for the JVM to compile.
+    findings = {
+        MISFITS: f"IF({has_misfit}, map_filter(map({texts}), (_, text) -> text IS NOT NULL), NULL)",
+        RECORD_TEXT: f"IF({has_misfit}, to_csv(struct({record}), map({options})), NULL)",
+    }
+    return _with_sql(records, {**_values(column_types, null_markers), **findings})
 
 
 def parse_times(records: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
@@ -76,3 +65,16 @@ def parse_times(records: DataFrame, columns: Sequence[str], *, strict: bool = Fa
         parsed = parsed.where(F.assert_true(misfits.isNull(), complaint).isNull())
     n_unreadable = F.when(misfits.isNull(), 0).otherwise(F.size(misfits)).cast("bigint")
     return parsed.withColumn("n_unreadable", n_unreadable).drop(MISFITS, RECORD_TEXT)
+
+
+def _values(column_types: Mapping[str, str], null_markers: bool) -> dict[str, str]:
+    return {
+        name: value_sql(name, cell_type, null_markers=null_markers)
+        for name, cell_type in column_types.items()
+    }
+
+
+def _with_sql(rows: DataFrame, computed: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for expressions that are given as SQL text."""
+    columns = {**{name: identifier(name) for name in rows.columns}, **computed}
+    return rows.selectExpr(*[f"{sql} AS {identifier(name)}" for name, sql in columns.items()])

@@ -7,12 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripdock.errors import MisfitError
 from tripdock.feeds import Feed
 from tripdock.frames import cached
+from tripdock.functions.sql_text import identifier, literal
 from tripdock.operators.conform import MISFITS, RECORD_TEXT, conform
 from tripdock.sinks.rejects import REJECT_SCHEMA, RejectStore
 from tripdock.sources.csv_files import FILE_NAME, CsvFiles
@@ -43,95 +44,115 @@ class LoadReport:
 
 
 @dataclass(frozen=True)
-class Intake:
-    """The accepted ``rows`` of a load, typed and with their ``file_name``.
+class Counts:
+    n_read: int
+    n_rejected: int
+    example: str | None = None
 
-    ``require_clean`` and ``report`` wait for the counts, so write the rows before calling them.
-    """
 
-    rows: DataFrame
-    _screened: DataFrame
-    _counts: Observation
-    _started: float
+@dataclass(frozen=True)
+class Intake:
+    """The accepted ``rows`` of a load, typed and with their ``file_name``."""
 
-    def file_names(self) -> list[str]:
-        """The files that gave records, accepted or not."""
-        return [name for (name,) in self._screened.select(FILE_NAME).distinct().collect()]
+    rows: DataFrame
+    counts: Callable[[], Counts]
+    started: float
 
     def require_clean(self) -> None:
         """Raise ``MisfitError`` if any record was rejected."""
-        counts = self._counts.get
-        if counts["n_rejected"]:
-            raise MisfitError(
-                f"{counts['n_rejected']} of {counts['n_read']} records don't fit the schema, "
-                f"such as this one: {counts['example']}"
-            )
+        counts = self.counts()
+        if counts.n_rejected:
+            complaint = f"{counts.n_rejected} of {counts.n_read} records don't fit the schema"
+            raise MisfitError("; ".join(filter(None, [complaint, counts.example])))
 
     def report(self, target: str) -> LoadReport:
         """Log and return the outcome of the load into ``target``."""
-        counts = self._counts.get
-        elapsed = time.perf_counter() - self._started
-        report = LoadReport(counts["n_read"], counts["n_rejected"], elapsed)
+        counts = self.counts()
+        report = LoadReport(counts.n_read, counts.n_rejected, time.perf_counter() - self.started)
         log.info("%s: %s", target, report)
         return report
 
 
-@contextmanager
-def take_records(
-    records: DataFrame,
-    column_types: Mapping[str, str],
-    keep_rejects: Callable[[DataFrame], None] | None = None,
-    *,
-    null_markers: bool = False,
-) -> Iterator[Intake]:
+@dataclass(frozen=True)
+class SortedIntake(Intake):
+    """An intake that also has its ``rejected`` records and each file's accepted rows."""
+
+    rejected: DataFrame
+    rows_per_file: Mapping[str, int]
+
+    @property
+    def file_names(self) -> list[str]:
+        return sorted(self.rows_per_file)
+
+
+def take_in_one_pass(
+    records: DataFrame, column_types: Mapping[str, str], *, null_markers: bool = False
+) -> Intake:
     """Screen records of text cells that have a ``file_name``. One misfit rejects a record.
 
-    The records are read and typed only once. To keep the rejects, the typed rows are cached and
-    the rejects go first, so a source that turns out unreadable has replaced no rows.
+    Rejects are only counted, by the job that writes the rows. The counts wait for that job, so it
+    must have run before they are asked for.
     """
-    started, counts = time.perf_counter(), Observation()
+    started, observation = time.perf_counter(), Observation()
+    example = F.expr(f"min(reason || ' of ' || {FILE_NAME} || ': ' || {RECORD_TEXT}) AS example")
     screened = _screen(records, column_types, null_markers)
-    is_accepted, columns = F.col("reason").isNull(), [*column_types, FILE_NAME]
-    if keep_rejects is None:
-        accepted = _counted(screened, counts).where(is_accepted)
-        yield Intake(accepted.select(columns), screened, counts, started)
-        return
-    with cached(screened):
-        keep_rejects(_counted(screened, counts).where(~is_accepted).select(REJECT_SCHEMA.names))
-        yield Intake(screened.where(is_accepted).select(columns), screened, counts, started)
+    observed = screened.observe(observation, *_count_columns(), example)
+    return Intake(_accepted(observed), lambda: Counts(**observation.get), started)
+
+
+@contextmanager
+def take_and_sort(
+    records: DataFrame, column_types: Mapping[str, str], *, null_markers: bool = False
+) -> Iterator[SortedIntake]:
+    """``take_in_one_pass`` for loads that keep their rejects.
+
+    The records are still read and typed only once, into a cache that serves both outputs. That
+    happens on entry, so a source that turns out unreadable has replaced nothing.
+    """
+    started = time.perf_counter()
+    with cached(_screen(records, column_types, null_markers)) as screened:
+        files = screened.groupBy(FILE_NAME).agg(*_count_columns()).collect()
+        counts = Counts(sum(file.n_read for file in files), sum(file.n_rejected for file in files))
+        rejected = screened.where("reason IS NOT NULL") if counts.n_rejected else screened.limit(0)
+        yield SortedIntake(
+            rows=_accepted(screened),
+            counts=lambda: counts,
+            started=started,
+            rejected=rejected.select(REJECT_SCHEMA.names),
+            rows_per_file={file[FILE_NAME]: file.n_read - file.n_rejected for file in files},
+        )
 
 
 @contextmanager
 def take_files(
     files: CsvFiles, feed: Feed, rejects: RejectStore | None, *, null_markers: bool = False
 ) -> Iterator[Intake]:
-    """``take_records`` for CSV files of a feed."""
-    keep_rejects = rejects and partial(rejects.replace_files, file_names=files.names)
+    """Screen CSV files of a feed. Their rejects are stored if there is a place for them."""
     with files:
         records = files.records(feed.columns, multiline=feed.multiline)
-        with take_records(
-            records, feed.column_types, keep_rejects, null_markers=null_markers
-        ) as intake:
+        if rejects is None:
+            yield take_in_one_pass(records, feed.column_types, null_markers=null_markers)
+            return
+        with take_and_sort(records, feed.column_types, null_markers=null_markers) as intake:
+            rejects.replace_files(intake.rejected, files.names)
             yield intake
 
 
 def _screen(records: DataFrame, column_types: Mapping[str, str], null_markers: bool) -> DataFrame:
     """Typed rows with a ``reason`` and a ``record_text`` that are null unless they are rejected."""
-    malformed = F.col(MALFORMED) if MALFORMED in records.columns else F.lit(None)
-    misfit_in = F.concat(F.lit("misfit in "), F.array_join(F.map_keys(MISFITS), ", "))
-    return conform(records, column_types, null_markers=null_markers).select(
-        *column_types,
+    malformed = MALFORMED if MALFORMED in records.columns else "NULL"
+    misfit_in = f"'misfit in ' || array_join(map_keys({MISFITS}), ', ')"
+    return conform(records, column_types, null_markers=null_markers).selectExpr(
+        *map(identifier, column_types),
         FILE_NAME,
-        F.when(malformed.isNotNull(), MALFORMED_REASON).otherwise(misfit_in).alias("reason"),
-        F.coalesce(malformed, RECORD_TEXT).alias(RECORD_TEXT),
+        f"IF({malformed} IS NULL, {misfit_in}, {literal(MALFORMED_REASON)}) AS reason",
+        f"coalesce({malformed}, {RECORD_TEXT}) AS {RECORD_TEXT}",
     )
 
 
-def _counted(screened: DataFrame, counts: Observation) -> DataFrame:
-    example = F.concat(FILE_NAME, F.lit(", "), "reason", F.lit(": "), RECORD_TEXT)
-    return screened.observe(
-        counts,
-        F.count("*").alias("n_read"),
-        F.count("reason").alias("n_rejected"),
-        F.min(F.when(F.col("reason").isNotNull(), example)).alias("example"),
-    )
+def _accepted(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NULL").drop("reason", RECORD_TEXT)
+
+
+def _count_columns() -> list[Column]:
+    return [F.expr("count(*) AS n_read"), F.expr("count(reason) AS n_rejected")]

@@ -1,7 +1,6 @@
 """Building the day-partitioned warehouse tables, and updating them in place."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,13 +9,12 @@ from tripdock import storage
 from tripdock.concurrency import run_each
 from tripdock.errors import RowCountError
 from tripdock.feeds import TAXI_FEEDS, Feed
-from tripdock.plans.intake import LoadReport, take_files, take_records
+from tripdock.plans.intake import LoadReport, take_and_sort, take_files
 from tripdock.plans.to_lake import load_months
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.lake import Lake
 from tripdock.sinks.rejects import RejectStore
 from tripdock.sinks.warehouse import DayTable
-from tripdock.sources.csv_files import FILE_NAME
 from tripdock.sources.monthly import MonthlySource
 from tripdock.sources.parquet import count_rows
 
@@ -112,11 +110,10 @@ def merge_records(
 
     The table is created if it doesn't exist.
     """
-    names = [name for (name,) in records.select(FILE_NAME).distinct().collect()]
-    keep_rejects = partial(rejects.replace_files, file_names=names)
-    with take_records(records, feed.column_types, keep_rejects) as intake:
+    with take_and_sort(records, feed.column_types) as intake:
+        rejects.replace_files(intake.rejected, intake.file_names)
         if table.exists():
-            table.replace_sources(intake.rows, names)
+            table.replace_sources(intake.rows, intake.file_names)
         else:
             table.rebuild(intake.rows)
         return intake.report(table.name)

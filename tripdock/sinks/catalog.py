@@ -63,11 +63,11 @@ class CatalogDatabase(Database):
             raise SchemaError(f"{table} exists and was not built as a partitioned table")
         stored = working_name(table)
         try:
-            rows.write.saveAsTable(
-                self.qualified(stored),
-                format="parquet",
-                partitionBy=list(partition_by),
-                partitionOverwriteMode="dynamic",
+            rows.write.partitionBy(*partition_by).saveAsTable(self.qualified(stored), "parquet")
+            # A later INSERT OVERWRITE replaces only the partitions that it writes to.
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(stored)} "
+                "SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')"
             )
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {self.qualified(table)} "

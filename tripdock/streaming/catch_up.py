@@ -1,14 +1,12 @@
 """Loading every monthly file that has landed in a folder into the lake, exactly once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.feeds import Feed
 from tripdock.frames import union_all
-from tripdock.plans.intake import take_records
+from tripdock.plans.intake import take_and_sort
 from tripdock.sinks.lake import Lake
 from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
 from tripdock.sources.csv_location import as_path
@@ -78,8 +76,8 @@ def _store(lake: Lake, feed: Feed, records: DataFrame, batch_name: str) -> None:
         feed.file_name.of(period) for period, run in lake.finished_months(feed).items() if run != RUN
     ]
     new_records = records.where(~F.col(FILE_NAME).isin(loaded_otherwise))
-    keep_rejects = partial(lake.rejects.replace_batch, batch_name=batch_name)
-    with take_records(new_records, feed.column_types, keep_rejects) as intake:
-        periods = [feed.file_name.period_in(name) for name in intake.file_names()]
+    with take_and_sort(new_records, feed.column_types) as intake:
+        lake.rejects.replace_batch(intake.rejected, batch_name)
+        periods = [feed.file_name.period_in(name) for name in intake.file_names]
         period = feed.file_name.leading_period(F.col(FILE_NAME)).alias("period")
         lake.add_batch(feed, periods, intake.rows.select(period, *feed.columns), RUN, batch_name)

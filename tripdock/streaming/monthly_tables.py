@@ -1,13 +1,11 @@
 """Appending arriving CSV records to the table of their file's month."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.feeds import Feed
-from tripdock.plans.intake import take_records
+from tripdock.plans.intake import take_and_sort
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.folders import replace_folders
 from tripdock.sinks.rejects import RejectStore
@@ -25,13 +23,15 @@ def stream_to_monthly_tables(
     replaces itself. A month's table is created when its first rows arrive.
     """
     rejects = RejectStore(database.spark, storage.join(root, "rejected"))
-    table_name = feed.table_name.column_of(feed.file_name.leading_period(F.col(FILE_NAME)))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        keep_rejects = partial(rejects.replace_batch, batch_name=str(batch_id))
-        with take_records(batch, feed.column_types, keep_rejects, null_markers=True) as intake:
-            arrived = intake.rows.select(FILE_NAME).distinct().withColumn("table", table_name)
-            tables = dict(arrived.collect())
+        with take_and_sort(batch, feed.column_types, null_markers=True) as intake:
+            rejects.replace_batch(intake.rejected, str(batch_id))
+            tables = {
+                name: feed.table_name.of(feed.file_name.period_in(name))
+                for name, n_rows in intake.rows_per_file.items()
+                if n_rows
+            }
             folders = {
                 name: storage.join(root, table, f"batch={batch_id}") for name, table in tables.items()
             }
