@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripdock import storage
 from tripdock.concurrency import run_each
 from tripdock.errors import MisfitError
-from tripdock.frames import local_frame
+from tripdock.frames import cached, local_frame
 from tripdock.functions.cells import STRING, common_type
 from tripdock.functions.sql_text import identifier
 from tripdock.operators.conform import parse_columns
@@ -152,9 +152,11 @@ def _examined(
         layouts = infer_layouts(files, multiline=multiline)
         damaged = files.only(no for no, layout in layouts.items() if layout.n_malformed)
         if rejects:
-            malformed = damaged.cells(multiline=multiline).where(F.col(MALFORMED).isNotNull())
-            rejected = malformed.select(FILE_NAME, F.lit(MALFORMED_REASON), MALFORMED)
-            rejects.replace_files(rejected.toDF(*REJECT_SCHEMA.names), files.names)
+            records = damaged.cells(multiline=multiline)
+            # Spark refuses to read nothing but the malformed text from a CSV file.
+            with cached(records.where(F.col(MALFORMED).isNotNull())) as malformed:
+                rejected = malformed.select(FILE_NAME, F.lit(MALFORMED_REASON), MALFORMED)
+                rejects.replace_files(rejected.toDF(*REJECT_SCHEMA.names), files.names)
         elif damaged.files:
             raise MisfitError(f"There are malformed records in {', '.join(damaged.names)}")
         yield files, layouts

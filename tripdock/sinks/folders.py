@@ -38,8 +38,6 @@ def replace_folders(
         rows.drop(route).write.parquet(first)
         return
     filled = _insert_by_route(rows, route, targets)
-    if stray := filled.difference(targets):
-        raise ValueError(f"Rows have the routes {sorted(stray)}, for which there is no folder")
     for key, path in targets.items():
         if key not in filled and (create_empty or storage.exists(spark, path)):
             rows.drop(route).limit(0).write.parquet(path, mode="overwrite")
@@ -50,11 +48,13 @@ def _insert_by_route(rows: DataFrame, route: str, targets: Mapping[str, str]) ->
     spark = rows.sparkSession
     name = f"routes__{storage.unique_suffix()}"
     table = identifier("spark_catalog", "default", name)
-    routed = rows.withColumn(name, F.col(identifier(route)).cast("string")).drop(route)
+    key = F.col(identifier(route)).cast("string")
+    no_folder = F.raise_error(F.format_string("There is no folder for the route %s", key))
+    routed = rows.withColumn(name, F.when(key.isin(*targets), key).otherwise(no_folder)).drop(route)
     columns = ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in routed.schema)
     partitions = " ".join(
-        f"PARTITION ({name} = {literal(key)}) LOCATION {literal(path)}"
-        for key, path in targets.items()
+        f"PARTITION ({name} = {literal(value)}) LOCATION {literal(path)}"
+        for value, path in targets.items()
     )
     seen = Observation()
     with storage.scratch_folder(spark, inside=storage.parent(min(targets.values()))) as staging:

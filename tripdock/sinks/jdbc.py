@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from contextlib import closing
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tripdock import storage
 from tripdock.errors import RowCountError
+from tripdock.frames import cached
 from tripdock.sinks.database import Database
 
 log = logging.getLogger(__name__)
@@ -96,21 +96,19 @@ class JdbcDatabase(Database):
     def _create(self, table: str, rows: DataFrame) -> None:
         # Each task commits by itself. If its executor is lost just after that, the task runs
         # again and inserts its rows twice, which only a count can reveal.
-        for _ in range(STAGING_ATTEMPTS):
-            n_sent = self._send(table, rows)
-            n_stored = self.read(table).count()
-            if n_stored == n_sent:
-                return
-            log.warning("%s holds %d rows instead of %d; starting over", table, n_stored, n_sent)
-            self.drop(table)
-        raise RowCountError(f"{table} held {n_stored} rows after {n_sent} were sent")
-
-    def _send(self, table: str, rows: DataFrame) -> int:
-        sent = Observation()
-        counted = rows.observe(sent, F.count("*").alias("n_rows"))
-        writer = counted.writeTo(self.qualified(table))
-        writer.option("numPartitions", self.max_connections).create()
-        return sent.get["n_rows"]
+        with cached(rows):
+            n_rows = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                self._send(table, rows)
+                n_stored = self.read(table).count()
+                if n_stored == n_rows:
+                    return
+                log.warning("%s holds %d rows instead of %d", table, n_stored, n_rows)
+                self.drop(table)
+        raise RowCountError(f"{table} held {n_stored} rows after {n_rows} were sent")
+
+    def _send(self, table: str, rows: DataFrame) -> None:
+        rows.coalesce(self.max_connections).writeTo(self.qualified(table)).create()
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         with self._staged(table, rows) as staged:
