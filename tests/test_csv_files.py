@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import FITTING, MISFITTING, MISSING
 from tests.comparison import assert_same_rows
 from tests.fake_web import FakeWeb
 from tests.plans import plan_of
@@ -24,6 +25,8 @@ from tests.trip_files import (
     write_lines,
 )
 from tripdock.errors import SchemaError, SourceError
+from tripdock.operators.conform import conform
+from tripdock.operators.record_parsing import TIDY
 from tripdock.sources import web
 from tripdock.sources.csv_files import CsvFiles
 from tripdock.sources.monthly import MonthlySource, scan_periods
@@ -31,6 +34,7 @@ from tripdock.sources.scans import sample_csv, scan_csv, scan_csv_typed, scan_ur
 
 URL = "https://feeds.example/trip+files/notes.csv"
 COLUMNS = ["id", "first", "second"]
+AS_TEXT = dict.fromkeys(COLUMNS, "string")
 
 
 def awkward_records(count, alphabet='ab ,"\\\n\r#é🚕'):
@@ -69,7 +73,7 @@ def test_large_and_small_files_are_read_together(spark, tmp_path, setting):
         "with breaks.csv": awkward_records(201, alphabet='a,"\n'),
     }
     paths = [stored(tmp_path, as_csv(rows, "\r\n"), name) for name, rows in contents.items()]
-    records = CsvFiles.locate(spark, paths, split_bytes=512).records(COLUMNS)
+    records = CsvFiles.locate(spark, paths, split_bytes=512).records(AS_TEXT)
     expected = [(*row, None, name) for name, rows in contents.items() for row in rows]
     assert_same_rows(records.collect(), expected)
 
@@ -87,14 +91,14 @@ def test_a_stray_quote_in_a_large_file_swallows_no_neighbour(spark, tmp_path, se
     lines = ['1,5" nail,a', *["2,b,c"] * 40, '3,"two\nlines",d', "4,too short", ""] * 3
     path = write_lines(tmp_path / "notes.csv", lines, ",".join(COLUMNS))
     whole, split = (CsvFiles.locate(spark, [path], split_bytes=size) for size in (1 << 20, 64))
-    assert_same_rows(split.records(COLUMNS).collect(), whole.records(COLUMNS).collect())
+    assert_same_rows(split.records(AS_TEXT).collect(), whole.records(AS_TEXT).collect())
 
 
 def test_an_unclosed_quote_in_a_large_file_fails_the_read(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 64)
     path = write_lines(tmp_path / "notes.csv", ['1,"open,a', *["2,b,c"] * 60], ",".join(COLUMNS))
     with pytest.raises(Exception, match="never closed"):
-        CsvFiles.locate(spark, [path], split_bytes=64).records(COLUMNS).collect()
+        CsvFiles.locate(spark, [path], split_bytes=64).records(AS_TEXT).collect()
 
 
 def test_compressed_files_and_folders_of_parts_are_read(spark, tmp_path):
@@ -222,3 +226,24 @@ def test_a_web_source_offers_every_finished_month(spark):
     assert source.location("2021-01") == "https://feeds.example/trips/cab_tripdata_2021-01.csv"
     with pytest.raises(SourceError, match="first month"):
         source.periods(spark)
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_the_short_cut_for_tidy_records_changes_no_result(spark, tmp_path, quoting):
+    rng, text = random.Random(5), io.StringIO()
+
+    def cell(cell_type):
+        odd = MISSING + MISFITTING.get(cell_type, [])
+        choices = odd if rng.random() < 0.1 else FITTING[cell_type]
+        return rng.choice([cell for cell in choices if "\n" not in (cell or "")])
+
+    records = [list(map(cell, CAB.column_types.values())) for _ in range(600)]
+    csv.writer(text, quoting=quoting).writerows([CAB.columns, *records, ["1"] * 5, ["1"] * 7])
+    path = stored(tmp_path, text.getvalue().encode())
+    by_line, whole = (
+        CsvFiles.locate(spark, [path], search_bytes=size).records(CAB.column_types)
+        for size in (0, 1 << 30)
+    )
+    assert TIDY not in whole.columns
+    assert 100 < by_line.where(F.col(TIDY).isNotNull()).count() < 500
+    assert_same_rows(*(conform(rows, CAB.column_types).collect() for rows in (by_line, whole)))

@@ -78,7 +78,7 @@ def test_sql_and_the_inventory_see_the_written_tables(spark, target, trips):
     target.replace("trips", trips)
     target.create_empty("flags", trips.select("flag").schema)
     trips.createOrReplaceTempView("not_a_table")
-    assert target.query("select count(1) from trips").collect() == [(3,)]
+    assert target.query("select count(1) as n from trips").collect() == [(3,)]
     assert spark.catalog.currentDatabase() == "default"
     assert_same_rows(target.inventory().collect(), [("flags", 0, 1), ("trips", 3, 4)])
 

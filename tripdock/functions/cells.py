@@ -28,9 +28,12 @@ TYPES_WITH_TIMES = (BIGINT, DOUBLE, BOOLEAN, DATE, TIMESTAMP)
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
 # The text that each type accepts. Possessive repeats keep very long cells linear.
+NUMBER_PATTERNS = {
+    BIGINT: r"-?+[0-9]{1,18}+",
+    DOUBLE: r"-?+(?:[0-9]*+[.])?+[0-9]++(?:[eE][-+]?+[0-9]++)?+",
+}
 _PATTERNS = {
-    BIGINT: r"-?[0-9]{1,18}",
-    DOUBLE: r"-?(?:[0-9]*+[.])?+[0-9]++(?:[eE][-+]?[0-9]++)?+",
+    **NUMBER_PATTERNS,
     BOOLEAN: r"(?i:true|false)",
     DATE: r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
     TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?",
@@ -60,7 +63,7 @@ def struct_of(column_types: Mapping[str, str]) -> T.StructType:
 
 def is_missing(name: str) -> Column:
     """Whether a cell is null or, apart from outer spaces, a marker for a missing value."""
-    return F.expr(_missing_sql(name))
+    return F.expr(missing_sql(name))
 
 
 def parse_cell(name: str, cell_type: str) -> Column:
@@ -82,9 +85,9 @@ def value_sql(name: str, cell_type: str, *, null_markers: bool = False) -> str:
     return f"coalesce({cell}, '')"
 
 
-def misfit_sql(name: str, cell_type: str) -> str:
-    """SQL for whether a cell holds something that is not of its type."""
-    return f"({value_sql(name, cell_type)} IS NULL AND NOT {_missing_sql(name)})"
+def missing_sql(name: str) -> str:
+    """The SQL of ``is_missing``."""
+    return f"coalesce(trim({identifier(name)}) IN ({_MARKERS_SQL}), true)"
 
 
 def blank_as_null(name: str) -> Column:
@@ -98,7 +101,7 @@ def cell_kind(name: str) -> Column:
 
     def first_fit(*cell_types: str) -> str:
         tests = " ".join(f"WHEN {_fits_sql(name, kind)} THEN {_KINDS[kind]}" for kind in cell_types)
-        return f"CASE {tests} WHEN NOT {_missing_sql(name)} THEN {_KINDS[STRING]} END"
+        return f"CASE {tests} WHEN NOT {missing_sql(name)} THEN {_KINDS[STRING]} END"
 
     # Telltale characters narrow the choice, so that most cells meet one pattern or none.
     return F.expr(
@@ -123,10 +126,6 @@ def type_holds(type_name: str, kinds: str) -> Column:
     return F.expr(f"CASE {identifier(type_name)} {tests} END")
 
 
-def _missing_sql(name: str) -> str:
-    return f"coalesce(trim({identifier(name)}) IN ({_MARKERS_SQL}), true)"
-
-
 def _matches_sql(name: str, cell_type: str) -> str:
     if cell_type not in _PATTERNS:
         raise ValueError(f"A cell can't be parsed as {cell_type}; use one of {list(_PATTERNS)}")
@@ -138,7 +137,7 @@ def _parse_sql(name: str, cell_type: str) -> str:
     if cell_type in (BIGINT, DOUBLE):
         # Half of all cells are one digit long, and of single characters the cast takes only digits.
         guard = f"octet_length({cell}) = 1 OR {guard}"
-    return f"try_cast(IF({guard}, {cell}, NULL) AS {cell_type})"
+    return f"IF({guard}, try_cast({cell} AS {cell_type}), NULL)"
 
 
 def _fits_sql(name: str, cell_type: str) -> str:

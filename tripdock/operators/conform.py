@@ -6,12 +6,15 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.functions.cells import TIMESTAMP, misfit_sql, value_sql
+from tripdock.functions.cells import NUMBER_PATTERNS, TIMESTAMP, missing_sql, value_sql
 from tripdock.functions.sql_text import identifier, literal
+from tripdock.operators.record_parsing import TIDY
 
 MISFITS = "misfits"
 RECORD_TEXT = "record_text"
 
+_MAX_FUSED_COLUMNS = 10
+
 # Writer options under which a record reads back exactly as it was.
 EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -24,7 +27,8 @@ def parse_columns(
     ``null_markers`` says whether markers such as ``NA`` mean null in text columns too, as they do
     in database tables. The lake keeps text verbatim.
     """
-    return _with_sql(records, _values(column_types, null_markers))
+    records, values = _values(records, column_types, null_markers)
+    return _project(records, _kept(records), values)
 
 
 def conform(
@@ -35,22 +39,26 @@ def conform(
     ``misfits`` maps the names of the offending columns to their text, and ``record_text`` is the
     whole record as a line of CSV, ready to be corrected and loaded again.
     """
-    misfits = {name: misfit_sql(name, cell_type) for name, cell_type in column_types.items()}
-    has_misfit = " OR ".join(misfits.values())
-    texts = ", ".join(
-        f"{literal(name)}, IF({is_misfit}, {identifier(name)}, NULL)"
-        for name, is_misfit in misfits.items()
+    # Parsing is a projection of its own, so that each cell meets its pattern only once.
+    aliases = {name: f"{name} value" for name in column_types}
+    records, values = _values(records, column_types, null_markers)
+    parsed = _project(records, _kept(records), {aliases[name]: values[name] for name in values})
+
+    has_misfit = " OR ".join(
+        f"({identifier(alias)} IS NULL AND NOT {missing_sql(name)})"
+        for name, alias in aliases.items()
+    )
+    unread = ", ".join(
+        f"{literal(name)}, IF({identifier(alias)} IS NULL, {identifier(name)}, NULL)"
+        for name, alias in aliases.items()
     )
-    record = ", ".join(map(identifier, column_types))
+    misfits = f"map_filter(map({unread}), (name, text) -> NOT {missing_sql('text')})"
     options = ", ".join(map(literal, chain(*EXACT_CSV.items())))
-    # In one projection, Spark parses each cell once for all of its uses. The lambda also keeps the
-    # projection out of whole-stage code generation, whose one method for so many columns would be
-    # too large for the JVM to compile.
-    findings = {
-        MISFITS: f"IF({has_misfit}, map_filter(map({texts}), (_, text) -> text IS NOT NULL), NULL)",
-        RECORD_TEXT: f"IF({has_misfit}, to_csv(struct({record}), map({options})), NULL)",
-    }
-    return _with_sql(records, {**_values(column_types, null_markers), **findings})
+    record = f"to_csv(struct({', '.join(map(identifier, column_types))}), map({options}))"
+    finding = f"IF({has_misfit}, struct({misfits} AS {MISFITS}, {record} AS {RECORD_TEXT}), NULL)"
+    typed = {name: identifier(alias) for name, alias in aliases.items()}
+    judged = _project(parsed, _kept(records), {**typed, "the finding": finding})
+    return judged.selectExpr("* EXCEPT (`the finding`)", "`the finding`.*")
 
 
 def parse_times(records: DataFrame, columns: Sequence[str], *, strict: bool = False) -> DataFrame:
@@ -67,14 +75,37 @@ def parse_times(records: DataFrame, columns: Sequence[str], *, strict: bool = Fa
     return parsed.withColumn("n_unreadable", n_unreadable).drop(MISFITS, RECORD_TEXT)
 
 
-def _values(column_types: Mapping[str, str], null_markers: bool) -> dict[str, str]:
-    return {
+def _values(
+    records: DataFrame, column_types: Mapping[str, str], null_markers: bool
+) -> tuple[DataFrame, dict[str, str]]:
+    """The SQL for each column's value, and the records that it refers to."""
+    values = {
         name: value_sql(name, cell_type, null_markers=null_markers)
         for name, cell_type in column_types.items()
     }
-
-
-def _with_sql(rows: DataFrame, computed: Mapping[str, str]) -> DataFrame:
-    """``withColumns`` for expressions that are given as SQL text."""
-    columns = {**{name: identifier(name) for name in rows.columns}, **computed}
-    return rows.selectExpr(*[f"{sql} AS {identifier(name)}" for name, sql in columns.items()])
+    if len(values) > _MAX_FUSED_COLUMNS:
+        # A lambda keeps the projection out of whole-stage code generation, which would put all
+        # columns into one method that the JVM compiles slowly or not at all.
+        first = next(iter(values))
+        values[first] = f"transform(array({values[first]}), value -> value)[0]"
+    if TIDY not in records.columns:
+        return records, values
+    # A tidy record brings its numbers parsed and its other cells as text.
+    texts = {}
+    for name, cell_type in column_types.items():
+        if cell_type in NUMBER_PATTERNS:
+            values[name] = f"coalesce({identifier(TIDY, name)}, {values[name]})"
+        else:
+            texts[name] = f"coalesce({identifier(TIDY, name)}, {identifier(name)})"
+    return _project(records, records.columns, texts), values
+
+
+def _kept(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name != TIDY]
+
+
+def _project(rows: DataFrame, kept: Sequence[str], computed: Mapping[str, str]) -> DataFrame:
+    """The ``kept`` columns, with SQL expressions in place of or after them."""
+    columns = {name: identifier(name) for name in kept}
+    columns.update({name: f"{sql} AS {identifier(name)}" for name, sql in computed.items()})
+    return rows.selectExpr(*columns.values())

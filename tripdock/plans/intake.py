@@ -17,7 +17,7 @@ from tripdock.functions.sql_text import identifier, literal
 from tripdock.operators.conform import MISFITS, RECORD_TEXT, conform
 from tripdock.sinks.rejects import REJECT_SCHEMA, RejectStore
 from tripdock.sources.csv_files import FILE_NAME, CsvFiles
-from tripdock.sources.csv_reader import MALFORMED
+from tripdock.operators.record_parsing import MALFORMED
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +129,7 @@ def take_files(
 ) -> Iterator[Intake]:
     """Screen CSV files of a feed. Their rejects are stored if there is a place for them."""
     with files:
-        records = files.records(feed.columns, multiline=feed.multiline)
+        records = files.records(feed.column_types, multiline=feed.multiline)
         if rejects is None:
             yield take_in_one_pass(records, feed.column_types, null_markers=null_markers)
             return

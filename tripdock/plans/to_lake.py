@@ -14,8 +14,8 @@ from tripdock.functions.periods import month_range
 from tripdock.plans.intake import LoadReport, take_files
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.lake import Lake
-from tripdock.sources.csv_files import FILE_NAME, CsvFiles
-from tripdock.sources.csv_location import file_name_of, parquet_name
+from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
+from tripdock.sources.csv_location import file_name_of, parquet_name, require_csv_name
 from tripdock.sources.monthly import MonthlySource
 
 DEFAULT_RUN = "load"
@@ -30,8 +30,7 @@ def load_months(
     and is committed on its own. Records that don't fit go to the lake's rejects.
     """
     feed = source.feed
-    for period in periods:
-        parquet_name(feed.file_name.of(period))
+    require_csv_name(feed.file_name.template)
     located = {period: source.locate(lake.spark, [period]) for period in periods}
 
     def load(period: str) -> LoadReport:
@@ -62,16 +61,6 @@ def resume(
     return load_months(lake, source, [p for p in on_offer if p not in finished], run)
 
 
-def load_file(
-    lake: Lake, location: str, key: str, feed: Feed = YELLOW, *, keep_rejects: bool = True
-) -> LoadReport:
-    """Replace one lake key by the records of one file. Rejects are counted even if not kept."""
-    files = CsvFiles.locate(lake.spark, [location])
-    with take_files(files, feed, lake.rejects if keep_rejects else None) as intake:
-        lake.write(key, intake.rows.drop(FILE_NAME))
-        return intake.report(key)
-
-
 def publish_file(
     lake: Lake,
     database: CatalogDatabase,
@@ -80,25 +69,34 @@ def publish_file(
     feed: Feed = YELLOW,
 ) -> LoadReport:
     """Store one file under its own stem in the lake's ``raw`` folder and expose it as a table."""
-    key = f"raw/{parquet_name(file_name_of(location))}"
-    report = load_file(lake, location, key, feed)
-    database.register_external(table, lake.path(key), feed.schema)
-    return report
+    key = _raw_key(location)
+    with take_files(CsvFiles.locate(lake.spark, [location]), feed, lake.rejects) as intake:
+        lake.write(key, intake.rows.drop(FILE_NAME))
+        database.register_external(table, lake.path(key), feed.schema)
+        return intake.report(key)
 
 
 def measure_loads(lake: Lake, locations: Mapping[Feed, str]) -> DataFrame:
-    """Load one file per feed into ``raw`` in a single pass each, and return what was measured.
+    """Store one file per feed in ``raw``, each in a single pass that also counts its records.
 
     One row per ``feed`` with ``n_read``, ``n_loaded``, ``n_rejected`` and ``elapsed_seconds``.
+    The rejects are not kept.
     """
 
     def load(feed: Feed) -> LoadReport:
-        key = f"raw/{parquet_name(file_name_of(locations[feed]))}"
-        return load_file(lake, locations[feed], key, feed, keep_rejects=False)
+        key = _raw_key(locations[feed])
+        files = CsvFiles.locate(lake.spark, [locations[feed]], search_bytes=SPLIT_BYTES)
+        with take_files(files, feed, rejects=None) as intake:
+            lake.write(key, intake.rows.drop(FILE_NAME))
+            return intake.report(key)
 
     rows = [
         (feed.name, report.n_read, report.n_loaded, report.n_rejected, report.elapsed_seconds)
         for feed, report in run_each(lake.spark, load, locations).items()
     ]
-    schema = "feed string, n_read bigint, n_loaded bigint, n_rejected bigint, elapsed_seconds double"
-    return local_frame(lake.spark, rows, schema)
+    counts = "n_read bigint, n_loaded bigint, n_rejected bigint"
+    return local_frame(lake.spark, rows, f"feed string, {counts}, elapsed_seconds double")
+
+
+def _raw_key(location: str) -> str:
+    return f"raw/{parquet_name(file_name_of(location))}"

@@ -27,7 +27,7 @@ from tripdock.sinks.folders import replace_folders
 from tripdock.sinks.rejects import REJECT_SCHEMA, RejectStore
 from tripdock.sources.csv_files import FILE_NAME, FILE_NO, CsvFiles
 from tripdock.sources.csv_location import as_path, parquet_name
-from tripdock.sources.csv_reader import MALFORMED
+from tripdock.operators.record_parsing import MALFORMED
 from tripdock.sources.parquet import count_rows, widest_type
 
 # No column of a file can have this name, since those hold no spaces.

@@ -6,6 +6,7 @@ from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.errors import RowCountError
@@ -68,7 +69,10 @@ class JdbcDatabase(Database):
         return cls(spark, f"jdbc:postgresql://{host}:{port}/{database}", namespace, options)
 
     def query(self, sql: str) -> DataFrame:
-        """The answer to a query in the database's own dialect, which the database works out."""
+        """The answer to a query in the database's own dialect, which the database works out.
+
+        Spark selects from it as a subquery, so give computed columns a name.
+        """
         return self.spark.read.format("jdbc").load(url=self.url, query=sql, **self._options)
 
     def read_in_ranges(self, table: str, column: str) -> DataFrame:

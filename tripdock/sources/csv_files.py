@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from tripdock import storage
 from tripdock.errors import SchemaError
 from tripdock.frames import local_frame, lookup_frame, union_all
+from tripdock.functions.cells import STRING
 from tripdock.functions.csv_lines import field_count, plain_name, split_fields
+from tripdock.functions.sql_text import identifier
+from tripdock.operators.conform import parse_columns
+from tripdock.operators.record_parsing import MALFORMED, TIDY, cell_names, text_schema
 from tripdock.sources import web
 from tripdock.sources.csv_location import CsvFile, locate_file
-from tripdock.sources.csv_reader import MALFORMED, CsvReader, cell_names, text_schema
+from tripdock.sources.csv_reader import CsvReader
 
 FILE_NO = "file_no"
 FILE_NAME = "file_name"
 
 SPLIT_BYTES = 128 << 20
+SEARCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,7 @@ class CsvFiles:
     spark: SparkSession
     files: Mapping[int, CsvFile]
     split_bytes: int
+    search_bytes: int
     opener: web.Opener
     web_chunks: DataFrame | None
 
@@ -43,17 +49,20 @@ class CsvFiles:
         locations: Sequence[str],
         *,
         split_bytes: int = SPLIT_BYTES,
+        search_bytes: int = SEARCH_BYTES,
         opener: web.Opener | None = None,
     ) -> Self:
         """Find the files at these paths or URLs and read their headers, or raise ``SourceError``.
 
+        No task parses more than about ``split_bytes``. A multi-line read of files over
+        ``search_bytes`` first looks whether they need it, since single lines are read faster.
         ``opener`` stands in for ``urllib.request.urlopen``, for a proxy or a login.
         """
         opener = opener or urllib.request.urlopen
         files = [locate_file(spark, location, opener) for location in locations]
         on_web = list({file.uri: file.on_web for file in files if file.on_web}.values())
         chunks = web.fetch_chunks(spark, on_web, opener, split_bytes) if on_web else None
-        return cls(spark, dict(enumerate(files)), split_bytes, opener, chunks)
+        return cls(spark, dict(enumerate(files)), split_bytes, search_bytes, opener, chunks)
 
     def __enter__(self) -> Self:
         if self.web_chunks is not None:
@@ -83,19 +92,24 @@ class CsvFiles:
 
         A record with the wrong number of fields fails the read.
         """
-        rows = self._parse(columns, multiline, strict=True)
-        return rows.select(cell_names(len(columns))).toDF(*columns)
+        return _named(self._parse(dict.fromkeys(columns, STRING), multiline, strict=True), columns)
+
+    def typed(self, column_types: Mapping[str, str], *, null_markers: bool) -> DataFrame:
+        """``table`` with its columns parsed as by ``parse_columns``."""
+        rows = self._parse(column_types, multiline=True, strict=True)
+        records = _named(rows, list(column_types), TIDY)
+        return parse_columns(records, column_types, null_markers=null_markers)
 
     def records(
-        self, columns: Sequence[str], *, multiline: bool = True, strict: bool = False
+        self, column_types: Mapping[str, str], *, multiline: bool = True, strict: bool = False
     ) -> DataFrame:
-        """``table`` with each record's ``malformed_text`` and ``file_name``.
+        """The records as input to ``parse_columns`` or ``conform``, with their ``file_name``.
 
-        Unless ``strict``, a record with the wrong number of fields is kept and has its text there.
+        Unless ``strict``, a record with the wrong number of fields is kept and has its text in
+        ``malformed_text``.
         """
-        rows = self._label(self._parse(columns, multiline, strict))
-        labelled = rows.selectExpr(*cell_names(len(columns)), MALFORMED, FILE_NAME)
-        return labelled.toDF(*columns, MALFORMED, FILE_NAME)
+        rows = self._label(self._parse(column_types, multiline, strict))
+        return _named(rows, list(column_types), MALFORMED, FILE_NAME, TIDY)
 
     def cells(self, *, multiline: bool) -> DataFrame:
         """Records of any layouts: ``file_no``, ``file_name``, ``cells`` and ``malformed_text``.
@@ -130,16 +144,19 @@ class CsvFiles:
         for file in self.files.values():
             groups[file.header, storage.depth(file.uri)].append(file)
         return [
-            CsvReader(self.spark, files, self.split_bytes, self.web_chunks)
+            CsvReader(self.spark, files, self.split_bytes, self.search_bytes, self.web_chunks)
             for files in groups.values()
         ]
 
-    def _parse(self, columns: Sequence[str], multiline: bool, strict: bool) -> DataFrame:
-        self.require_columns(columns)
+    def _parse(self, column_types: Mapping[str, str], multiline: bool, strict: bool) -> DataFrame:
+        self.require_columns(list(column_types))
         if not self.files:
-            schema = text_schema([*cell_names(len(columns)), MALFORMED, "uri"])
+            schema = text_schema([*cell_names(len(column_types)), MALFORMED, "uri"])
             return local_frame(self.spark, [], schema)
-        return union_all(r.parse(multiline=multiline, strict=strict) for r in self._readers())
+        return union_all(
+            reader.parse(column_types, multiline=multiline, strict=strict)
+            for reader in self._readers()
+        )
 
     def _label(self, rows: DataFrame) -> DataFrame:
         """Add ``file_no``, ``file_name`` and the header's ``n_fields`` by a row's ``uri``."""
@@ -151,8 +168,15 @@ class CsvFiles:
         return rows.join(lookup_frame(self.spark, labels, schema), "uri", "left")
 
 
+def _named(rows: DataFrame, columns: Sequence[str], *extras: str) -> DataFrame:
+    """The parsed cells under the names of their columns, and those ``extras`` that exist."""
+    cells = zip(cell_names(len(columns)), map(identifier, columns))
+    present = [identifier(name) for name in extras if name in rows.columns]
+    return rows.selectExpr(*[f"{cell} AS {name}" for cell, name in cells], *present)
+
+
 def _parse_to_array(reader: CsvReader) -> DataFrame:
     names = cell_names(len(reader.files[0].header_fields))
     cells = ", ".join(f"coalesce({name}, '')" for name in names)
-    parsed = reader.parse(multiline=True, strict=False)
+    parsed = reader.parse(dict.fromkeys(names, STRING), multiline=True, strict=False)
     return parsed.selectExpr(f"array({cells}) AS cells", MALFORMED, "uri")

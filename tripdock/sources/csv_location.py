@@ -64,10 +64,14 @@ def as_path(location: str) -> str:
     return unquote(location) if location.startswith("file://") else location
 
 
-def parquet_name(file_name: str) -> str:
-    """A name with its final ``.csv`` replaced. Any other suffix raises ``SourceError``."""
+def require_csv_name(file_name: str) -> None:
     if not file_name.endswith(".csv"):
         raise SourceError(f"{file_name!r} does not end in .csv")
+
+
+def parquet_name(file_name: str) -> str:
+    """A name with its final ``.csv`` replaced. Any other suffix raises ``SourceError``."""
+    require_csv_name(file_name)
     return file_name.removesuffix(".csv") + ".parquet"
 
 

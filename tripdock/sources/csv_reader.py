@@ -1,49 +1,42 @@
-"""Choosing among Spark's readers so that no large CSV file is parsed by a single task."""
+"""Choosing among Spark's readers so that no large CSV file is parsed by a single task.
+
+A file whose records are single lines is split anywhere. One with line breaks in its cells goes to
+Spark's multi-line reader, which takes it whole, only if it is small. A large one is read in splits
+too, and its records are stitched together.
+"""
 
 import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tripdock import storage
 from tripdock.frames import union_all
 from tripdock.functions.csv_lines import ends_in_open_cell
+from tripdock.operators.record_parsing import (
+    MALFORMED,
+    cell_names,
+    parse_records,
+    parser_options,
+    text_schema,
+)
 from tripdock.operators.stitching import stitch_records
 from tripdock.sources import web
 from tripdock.sources.csv_location import CsvFile, stored_parts
 
-MALFORMED = "malformed_text"
-
 _COMPRESSED_NAME = r"[.](gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-def reader_options(*, strict: bool = False) -> dict[str, str]:
-    """Options under which Spark's CSV parser follows RFC 4180 and notices a wrong field count."""
-    return {
-        "escape": '"',
-        "mode": "FAILFAST" if strict else "PERMISSIVE",
-        "columnNameOfCorruptRecord": MALFORMED,
-        "columnPruning": "false",
-    }
-
-
-def text_schema(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def cell_names(width: int) -> list[str]:
-    return [f"cell_{place}" for place in range(width)]
-
-
-def needs_splitting(metadata: Column, split_bytes: int) -> Column:
-    """Whether a file is larger than one split and can be cut. Spark tests this per file."""
-    return (metadata["file_size"] > split_bytes) & ~metadata["file_name"].rlike(_COMPRESSED_NAME)
+def needs_splitting(split_bytes: int) -> Column:
+    """Whether a row's file is larger than one split and can be cut. Spark tests this per file."""
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    return (F.col("_metadata.file_size") > split_bytes) & ~is_compressed
 
 
 @dataclass(frozen=True)
@@ -56,28 +49,26 @@ class CsvReader:
     spark: SparkSession
     files: Sequence[CsvFile]
     split_bytes: int
+    search_bytes: int
     web_chunks: DataFrame | None
 
-    def parse(self, *, multiline: bool, strict: bool) -> DataFrame:
-        """One row per record: its cells under ``cell_names``, ``malformed_text`` and ``uri``."""
-        frames = []
-        if self._paths:
-            frames += self._parse_stored(multiline, strict)
+    def parse(self, column_types: Mapping[str, str], *, multiline: bool, strict: bool) -> DataFrame:
+        """One row per record, as from ``parse_records``."""
+        lines, read_whole = self._sort_parts(multiline) if self._paths else ([], [])
         if self._urls:
-            lines = stitch_records(self._web_lines("\n")) if multiline else self._web_body()
-            frames.append(self._parse_lines(lines, strict))
+            lines.append(self._stitched(self._web_lines("\n")) if multiline else self._web_body())
+        frames = []
+        if lines:
+            frames.append(parse_records(union_all(lines), column_types, strict=strict))
+        if read_whole:
+            rows = self._scan_whole(read_whole, strict=strict)
+            frames.append(self._with_uri(rows, [*cell_names(len(column_types)), MALFORMED]))
         return union_all(frames)
 
     def body_lines(self) -> DataFrame:
         """The ``line`` and ``uri`` of every line after a header that isn't blank."""
-        frames = [self._web_body().toDF("line", "uri")] if self._urls else []
-        if self._paths:
-            # No line holds a carriage return, so with that as separator and quote the CSV reader
-            # passes lines on whole. Unlike the text reader, it checks and drops the header.
-            schema = text_schema([self.files[0].header])
-            rows = self._scan(self._paths, schema, enforceSchema=False, sep="\r", quote="\r")
-            frames.append(self._with_uri(rows, ["line"]))
-        return union_all(frames)
+        frames = [self._stored_body()] if self._paths else []
+        return union_all([*frames, self._web_body()] if self._urls else frames)
 
     def first_records(self, limit: int, opener: web.Opener) -> list[Sequence[str | None]]:
         """The cells of the first file's first records. Little else of the file is read."""
@@ -92,7 +83,7 @@ class CsvReader:
         for part in stored_parts(self.spark, file.path):
             if len(rows) == limit:
                 break
-            rows += self._scan_cells([part], multiline=True, strict=False).take(limit - len(rows))
+            rows += self._scan_whole([part], strict=False).take(limit - len(rows))
         return [row[:width] for row in rows]
 
     @property
@@ -107,59 +98,63 @@ class CsvReader:
     def _urls(self) -> list[str]:
         return [file.uri for file in self.files if file.on_web]
 
-    def _parse_stored(self, multiline: bool, strict: bool) -> list[DataFrame]:
-        """Spark's multi-line reader takes each part whole, so only small parts go to it."""
-        names = [*cell_names(len(self._fields)), MALFORMED]
-        rows = self._scan_cells(self._paths, multiline=multiline, strict=strict)
-        large = self._large_parts() if multiline else {}
-        if large:
-            rows = rows.where(~needs_splitting(rows.metadataColumn("_metadata"), self.split_bytes))
-        frames = [self._with_uri(rows, names)]
-        if plain := [path for path, has_breaks in large.items() if not has_breaks]:
-            split = self._scan_cells(plain, multiline=False, strict=strict)
-            frames.append(self._with_uri(split, names))
-        if with_breaks := [path for path, has_breaks in large.items() if has_breaks]:
-            frames.append(self._parse_lines(stitch_records(self._blocks(with_breaks)), strict))
-        return frames
-
-    def _large_parts(self) -> dict[str, bool]:
-        """For each part that needs splitting, whether one of its cells holds a line break."""
-        if all(storage.total_size(self.spark, path) <= self.split_bytes for path in self._paths):
-            return {}
-        runs_on = ends_in_open_cell(F.col("line"), starts_in_open_cell=False)
-        parts = self._blocks(self._paths).groupBy("path").agg(F.bool_or(runs_on))
-        return {unquote(uri): has_breaks for uri, has_breaks in parts.collect()}
+    def _sort_parts(self, multiline: bool) -> tuple[list[DataFrame], list[str]]:
+        """The records that can be read in splits, as lines, and the paths to read whole."""
+        if not multiline:
+            return [self._stored_body()], []
+        parts = (part for path in self._paths for part in storage.list_files(self.spark, path))
+        if all(part.size <= min(self.search_bytes, self.split_bytes) for part in parts):
+            return [], self._paths
+
+        # Finding the parts with line breaks in cells takes a twentieth of the time of parsing.
+        runs_on = ends_in_open_cell(F.col("value"), starts_in_open_cell=False)
+        part = ["_metadata.file_path", "_metadata.file_size", needs_splitting(self.split_bytes)]
+        with_breaks = self._text(self._paths).where(runs_on).select(part).distinct().collect()
+
+        lines = []
+        total_size = sum(storage.total_size(self.spark, path) for path in self._paths)
+        if total_size > sum(size for _, size, _ in with_breaks):
+            lines.append(self._stored_body(except_for=[uri for uri, _, _ in with_breaks]))
+        if large := [unquote(uri) for uri, _, is_large in with_breaks if is_large]:
+            lines.append(self._stitched(self._blocks(large)))
+        return lines, [unquote(uri) for uri, _, is_large in with_breaks if not is_large]
+
+    def _stored_body(self, except_for: Sequence[str] = ()) -> DataFrame:
+        # No line holds a carriage return, so with that as separator and quote the CSV reader
+        # passes lines on whole. Unlike the text reader, it checks and drops the header.
+        schema = text_schema([self.files[0].header])
+        rows = self._scan(self._paths, schema, enforceSchema=False, sep="\r", quote="\r")
+        if except_for:
+            rows = rows.where(~rows.metadataColumn("_metadata")["file_path"].isin(except_for))
+        return self._with_uri(rows, ["line"])
 
     def _blocks(self, paths: Sequence[str]) -> DataFrame:
-        """The lines of the large parts, as ``stitch_records`` takes them."""
-        lines = self.spark.read.text(
-            [storage.escape_glob(path) for path in paths], lineSep="\n", recursiveFileLookup=True
-        )
         # A task that runs again reads the same bytes, so it hands out the same line numbers.
-        return lines.where(needs_splitting(F.col("_metadata"), self.split_bytes)).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
+        return self._text(paths, lineSep="\n").selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line_no",
+            "value AS line",
         )
 
-    def _scan_cells(self, paths: Sequence[str], *, multiline: bool, strict: bool) -> DataFrame:
+    def _stitched(self, blocks: DataFrame) -> DataFrame:
+        return stitch_records(blocks).select("line", self._uri_of(F.col("path")).alias("uri"))
+
+    def _scan_whole(self, paths: Sequence[str], *, strict: bool) -> DataFrame:
         # Spark compares each part's header with the schema, which needs distinct names for that.
         width = len(self._fields)
         checkable = len({field.lower() for field in self._fields} - {"", MALFORMED}) == width
         schema = text_schema([*(self._fields if checkable else cell_names(width)), MALFORMED])
-        options = reader_options(strict=strict)
-        return self._scan(paths, schema, enforceSchema=not checkable, multiLine=multiline, **options)
+        options = parser_options(strict=strict)
+        return self._scan(paths, schema, enforceSchema=not checkable, multiLine=True, **options)
 
     def _scan(self, paths: Sequence[str], schema: StructType, **options: object) -> DataFrame:
         reader = self.spark.read.options(header=True, recursiveFileLookup=True, **options)
         return reader.csv([storage.escape_glob(path) for path in paths], schema)
 
-    def _parse_lines(self, lines: DataFrame, strict: bool) -> DataFrame:
-        schema = text_schema([*cell_names(len(self._fields)), MALFORMED]).simpleString()
-        record = F.from_csv("line", schema, reader_options(strict=strict))
-        # As a generator, the record is parsed once, however many filters refer to its fields.
-        return lines.select(F.inline(F.array(record)), self._uri_of(F.col("path")).alias("uri"))
+    def _text(self, paths: Sequence[str], **options: str) -> DataFrame:
+        patterns = [storage.escape_glob(path) for path in paths]
+        return self.spark.read.text(patterns, recursiveFileLookup=True, **options)
 
     def _with_uri(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         uri = self._uri_of(rows.metadataColumn("_metadata")["file_path"])
@@ -174,4 +169,4 @@ class CsvReader:
 
     def _web_body(self) -> DataFrame:
         in_body = (F.col("line_no") > 0) & (F.trim("line") != "")
-        return self._web_lines("[\r\n]").where(in_body).select("line", "path")
+        return self._web_lines("[\r\n]").where(in_body).selectExpr("line", "path AS uri")

@@ -83,7 +83,7 @@ def scan_periods(
                 raise SourceError(complaint)
             log.warning(complaint)
         files = source.locate(spark, periods)
-        records = files.records(feed.columns, multiline=feed.multiline, strict=True)
+        records = files.records(feed.column_types, multiline=feed.multiline, strict=True)
         period = feed.file_name.leading_period(F.col(FILE_NAME)).alias("period")
         typed = parse_columns(records, feed.column_types).select(period, *feed.columns)
         return with_shared_names(typed, feed)

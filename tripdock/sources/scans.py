@@ -10,7 +10,7 @@ from tripdock.functions.cells import TYPES_WITH_TIMES, TYPES_WITHOUT_TIMES
 from tripdock.operators.conform import parse_columns
 from tripdock.operators.inference import infer_column_types
 from tripdock.sources.csv_files import FILE_NO, CsvFiles
-from tripdock.sources.csv_reader import MALFORMED
+from tripdock.operators.record_parsing import MALFORMED
 
 
 def scan_csv(
@@ -21,15 +21,15 @@ def scan_csv(
     Without ``column_types``, numbers and booleans are inferred from all records and times stay
     text. A misfit becomes null, and a record with the wrong number of fields fails the read.
     """
-    records = _text_records(spark, locations, column_types)
-    column_types = column_types or infer_column_types(records, TYPES_WITHOUT_TIMES)
-    return parse_columns(records, column_types, null_markers=True)
+    files = CsvFiles.locate(spark, locations)
+    column_types = column_types or _inferred(files, TYPES_WITHOUT_TIMES)
+    return files.typed(column_types, null_markers=True)
 
 
 def scan_csv_typed(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Files of one layout, read as for the lake: times are inferred too, and text is verbatim."""
-    records = _text_records(spark, locations, None)
-    return parse_columns(records, infer_column_types(records, TYPES_WITH_TIMES))
+    files = CsvFiles.locate(spark, locations)
+    return files.typed(_inferred(files, TYPES_WITH_TIMES), null_markers=False)
 
 
 def sample_csv(spark: SparkSession, location: str, limit: int = 100) -> DataFrame:
@@ -52,8 +52,5 @@ def scan_urls(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     return valid.join(numbered, FILE_NO).select(FILE_NO, "url", "cells")
 
 
-def _text_records(
-    spark: SparkSession, locations: Sequence[str], column_types: Mapping[str, str] | None
-) -> DataFrame:
-    files = CsvFiles.locate(spark, locations)
-    return files.table(list(column_types or files.files[0].column_names))
+def _inferred(files: CsvFiles, candidates: Sequence[str]) -> dict[str, str]:
+    return infer_column_types(files.table(files.files[0].column_names), candidates)

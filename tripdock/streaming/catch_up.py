@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tripdock import storage
 from tripdock.feeds import Feed
 from tripdock.frames import union_all
+from tripdock.operators.record_parsing import MALFORMED, parser_options, text_schema
 from tripdock.plans.intake import take_and_sort
 from tripdock.sinks.lake import Lake
 from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
 from tripdock.sources.csv_location import as_path
-from tripdock.sources.csv_reader import MALFORMED, needs_splitting, reader_options, text_schema
+from tripdock.sources.csv_reader import needs_splitting
 from tripdock.sources.monthly import MonthlySource
 from tripdock.streaming.runner import BatchReport, entry_name, file_stream, run_available
 
@@ -33,7 +34,7 @@ def catch_up(
     """
     spark, feed, folder = lake.spark, source.feed, as_path(source.root)
     file_name = entry_name(spark, folder)
-    is_large = F.lit(feed.multiline) & needs_splitting(F.col("_metadata"), split_bytes)
+    is_large = F.lit(feed.multiline) & needs_splitting(split_bytes)
     is_wanted = feed.file_name.matches(file_name)
 
     def store_records(records: DataFrame, batch_id: int) -> None:
@@ -42,7 +43,7 @@ def catch_up(
     def store_large_parts(parts: DataFrame, batch_id: int) -> None:
         scans = [
             CsvFiles.locate(spark, paths, split_bytes=split_bytes)
-            .records(feed.columns)
+            .records(feed.column_types)
             .withColumn(FILE_NAME, F.lit(name))
             for name, paths in parts.groupBy(FILE_NAME).agg(F.collect_list("path")).collect()
         ]
@@ -51,7 +52,7 @@ def catch_up(
 
     records = (
         file_stream(spark, text_schema([*feed.columns, MALFORMED]), files_per_batch)
-        .options(header=True, enforceSchema=False, multiLine=feed.multiline, **reader_options())
+        .options(header=True, enforceSchema=False, multiLine=feed.multiline, **parser_options())
         .csv(storage.escape_glob(folder))
         .where(is_wanted & ~is_large)
         .withColumn(FILE_NAME, file_name)
