@@ -173,7 +173,8 @@ def _lake(rng: random.Random, feed: Feed) -> pa.Table:
     for _ in range(400):
         trip = {name: rng.choice(VALUES[kind]) for name, kind in feed.column_types.items()}
         if (pickup := trip[feed.pickup_column]) and rng.random() < 0.8:
-            trip[feed.dropoff_column] = pickup + timedelta(seconds=rng.choice([0, 60, 754.5, 10800]))
+            seconds = rng.choice([0, 60, 754.5, 10800])
+            trip[feed.dropoff_column] = pickup + timedelta(seconds=seconds)
         rows += [{"object_key": rng.choice(keys), **trip} for _ in range(rng.choice([1, 1, 1, 3]))]
     for value in (math.nan, math.nan, math.inf, -math.inf, 1e9, 1e4):
         amounts = dict.fromkeys(["trip_distance", "fare_amount"], value)

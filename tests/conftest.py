@@ -9,6 +9,9 @@ from tests.awkward_data import write_awkward_tables, write_empty_tables
 from tripdock import CatalogDatabase, Lake, RejectStore
 from tripdock.session import build_session
 
+# The tests' jobs are too short to repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -18,8 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests' jobs are too short to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
             "spark.executorEnv.PYTHONPATH": package_root,
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),

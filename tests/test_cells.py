@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from tests.awkward_data import FITTING, MISFITTING, MISSING
 from tests.trip_files import SKIPPED_HOUR
 from tripdock.frames import local_frame
-from tripdock.functions.cells import TYPES_WITHOUT_TIMES, parse_cell
+from tripdock.functions.cells import PLAIN_PATTERNS, TYPES_WITHOUT_TIMES, parse_cell
 from tripdock.operators.conform import conform, parse_columns, parse_times
 from tripdock.operators.inference import create_table_statement, infer_column_types
+from tripdock.operators.record_parsing import TIDY, parse_records
 
 READERS = {"bigint": int, "double": float, "timestamp_ntz": datetime.fromisoformat}
 NUMBER_PATTERNS = {"bigint": "-?[0-9]{1,18}", "double": "-?[0-9]*[.]?[0-9]+([eE][-+]?[0-9]+)?"}
@@ -53,7 +54,8 @@ def test_markers_in_text_are_null_only_on_request(spark):
 
 
 def test_a_record_with_misfits_is_kept_as_csv(spark):
-    records = local_frame(spark, [("x", ' a "b", c', None, 7)], "n string, s string, d string, id int")
+    schema = "n string, s string, d string, id int"
+    records = local_frame(spark, [("x", ' a "b", c', None, 7)], schema)
     (row,) = conform(records, {"n": "bigint", "s": "string", "d": "double"}).collect()
     assert (row.id, row.misfits, row.record_text) == (7, {"n": "x"}, 'x," a ""b"", c",')
 
@@ -111,3 +113,13 @@ def test_times_can_be_left_out_of_inference(spark):
 def test_the_table_statement_lists_the_columns_in_order():
     statement = create_table_statement("trips", {"b": "bigint", "a": "timestamp_ntz"})
     assert statement == "CREATE TABLE trips (b BIGINT, a TIMESTAMP_NTZ)"
+
+
+def test_plain_dates_are_real_in_every_year_and_read_alike_by_the_csv_parser(spark):
+    days = [f"1581-{month:02d}-{day:02d}" for month in range(14) for day in range(33)]
+    plain = [day for day in days if re.fullmatch(PLAIN_PATTERNS["date"], day)]
+    assert len(plain) == 365
+    column_types = {"day": "date", "paid": "boolean"}
+    lines = local_frame(spark, [(f"{day},tRUE",) for day in plain], "line string")
+    tidy = parse_records(lines, column_types, strict=True).select(TIDY).collect()
+    assert tidy == [((date.fromisoformat(day), True),) for day in plain]

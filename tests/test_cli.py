@@ -10,21 +10,23 @@ def source(tmp_path):
     """A folder with one made-up trip per taxi feed and month."""
     for feed in (YELLOW, GREEN):
         for period in ("2021-01", "2021-02"):
-            cells = [f"{period}-05 10:00:00" if n in feed.time_columns else "1" for n in feed.columns]
+            time = f"{period}-05 10:00:00"
+            cells = [time if name in feed.time_columns else "1" for name in feed.columns]
             path = tmp_path / "in" / feed.file_name.of(period)
             write_lines(path, [",".join(cells)], ",".join(feed.columns))
     return tmp_path / "in"
 
 
 def run(command, **options):
-    return main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    return main([command, *flags])
 
 
-def test_tables_are_loaded_listed_and_queried(database, source, tmp_path, capsys):
+def test_tables_are_loaded_listed_and_queried(database, source, rejects, capsys):
     url, namespace = source / YELLOW.file_name.of("2021-01"), database.namespace
     assert run("load-table", url=url, table="trips", namespace=namespace) == 0
     assert run("load-unknown", url=url, table="guessed", namespace=namespace) == 0
-    assert run("first-load", url=url, table="seen", rejects=tmp_path / "r", namespace=namespace) == 0
+    assert run("first-load", url=url, table="seen", rejects=rejects.root, namespace=namespace) == 0
     assert run("load-monthly-tables", source=source, start="2021-02", namespace=namespace) == 0
     assert database.table_names() == ["guessed", "seen", "trips", "yellow_taxi_2021_02"]
     capsys.readouterr()
@@ -55,9 +57,9 @@ def test_the_lake_and_the_warehouse_are_built(database, lake, source):
 
 
 def test_single_files_are_converted_and_published(spark, database, lake, source, tmp_path):
-    url = source / YELLOW.file_name.of("2021-01")
+    url, namespace = source / YELLOW.file_name.of("2021-01"), database.namespace
     assert run("convert", source=url, destination=tmp_path / "out") == 0
-    assert run("publish-file", url=url, lake=lake.root, table="t", namespace=database.namespace) == 0
+    assert run("publish-file", url=url, lake=lake.root, table="t", namespace=namespace) == 0
     converted = spark.read.parquet(str(tmp_path / "out" / "yellow_tripdata_2021-01.parquet"))
     assert converted.count() == database.read("t").count() == 1
 

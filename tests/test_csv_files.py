@@ -58,7 +58,7 @@ def stored(folder, content, name="notes [1] 100%.csv"):
 
 
 @pytest.mark.parametrize("split_bytes", [1 << 20, 256])
-def test_any_text_comes_back_exactly_however_the_file_is_split(spark, tmp_path, setting, split_bytes):
+def test_any_text_comes_back_however_the_file_is_split(spark, tmp_path, setting, split_bytes):
     records = awkward_records(400)
     setting("spark.sql.files.maxPartitionBytes", split_bytes)
     files = CsvFiles.locate(spark, [stored(tmp_path, as_csv(records))], split_bytes=split_bytes)
@@ -201,7 +201,8 @@ def test_values_are_never_loaded_under_another_header(spark, tmp_path):
 
 
 def test_a_range_of_months_picks_files_and_never_filters_rows(spark, tmp_path):
-    source = publish(tmp_path, {"2021-01": JANUARY, "2021-02": [*FEBRUARY, MISFIT], "2021-03": MARCH})
+    months = {"2021-01": JANUARY, "2021-02": [*FEBRUARY, MISFIT], "2021-03": MARCH}
+    source = publish(tmp_path, months)
     rows = scan_periods(spark, [source], "2021-01", "2021-03")
     assert not any("2021-03" in path for path in rows.inputFiles())
     assert_same_rows(

@@ -76,8 +76,8 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir):
     found = {row[:2]: row[2] for row in estimates.approx_frequent_values(spark, data_dir).collect()}
     [(n_records,)] = fetch(data_dir, "SELECT count(*) FROM yellow_csv")
     cells = "yellow_csv UNPIVOT (cell FOR name IN (* EXCLUDE (record_id, file_name)))"
-    counts = fetch(data_dir, f"SELECT name, cell, count(*) FROM {cells} WHERE cell <> '' GROUP BY ALL")
-    exact = {(name, cell): count for name, cell, count in counts}
+    sql = f"SELECT name, cell, count(*) FROM {cells} WHERE cell <> '' GROUP BY ALL"
+    exact = {(name, cell): count for name, cell, count in fetch(data_dir, sql)}
     assert {key for key, count in exact.items() if count >= 0.015 * n_records} <= set(found)
     assert all(abs(count - exact[key]) <= 0.0005 * n_records for key, count in found.items())
     assert all(count >= 0.015 * n_records for count in found.values())
@@ -119,7 +119,11 @@ def test_plausible_ranges_agree_with_a_direct_computation(spark, data_dir):
 
     assert_same_rows(
         profiles.plausible_value_ranges(spark, data_dir).collect(),
-        [(f, name, *expected(f, name)) for f in ("yellow", "green") for name in profiles.KEY_MEASURES],
+        [
+            (feed, name, *expected(feed, name))
+            for feed in ("yellow", "green")
+            for name in profiles.KEY_MEASURES
+        ],
     )
 
 
@@ -173,7 +177,8 @@ def test_the_latest_fetch_replaces_its_month_and_loses_no_value(spark, tmp_path)
 def test_every_line_is_either_quarantined_or_passed(spark, awkward_dir, tmp_path):
     bad = from_downloads.malformed_line_quarantine(spark, awkward_dir, str(tmp_path))
     good = spark.read.parquet(str(tmp_path / "passed"))
-    totals = downloads.download_validation(spark, awkward_dir).groupBy().sum("n_records", "n_malformed")
+    verdicts = downloads.download_validation(spark, awkward_dir)
+    totals = verdicts.groupBy().sum("n_records", "n_malformed")
     assert (good.count(), bad.count()) == totals.first()
     assert good.join(bad, ["download_id", "line_no"]).isEmpty()
 

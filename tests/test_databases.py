@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.trip_files import CAB, FAULT, JANUARY, MISFIT, failing, files_below, trip_ids, write_lines
+from tests.trip_files import (
+    CAB,
+    FAULT,
+    JANUARY,
+    MISFIT,
+    failing,
+    files_below,
+    trip_ids,
+    write_lines,
+)
 from tripdock import CatalogDatabase, JdbcDatabase, storage
 from tripdock.errors import MisfitError, RowCountError, SchemaError
 from tripdock.frames import local_frame
@@ -85,10 +94,11 @@ def test_sql_and_the_inventory_see_the_written_tables(spark, target, trips):
 
 def test_a_strict_load_replaces_the_table_or_leaves_it(target, tmp_path):
     good = write_lines(tmp_path / "good.csv", JANUARY)
+    bad = write_lines(tmp_path / "bad.csv", [*JANUARY, MISFIT])
     for _ in range(2):
         assert load_csv_to_table(target, good, "trips", CAB).n_loaded == 6
     with pytest.raises(MisfitError, match="1 of 7 .* pickup, riders of bad.csv: 9,not-a-time"):
-        load_csv_to_table(target, write_lines(tmp_path / "bad.csv", [*JANUARY, MISFIT]), "trips", CAB)
+        load_csv_to_table(target, bad, "trips", CAB)
     assert dict(target.read("trips").dtypes) == CAB.column_types
     assert trip_ids(target.read("trips")) == [1, 2, 2, 3, 4, 5]
 
@@ -143,7 +153,8 @@ def test_a_database_table_can_be_read_in_parallel(spark):
 
 def test_postgres_settings_become_a_url_without_the_login(spark):
     # The login is made up, and nothing connects to this host.
-    target = JdbcDatabase.postgres(spark, host="db.example", database="taxi", user="u", password="p")
+    login = {"user": "u", "password": "p"}
+    target = JdbcDatabase.postgres(spark, host="db.example", database="taxi", **login)
     assert target.url == "jdbc:postgresql://db.example:5432/taxi"
     assert target.qualified("Trips").endswith("`public`.`trips`")
 

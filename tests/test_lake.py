@@ -82,7 +82,8 @@ def test_a_stopped_load_is_finished_without_redoing_months(lake, tmp_path, monke
 
     january = files_below(lake.month_path(CAB, "2021-01"))
     assert list(resume(lake, source, run="second")) == ["2021-02", "2021-03"]
-    assert lake.finished_months(CAB) == {"2021-01": "first", "2021-02": "second", "2021-03": "second"}
+    runs = {"2021-01": "first", "2021-02": "second", "2021-03": "second"}
+    assert lake.finished_months(CAB) == runs
     assert trip_ids(lake.read(CAB)) == [1, 2, 2, 3, 4, 5, 6, 7, 8]
     assert files_below(lake.month_path(CAB, "2021-01")) == january
     assert resume(lake, source) == {}

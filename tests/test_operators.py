@@ -28,7 +28,8 @@ def trimmed_directly(values, deviations=6):
 
 
 def test_a_preview_is_ordered_only_on_request(spark):
-    rows = local_frame(spark, [(None, "a"), (2, "b"), (2, "a"), (2, "a"), (1, None)], "n int, s string")
+    values = [(None, "a"), (2, "b"), (2, "a"), (2, "a"), (1, None)]
+    rows = local_frame(spark, values, "n int, s string")
     assert preview(rows, 3, ["n"]).collect() == [(1, 1, None), (2, 2, "a"), (3, 2, "a")]
     assert [row.row_no for row in preview(rows, 2).collect()] == [1, 2]
     assert (preview(rows, 0).columns, preview(rows, 0).count()) == (["row_no", "n", "s"], 0)
@@ -41,7 +42,7 @@ def test_a_null_differs_from_nothing(spark):
 
 
 @pytest.mark.parametrize(("max_listed_keys", "is_joined"), [(10, False), (2, True)])
-def test_keys_are_listed_or_joined_with_the_same_result(spark, monkeypatch, max_listed_keys, is_joined):
+def test_keys_are_listed_or_joined_alike(spark, monkeypatch, max_listed_keys, is_joined):
     monkeypatch.setattr(selection, "MAX_LISTED_KEYS", max_listed_keys)
     rows = spark.range(6).selectExpr("id", "nullif(id, 0) AS key")
     kept = having_key(rows, local_frame(spark, zip([None, 1, 1, 4, 9]), "key bigint"), "key")
@@ -52,10 +53,8 @@ def test_keys_are_listed_or_joined_with_the_same_result(spark, monkeypatch, max_
 def test_the_first_rows_of_a_group_are_found_across_partitions(spark):
     rows = spark.range(0, 5000, 1, 20).selectExpr("-id AS id", "IF(id < 2, 'small', 'hot') AS key")
     first = first_per_group(rows, ["key"], ["id"], 3)
-    assert_same_rows(
-        first.collect(),
-        [(-4999, "hot", 1), (-4998, "hot", 2), (-4997, "hot", 3), (-1, "small", 1), (0, "small", 2)],
-    )
+    hot = [(-4999, "hot", 1), (-4998, "hot", 2), (-4997, "hot", 3)]
+    assert_same_rows(first.collect(), [*hot, (-1, "small", 1), (0, "small", 2)])
 
 
 def test_a_sample_is_uniform_and_ignores_how_rows_are_stored(spark):
@@ -82,7 +81,7 @@ def test_bags_are_compared_by_their_copies(spark):
 
 
 def test_repeats_are_counted_with_their_origins(spark):
-    rows = [(None, 1, "a"), (None, 1, "a"), (None, 1, "b"), (1, None, "a"), (2, 2, "a"), (2, 2, "a")]
+    rows = [(None, 1, "a"), (2, 2, "a")] * 2 + [(None, 1, "b"), (1, None, "a")]
     repeats = repeated_rows(local_frame(spark, rows, "x int, y int, o string"), ["x", "y"], "o")
     assert_same_rows(repeats.collect(), [(None, 1, 3, 2), (2, 2, 2, 1)])
 
@@ -95,7 +94,8 @@ def test_positions_count_from_one_whatever_the_gaps(spark, span_bits):
         "sparse": [-(2**63), 2**63 - 1, *rng.sample(range(2**62), 50)],
     }
     rows = [(key, number) for key, values in numbers.items() for number in values]
-    numbered = with_positions(local_frame(spark, rows, "key string, n bigint"), "key", "n", span_bits)
+    frame = local_frame(spark, rows, "key string, n bigint")
+    numbered = with_positions(frame, "key", "n", span_bits)
     expected = [(key, number, sorted(numbers[key]).index(number) + 1) for key, number in rows]
     assert_same_rows(numbered.collect(), expected)
 

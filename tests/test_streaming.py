@@ -161,7 +161,10 @@ def test_a_streamed_day_is_gathered_into_one_file(spark, lake, database, tmp_pat
 
 def test_an_older_attempt_never_displaces_a_newer_one(spark, land, tmp_path):
     def attempts(*entries):
-        rows = [(no, "", name, datetime(2020, 1, day), status, "a,b") for no, name, day, status in entries]
+        rows = [
+            (download_id, "", name, datetime(2020, 1, day), status, "a,b")
+            for download_id, name, day, status in entries
+        ]
         return land(rows, DOWNLOADS_SCHEMA)
 
     lines = local_frame(spark, [(1, 2, "x"), (1, 3, ""), (4, 2, "y")], LINES_SCHEMA)
@@ -185,7 +188,8 @@ def test_each_arriving_line_is_counted_and_quarantined_once(spark, land, tmp_pat
     validation = LineValidation(spark, str(tmp_path / "validation"))
     assert validation.progress().count() == validation.quarantine().count() == 0
 
-    (report,) = validation.run(land([(1, 9, "1"), (1, 2, "é,2"), (7, 2, "x")], LINES_SCHEMA), downloads)
+    stream = land([(1, 9, "1"), (1, 2, "é,2"), (7, 2, "x")], LINES_SCHEMA)
+    (report,) = validation.run(stream, downloads)
     assert report.n_rows == 3 and report.seconds > 0
     stream = land([(1, 4, '"1,2'), (1, 5, ""), (1, 6, "é,2")], LINES_SCHEMA)
     with batch_that_fails_at_its_end():

@@ -19,7 +19,8 @@ from tripdock.plans.to_table import inspect_and_load, load_csv_to_table, load_mo
 
 def test_a_file_is_loaded_from_its_url(database, monkeypatch):
     url = "https://feeds.example/cab_tripdata_2021-01.csv?edition=2"
-    monkeypatch.setattr("urllib.request.urlopen", FakeWeb({url: "\n".join([HEADER, *JANUARY]).encode()}))
+    body = "\n".join([HEADER, *JANUARY]).encode()
+    monkeypatch.setattr("urllib.request.urlopen", FakeWeb({url: body}))
     report = load_csv_to_table(database, url, "trips", CAB)
     assert (report.n_read, report.n_loaded) == (6, 6) and report.elapsed_seconds > 0
     flags = dict(database.read("trips").select("trip_id", "flag").collect())

@@ -2,7 +2,6 @@ from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.plans import plan_of
 from tests.trip_files import (
@@ -74,7 +73,8 @@ def test_every_row_lands_on_its_own_day(rebuilt, database):
 def test_a_time_range_reads_only_its_days(rebuilt):
     rows = rebuilt.read(datetime(2021, 1, 1, 23, 59, 59), datetime(2021, 1, 2))
     assert trip_ids(rows) == [2, 2]
-    (pruning,) = [line for line in plan_of(rows, "formatted").split("\n") if "PartitionFilters" in line]
+    plan = plan_of(rows, "formatted").splitlines()
+    (pruning,) = [line for line in plan if "PartitionFilters" in line]
     assert ">= 2021-01-01" in pruning and "<= 2021-01-01" in pruning
     assert trip_ids(rebuilt.read(start=SKIPPED_HOUR)) == [8]
     with pytest.raises(ValueError, match="zone"):

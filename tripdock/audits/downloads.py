@@ -64,12 +64,13 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = F.array_distinct(header_names(F.col("header_line")))
     expected = by_feed(ALL_FEEDS, lambda feed: F.lit(feed.columns))
+    reordered = F.array_intersect(found, expected) != F.array_intersect(expected, found)
     usable = usable_downloads(read_downloads(spark, data_dir))
     return with_line_counts(usable, read_download_lines(spark, data_dir)).select(
         "download_id",
         F.sort_array(F.array_except(expected, found)).alias("missing_columns"),
         F.sort_array(F.array_except(found, expected)).alias("added_columns"),
-        (F.array_intersect(found, expected) != F.array_intersect(expected, found)).alias("reordered"),
+        reordered.alias("reordered"),
         "n_lines",
     )
 
@@ -109,8 +110,9 @@ def _expected_months(attempted: DataFrame) -> DataFrame:
         F.max("last_period").alias("last_period"),
     )
     first, last = first_day(F.col("first_period")), first_day(F.col("last_period"))
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     return (
         together.select(F.inline("feeds"), "last_period")
-        .select("feed", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .select("feed", F.explode(months).alias("month"))
         .select("feed", period_of(F.col("month")).alias("period"))
     )

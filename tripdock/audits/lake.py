@@ -54,7 +54,7 @@ def stray_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_gap_report(spark: SparkSession, data_dir: str, thin_share: float = 0.5) -> DataFrame:
-    """Every day of the loaded months: ``missing``, ``thin`` against the month's median, or ``ok``."""
+    """Every day of the loaded months, as ``missing``, ``thin`` against their median or ``ok``."""
     days = _days_of_objects(spark, data_dir)
     counts = days.groupBy("feed", "pickup_date").agg(F.sum("n_rows").alias("n_rows"))
     month = first_day(F.col("period"))
@@ -84,7 +84,8 @@ def repeated_trip_report(spark: SparkSession, data_dir: str, feed: Feed = YELLOW
 
 def unexpected_flags(spark: SparkSession, data_dir: str, feed: Feed = YELLOW) -> DataFrame:
     """The trips whose store-and-forward flag is set, but is not exactly ``N`` or ``Y``."""
-    return differing_from(read_lake_rows(spark, data_dir, feed), "store_and_fwd_flag", EXPECTED_FLAGS)
+    trips = read_lake_rows(spark, data_dir, feed)
+    return differing_from(trips, "store_and_fwd_flag", EXPECTED_FLAGS)
 
 
 def _days_of_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tripdock.sources.data_folder import read_download_lines, read_downloads, re
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable download's columns, with the number of their values and the type that fits all."""
+    """Each usable download's columns, with their number of values and the type that fits those."""
     return _download_columns(spark, data_dir).select(
         "download_id",
         "column_no",
@@ -43,7 +43,8 @@ def merge_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_downloads"),
             (~F.min(own_type).eqNullSafe(F.max(own_type))).alias("drifts"),
         )
-        .select("feed", "column_name", common_type("kinds").alias("data_type"), "n_downloads", "drifts")
+        .withColumn("data_type", common_type("kinds"))
+        .select("feed", "column_name", "data_type", "n_downloads", "drifts")
     )
 
 
@@ -54,7 +55,8 @@ def infer_table_ddl(spark: SparkSession, data_dir: str, feed: Feed = YELLOW) ->
     """
     inferred = [name for name in feed.columns if name not in feed.time_columns]
     tallies = tally_kinds(read_records(spark, data_dir, feed), F.array(*inferred), ["file_name"])
-    found = F.struct("column_no", ascii_upper(common_type("kinds", TYPES_WITHOUT_TIMES)).alias("type"))
+    data_type = ascii_upper(common_type("kinds", TYPES_WITHOUT_TIMES))
+    found = F.struct("column_no", data_type.alias("type"))
     definitions = ", ".join(
         f"{name} {'%s' if name in inferred else TIMESTAMP.upper()}" for name in feed.columns
     )
@@ -78,9 +80,9 @@ def sample_schema_check(spark: SparkSession, data_dir: str, sample_size: int = 1
     don't fit the former, and the ``first_conflict_id`` among their records.
     """
     records = union_all(
-        read_records(spark, data_dir, feed).select(
-            F.lit(feed.name).alias("feed"), "file_name", "record_id", F.array(*feed.columns).alias("cells")
-        )
+        read_records(spark, data_dir, feed)
+        .withColumn("feed", F.lit(feed.name))
+        .select("feed", "file_name", "record_id", F.array(*feed.columns).alias("cells"))
         for feed in TAXI_FEEDS
     )
     file, column = ["feed", "file_name"], ["feed", "file_name", "column_no"]
@@ -118,9 +120,10 @@ def _download_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per usable download and header column, with the tally of its cells if it has any."""
     usable = usable_downloads(read_downloads(spark, data_dir))
     records = download_records(read_download_lines(spark, data_dir), usable)
+    tallies = tally_kinds(records, F.col("cells"), ["download_id"])
     names = F.posexplode(header_names(F.col("header_line"))).alias("position", "column_name")
     return (
         usable.select("download_id", "feed", names)
         .withColumn("column_no", (F.col("position") + 1).cast("bigint"))
-        .join(tally_kinds(records, F.col("cells"), ["download_id"]), ["download_id", "column_no"], "left")
+        .join(tallies, ["download_id", "column_no"], "left")
     )

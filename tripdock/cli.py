@@ -114,7 +114,8 @@ def _first_load(spark: SparkSession, args: Args) -> None:
 def _load_unknown(spark: SparkSession, args: Args) -> None:
     """Replace a table by a CSV file of any layout, inferring its types."""
     database, rejects = _database(spark, args), _rejects(spark, args)
-    unknown_csv.load_into_tables(database, {args.table: args.url}, rejects, multiline=args.multiline)
+    locations = {args.table: args.url}
+    unknown_csv.load_into_tables(database, locations, rejects, multiline=args.multiline)
 
 
 def _convert(spark: SparkSession, args: Args) -> None:

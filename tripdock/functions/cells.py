@@ -27,18 +27,25 @@ TYPES_WITH_TIMES = (BIGINT, DOUBLE, BOOLEAN, DATE, TIMESTAMP)
 # The ways in which the feeds write a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 
-# The text that each type accepts. Possessive repeats keep very long cells linear.
-NUMBER_PATTERNS = {
+# The text that each type accepts, if its cast agrees. Possessive repeats keep long cells linear.
+_PATTERNS = {
     BIGINT: r"-?+[0-9]{1,18}+",
     DOUBLE: r"-?+(?:[0-9]*+[.])?+[0-9]++(?:[eE][-+]?+[0-9]++)?+",
-}
-_PATTERNS = {
-    **NUMBER_PATTERNS,
     BOOLEAN: r"(?i:true|false)",
     DATE: r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
     TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?",
 }
 
+# Text that is certain to be a value. That leaves out 29 February, which depends on the year.
+_PLAIN_DATE = (
+    r"[0-9]{4}-(?!02-(?:29|30)|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+)
+PLAIN_PATTERNS = {
+    **_PATTERNS,
+    DATE: _PLAIN_DATE,
+    TIMESTAMP: _PLAIN_DATE + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,6}+)?+",
+}
+
 _SPARK_TYPES = {
     BIGINT: T.LongType(),
     DOUBLE: T.DoubleType(),

@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdock.functions.cells import NUMBER_PATTERNS, TIMESTAMP, missing_sql, value_sql
+from tripdock.functions.cells import STRING, TIMESTAMP, missing_sql, value_sql
 from tripdock.functions.sql_text import identifier, literal
 from tripdock.operators.record_parsing import TIDY
 
@@ -90,13 +90,13 @@ def _values(
         values[first] = f"transform(array({values[first]}), value -> value)[0]"
     if TIDY not in records.columns:
         return records, values
-    # A tidy record brings its numbers parsed and its other cells as text.
+    # A tidy record brings its values along. Only its text has yet to be treated like any other.
     texts = {}
     for name, cell_type in column_types.items():
-        if cell_type in NUMBER_PATTERNS:
-            values[name] = f"coalesce({identifier(TIDY, name)}, {values[name]})"
-        else:
+        if cell_type == STRING:
             texts[name] = f"coalesce({identifier(TIDY, name)}, {identifier(name)})"
+        else:
+            values[name] = f"coalesce({identifier(TIDY, name)}, {values[name]})"
     return _project(records, records.columns, texts), values
 
 

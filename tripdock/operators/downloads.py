@@ -73,7 +73,8 @@ def judge_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     ``too_few_fields`` and ``too_many_fields``.
     """
     line = F.col("line_text")
-    defect = F.when(line == "", "empty").otherwise(line_defect(F.col("n_fields"), F.col("n_columns")))
+    flaw = line_defect(F.col("n_fields"), F.col("n_columns"))
+    defect = F.when(line == "", "empty").otherwise(flaw)
     return (
         lines.join(downloads.select("download_id", "n_columns"), "download_id")
         .withColumn("n_fields", field_count(line))

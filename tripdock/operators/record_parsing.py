@@ -1,8 +1,8 @@
 """Parsing records that are at hand as text, with a short cut for the tidy ones.
 
-Testing each number against its pattern costs more than parsing the record. But in nearly every
-record all numbers are plainly written or blank, which one pattern over the whole text can prove.
-Spark's parser then reads those numbers directly, and only the other records go cell by cell.
+Testing each cell against its pattern costs more than parsing the record. But in nearly every record
+all cells are plainly valid or blank, which one pattern over the whole text can prove. Spark's
+parser then types those records directly, and only the others go cell by cell.
 """
 
 from collections.abc import Iterable, Mapping
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripdock.functions.cells import NUMBER_PATTERNS, STRING, struct_of
+from tripdock.functions.cells import PLAIN_PATTERNS, STRING, struct_of
 from tripdock.functions.sql_text import identifier
 
 MALFORMED = "malformed_text"
@@ -39,25 +39,24 @@ def cell_names(width: int) -> list[str]:
 def parse_records(lines: DataFrame, column_types: Mapping[str, str], *, strict: bool) -> DataFrame:
     """Replace ``line`` by its text cells, under ``cell_names``, and ``malformed_text``.
 
-    If some columns are numbers, a tidy record has nulls there and its values in the struct ``TIDY``
+    Unless all columns are text, a tidy record has nulls there and its values in the struct ``TIDY``
     instead, where ``parse_columns`` and ``conform`` look for them.
     """
-    options, line = parser_options(strict=strict), F.col("line")
-    others = [name for name in lines.columns if name != "line"]
-    if any(kind in NUMBER_PATTERNS for kind in column_types.values()):
-        types = {n: kind if kind in NUMBER_PATTERNS else STRING for n, kind in column_types.items()}
-        tidy = F.from_csv(F.when(line.rlike(_tidy_pattern(types)), line), _ddl(types), options)
+    line, others = F.col("line"), [name for name in lines.columns if name != "line"]
+    if set(column_types.values()) != {STRING}:
+        tidy_line = F.when(line.rlike(_tidy_pattern(column_types)), line)
+        tidy = F.from_csv(tidy_line, _ddl(column_types), parser_options(strict=True))
         lines, line = lines.withColumn(TIDY, tidy), F.when(F.isnull(TIDY), line)
         others.append(TIDY)
     texts = dict.fromkeys([*cell_names(len(column_types)), MALFORMED], STRING)
-    cells = F.from_csv(line, _ddl(texts), options)
+    cells = F.from_csv(line, _ddl(texts), parser_options(strict=strict))
     return lines.select(cells.alias("cells"), *others).select("cells.*", *others)
 
 
 def _tidy_pattern(column_types: Mapping[str, str]) -> str:
     def field(cell_type: str) -> str:
-        if number := NUMBER_PATTERNS.get(cell_type):
-            return f'(?>{number}|"(?:{number})?+"|)'
+        if value := PLAIN_PATTERNS.get(cell_type):
+            return f'(?>{value}|"(?:{value})?+"|)'
         return '(?>"[^"]*+"|[^",]*+)'
 
     return r"\A" + ",".join(map(field, column_types.values())) + r"\z"

@@ -83,10 +83,12 @@ def unified_trips(
     Misfits become null and their records stay, as does a column that a feed lacks.
     """
     database = database or CatalogDatabase.fresh(spark, "trips")
-    trips = union_all(
-        with_shared_names(parse_columns(read_records(spark, data_dir, feed), feed.column_types), feed)
-        for feed in ALL_FEEDS
-    ).select(
+
+    def typed(feed: Feed) -> DataFrame:
+        records = read_records(spark, data_dir, feed)
+        return with_shared_names(parse_columns(records, feed.column_types), feed)
+
+    trips = union_all(map(typed, ALL_FEEDS)).select(
         "feed",
         "pickup_at",
         "dropoff_at",

@@ -74,7 +74,7 @@ def csv_to_warehouse(
         n_stored = table.read().count() - _rows_of_other_months(lake, feed, list(reports))
         if n_read != n_stored + n_rejected:
             raise RowCountError(
-                f"{n_read} {feed} records were read, but {n_stored} stored and {n_rejected} rejected"
+                f"Of {n_read} {feed} records, {n_stored} were stored and {n_rejected} rejected"
             )
         return table
 

@@ -21,15 +21,19 @@ from tripdock.functions.cells import STRING, common_type
 from tripdock.functions.sql_text import identifier
 from tripdock.operators.conform import parse_columns
 from tripdock.operators.inference import tally_kinds
+from tripdock.operators.record_parsing import MALFORMED
 from tripdock.plans.intake import MALFORMED_REASON
 from tripdock.sinks.database import Database
 from tripdock.sinks.folders import replace_folders
 from tripdock.sinks.rejects import REJECT_SCHEMA, RejectStore
 from tripdock.sources.csv_files import FILE_NAME, FILE_NO, CsvFiles
 from tripdock.sources.csv_location import as_path, parquet_name
-from tripdock.operators.record_parsing import MALFORMED
 from tripdock.sources.parquet import count_rows, widest_type
 
+_CONVERSION_SCHEMA = (
+    "file_name string, converted boolean, parquet_name string, n_rows bigint, n_columns bigint"
+)
+
 # No column of a file can have this name, since those hold no spaces.
 _ROUTE = "file no"
 
@@ -76,7 +80,8 @@ def load_into_tables(
         def load(file_no: int) -> None:
             column_types = layouts[file_no].column_types
             records = _records(files.only([file_no]), list(column_types), multiline).drop(_ROUTE)
-            database.replace(tables[file_no], parse_columns(records, column_types, null_markers=True))
+            rows = parse_columns(records, column_types, null_markers=True)
+            database.replace(tables[file_no], rows)
 
         run_each(spark, load, layouts)
     return dict(zip(tables, layouts.values()))
@@ -139,8 +144,7 @@ def convert_folder(
         for to, entry in accepted.items()
     ]
     refused = [(entry.name, False, None, None, None) for entry in {*entries} - {*accepted.values()}]
-    schema = "file_name string, converted boolean, parquet_name string, n_rows bigint, n_columns bigint"
-    return local_frame(spark, converted + refused, schema)
+    return local_frame(spark, converted + refused, _CONVERSION_SCHEMA)
 
 
 @contextmanager

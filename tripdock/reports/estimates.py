@@ -81,7 +81,8 @@ def approx_frequent_values(
             F.sum("n_records").alias("n_records"),
             F.expr(f"approx_top_k_estimate({merged}, {n_candidates})").alias("candidates"),
         )
-        .select("column_name", "n_records", F.inline("candidates").alias("cell_text", "approx_count"))
+        .select("column_name", "n_records", F.inline("candidates"))
+        .withColumnsRenamed({"item": "cell_text", "count": "approx_count"})
         .where(F.col("cell_text").isNotNull())
         .where(F.col("approx_count") >= min_share * F.col("n_records"))
         .drop("n_records")

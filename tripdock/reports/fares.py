@@ -12,6 +12,7 @@ from tripdock.functions.measures import minutes_between
 from tripdock.sources.data_folder import read_lake_rows
 
 METERED_RATE = 1
+PREDICTORS = ("trip_distance", "trip_minutes")
 
 # Trips outside these inclusive ranges are recording errors or too unusual to learn from.
 ORDINARY_TRIP = {"trip_distance": (0.1, 100), "trip_minutes": (1, 180), "fare_amount": (1, 300)}
@@ -31,7 +32,7 @@ def fare_consistency_model(
     for name, (low, high) in ORDINARY_TRIP.items():
         trips = trips.where(F.col(name).between(low, high))
     is_scored = pickup >= F.lit(score_from.isoformat()).cast("timestamp_ntz")
-    prediction = fit_linear(trips.where(~is_scored), ["trip_distance", "trip_minutes"], "fare_amount")
+    prediction = fit_linear(trips.where(~is_scored), PREDICTORS, "fare_amount")
     return trips.where(is_scored).withColumn("predicted_fare", prediction)
 
 

@@ -46,7 +46,8 @@ def column_profile(spark: SparkSession, data_dir: str, feed: Feed = YELLOW) -> D
     )
     number = F.coalesce(F.col("whole").cast("double"), "fraction")
     value, weight = finite(number), F.col("weight")
-    return value_counts.groupBy("object_key", F.lit(names)[F.col("place")].alias("column_name")).agg(
+    column_name = F.lit(names)[F.col("place")].alias("column_name")
+    return value_counts.groupBy("object_key", column_name).agg(
         F.sum(weight).alias("n_rows"),
         F.sum(F.when(number.isNull(), weight).otherwise(0)).alias("n_null"),
         F.count(value).alias("n_distinct"),

@@ -20,7 +20,8 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips that end before they start are left out of the mean time only.
     """
     pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
-    last_seven_days = Window.partitionBy("feed").orderBy(F.unix_date("pickup_date")).rangeBetween(-6, 0)
+    minutes = F.when(dropoff >= pickup, minutes_between(pickup, dropoff))
+    by_day = Window.partitionBy("feed").orderBy(F.unix_date("pickup_date"))
     return (
         _dated_trips(spark, data_dir)
         .groupBy("feed", date_of(pickup).alias("pickup_date"))
@@ -28,9 +29,9 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_trips"),
             F.sum("trip_distance").alias("total_distance"),
             F.sum("total_amount").alias("total_amount"),
-            F.avg(F.when(dropoff >= pickup, minutes_between(pickup, dropoff))).alias("mean_minutes"),
+            F.avg(minutes).alias("mean_minutes"),
         )
-        .withColumn("n_trips_7d", F.sum("n_trips").over(last_seven_days))
+        .withColumn("n_trips_7d", F.sum("n_trips").over(by_day.rangeBetween(-6, 0)))
     )
 
 
@@ -77,7 +78,7 @@ def top_routes_by_month(spark: SparkSession, data_dir: str, limit: int = 10) ->
 
 
 def fhv_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that each dispatching base reported in each monthly file, with 0 where it is absent.
+    """The trips that each dispatching base reported in each monthly file, 0 where it is absent.
 
     Padding and the case of a base number don't matter.
     """
@@ -85,7 +86,8 @@ def fhv_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     # The names are monthly, so the calendar bounds this list and each base's map.
     file_names = [name for (name,) in records.select("file_name").distinct().collect()]
     counts = F.struct(
-        F.count("*").alias("n_trips"), F.count_if(is_missing("pulocationid")).alias("n_without_zone")
+        F.count("*").alias("n_trips"),
+        F.count_if(is_missing("pulocationid")).alias("n_without_zone"),
     )
     reported = (
         records.where(~is_missing("dispatching_base_num"))
@@ -99,7 +101,8 @@ def fhv_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported.withColumn("file_name", every_file).select(
         "base_num",
         FHV.file_name.leading_period(F.col("file_name")).alias("period"),
-        *[F.coalesce(in_file[name], F.lit(0)).alias(name) for name in ("n_trips", "n_without_zone")],
+        F.coalesce(in_file["n_trips"], F.lit(0)).alias("n_trips"),
+        F.coalesce(in_file["n_without_zone"], F.lit(0)).alias("n_without_zone"),
     )
 
 

@@ -45,7 +45,7 @@ class Lake:
         self._sign(feed, [period], run)
 
     def write_months(self, feed: Feed, periods: Sequence[str], rows: DataFrame, run: str) -> None:
-        """Replace several months in one job, by the rows' ``period``. One without rows ends empty."""
+        """Replace months by the rows' ``period``, in one job. A month without rows ends empty."""
         replace_folders(rows, "period", {p: self.month_path(feed, p) for p in periods})
         self._sign(feed, periods, run)
 
@@ -53,7 +53,8 @@ class Lake:
         self, feed: Feed, periods: Sequence[str], rows: DataFrame, run: str, batch_name: str
     ) -> None:
         """Add a stream's batch to the months in the rows' ``period``. A replay adds nothing."""
-        folders = {p: storage.join(self.month_path(feed, p), f"batch={batch_name}") for p in periods}
+        part = f"batch={batch_name}"
+        folders = {period: storage.join(self.month_path(feed, period), part) for period in periods}
         replace_folders(rows, "period", folders)
         self._sign(feed, periods, run)
 
@@ -64,9 +65,9 @@ class Lake:
         """The run that finished each of a feed's months, by period."""
         root = storage.qualify(self.spark, self.root)
         any_key = feed.lake_key.template.format(year="????", month="??")
-        receipts = storage.glob(self.spark, storage.join(storage.escape_glob(root), any_key, RECEIPT))
+        pattern = storage.join(storage.escape_glob(root), any_key, RECEIPT)
         finished = {}
-        for receipt in receipts:
+        for receipt in storage.glob(self.spark, pattern):
             key = storage.parent(receipt.path).removeprefix(root).lstrip("/")
             if period := feed.lake_key.period_in(key):
                 finished[period] = storage.read_first_line(self.spark, receipt.path)

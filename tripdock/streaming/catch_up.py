@@ -73,9 +73,8 @@ def catch_up(
 
 
 def _store(lake: Lake, feed: Feed, records: DataFrame, batch_name: str) -> None:
-    loaded_otherwise = [
-        feed.file_name.of(period) for period, run in lake.finished_months(feed).items() if run != RUN
-    ]
+    runs = lake.finished_months(feed)
+    loaded_otherwise = [feed.file_name.of(period) for period, run in runs.items() if run != RUN]
     new_records = records.where(~F.col(FILE_NAME).isin(loaded_otherwise))
     with take_and_sort(new_records, feed.column_types) as intake:
         lake.rejects.replace_batch(intake.rejected, batch_name)

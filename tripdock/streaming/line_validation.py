@@ -28,7 +28,7 @@ class LineValidation:
     root: str
 
     def run(self, lines: DataFrame, downloads: DataFrame) -> list[BatchReport]:
-        """Judge the waiting lines of a stream. Those of unusable or unknown downloads are ignored."""
+        """Judge a stream's waiting lines. Those of unusable or unknown downloads are ignored."""
         usable = usable_downloads(downloads)
 
         def validate(batch: DataFrame, batch_id: int) -> None:

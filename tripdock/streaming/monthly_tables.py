@@ -16,7 +16,7 @@ from tripdock.streaming.runner import BatchReport, run_available
 def stream_to_monthly_tables(
     records: DataFrame, feed: Feed, database: CatalogDatabase, root: str
 ) -> list[BatchReport]:
-    """Store a stream of text records by their ``file_name``. Other names than the feed's are ignored.
+    """Store a stream of text records by their ``file_name``, if that is one of the feed's.
 
     Below ``root`` lie the ``checkpoint``, the ``rejected`` records and a folder per table. A batch
     is one job for all months and fills a subfolder of its own in each, so a batch that is retried
@@ -33,7 +33,8 @@ def stream_to_monthly_tables(
                 if n_rows
             }
             folders = {
-                name: storage.join(root, table, f"batch={batch_id}") for name, table in tables.items()
+                name: storage.join(root, table, f"batch={batch_id}")
+                for name, table in tables.items()
             }
             replace_folders(intake.rows, FILE_NAME, folders)
         for table in tables.values():

@@ -45,7 +45,7 @@ class WarehouseStream:
         return run_available(rows, storage.join(self.state_root, "checkpoint"), self._append)
 
     def daily_totals(self) -> DataFrame:
-        """Per ``pickup_date``: ``n_rows``, the ``n_objects`` that gave them, and ``total_amount``."""
+        """Per ``pickup_date``: ``n_rows``, the ``n_objects`` they came from, and the takings."""
         return (
             self._totals.read()
             .groupBy(DAY)
