@@ -1,9 +1,10 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's and with direct computations."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = [
@@ -55,6 +56,14 @@ def assert_same_rows(actual, expected) -> None:
         assert same, f"{got} is not {wanted}"
 
 
+def trimmed_directly(values, deviations=6):
+    """Outlier trimming on a plain array, with the columns of ``trim_outliers``."""
+    kept, n_passes = np.array(values), 0
+    while (far := np.abs(kept - kept.mean()) > deviations * kept.std()).any():
+        kept, n_passes = kept[~far], n_passes + 1
+    return len(values), n_passes, len(kept), *map(float, (kept.min(), kept.max(), kept.mean()))
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     rounded = [f"{value + 0.0:.6g}" if isinstance(value, float) else "" for value in row]

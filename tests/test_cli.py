@@ -46,7 +46,7 @@ def test_a_database_is_named_by_its_url(spark, source, capsys):
     assert "|trips     |1     |20 " in capsys.readouterr().out
 
 
-def test_the_lake_and_the_warehouse_are_built(database, lake, source):
+def test_the_lake_and_the_warehouse_are_built(database, lake, source, capsys):
     paths, namespace = {"source": source, "lake": lake.root}, database.namespace
     assert run("backfill", start="2021-02", end="2021-03", **paths) == 0
     assert run("load-lake", **paths) == 0
@@ -54,6 +54,16 @@ def test_the_lake_and_the_warehouse_are_built(database, lake, source):
     assert run("build-warehouse", lake=lake.root, namespace=namespace) == 0
     assert run("load-warehouse", start="2021-02", namespace=namespace, **paths) == 0
     assert [row.n_rows for row in database.inventory().collect()] == [2, 2, 2, 2]
+    assert run("lake-status", lake=lake.root, feed="green") == 0
+    assert "|2021-01|green|catch-up|1 " in capsys.readouterr().out
+
+
+def test_a_warehouse_table_is_updated_in_place(database, rejects, source):
+    options = {"source": source, "rejects": rejects.root, "namespace": database.namespace}
+    assert run("update-warehouse", table="trips", **options) == 0
+    write_lines(source / YELLOW.file_name.of("2021-01"), [], ",".join(YELLOW.columns))
+    assert run("update-warehouse", table="trips", corrected="2021-01", **options) == 0
+    assert [row.pickup_date.month for row in database.read("trips").collect()] == [2]
 
 
 def test_single_files_are_converted_and_published(spark, database, lake, source, tmp_path):

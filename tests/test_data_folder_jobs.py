@@ -6,9 +6,8 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, trimmed_directly
 from tests.plans import plan_of
-from tests.test_operators import trimmed_directly
 from tripdock import YELLOW, Lake
 from tripdock.audits import downloads, lake, records, refetches, schemas
 from tripdock.equivalents import equivalent_sql

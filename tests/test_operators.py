@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, trimmed_directly
 from tests.plans import plan_of
 from tripdock.frames import local_frame
 from tripdock.operators import selection
@@ -20,13 +20,6 @@ from tripdock.operators.selection import (
 from tripdock.operators.trimming import trim_outliers
 
 
-def trimmed_directly(values, deviations=6):
-    kept, n_passes = np.array(values), 0
-    while (far := np.abs(kept - kept.mean()) > deviations * kept.std()).any():
-        kept, n_passes = kept[~far], n_passes + 1
-    return len(values), n_passes, len(kept), *map(float, (kept.min(), kept.max(), kept.mean()))
-
-
 def test_a_preview_is_ordered_only_on_request(spark):
     values = [(None, "a"), (2, "b"), (2, "a"), (2, "a"), (1, None)]
     rows = local_frame(spark, values, "n int, s string")

@@ -19,7 +19,6 @@ from tests.trip_files import (
 )
 from tripdock import DayTable
 from tripdock.errors import PartialFailure, RowCountError, SchemaError
-from tripdock.frames import local_frame
 from tripdock.plans.to_lake import resume
 from tripdock.plans.to_warehouse import (
     add_months,
@@ -48,10 +47,8 @@ def rebuilt(lake, database, tmp_path):
 
 
 @pytest.fixture
-def by_source(spark, database):
-    table = DayTable(database, "trips", "pickup")
-    table.rebuild(local_frame(spark, [], CAB.schema.add("file_name", "string")))
-    return table
+def by_source(database):
+    return DayTable(database, "trips", "pickup")
 
 
 def test_every_row_lands_on_its_own_day(rebuilt, database):
@@ -147,6 +144,7 @@ def test_a_corrected_file_replaces_its_rows_on_every_day(by_source, rejects, tmp
 def test_a_merge_that_stopped_between_its_steps_is_run_again(
     by_source, rejects, tmp_path, monkeypatch
 ):
+    add_months(by_source, publish(tmp_path, {"2021-03": MARCH}), rejects)
     source, overwrite = publish(tmp_path, {"2021-01": JANUARY}), DayTable._overwrite_partitions
 
     def overwrite_and_stop(*arguments):
@@ -158,7 +156,7 @@ def test_a_merge_that_stopped_between_its_steps_is_run_again(
         add_months(by_source, source, rejects)
     publish(tmp_path, {"2021-01": JANUARY[1:3]})
     assert add_months(by_source, source, rejects) == ["cab_tripdata_2021-01.csv"]
-    assert trip_ids(by_source.read()) == [2, 2]
+    assert trip_ids(by_source.read()) == [2, 2, 8]
 
 
 def test_a_table_without_sources_cannot_be_updated_in_place(rebuilt, rejects, tmp_path):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripdock.frames import checkpointed
 from tripdock.operators.downloads import usable_downloads
 from tripdock.operators.positions import with_positions
 from tripdock.operators.selection import having_key
@@ -17,7 +18,7 @@ def unchanged_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal ones prove nothing, so those bodies are then compared line by line.
     """
     lines = read_download_lines(spark, data_dir)
-    pairs = _with_previous(usable_downloads(read_downloads(spark, data_dir)), lines).checkpoint()
+    pairs = checkpointed(_with_previous(usable_downloads(read_downloads(spark, data_dir)), lines))
     differences = _compare_bodies(pairs.where("may_be_same"), lines)
     verdict = (
         F.when(F.col("previous_id").isNull(), "first")
@@ -35,6 +36,7 @@ def _with_previous(downloads: DataFrame, lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"), F.bit_xor(F.xxhash64("line_text")).alias("checksum")
     )
     outline = F.struct("header_line", "n_lines", "checksum")
+    # The window holds one row per fetch of a file, whatever the number of its lines.
     fetches = Window.partitionBy("file_name").orderBy("fetched_at", "download_id")
     return (
         downloads.join(bodies, "download_id", "left")

@@ -19,13 +19,14 @@ from tripdock.plans import (
     to_warehouse,
     unknown_csv,
 )
-from tripdock.reports import estimates, fares, profiles, samples, trips
+from tripdock.reports import estimates, fares, loads, profiles, samples, trips
 from tripdock.session import build_session
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.database import Database
 from tripdock.sinks.jdbc import JdbcDatabase
 from tripdock.sinks.lake import Lake
 from tripdock.sinks.rejects import RejectStore
+from tripdock.sinks.warehouse import DayTable
 from tripdock.sources.monthly import MonthlySource
 from tripdock.streaming.catch_up import catch_up
 
@@ -163,6 +164,21 @@ def _load_warehouse(spark: SparkSession, args: Args) -> None:
     to_warehouse.csv_to_warehouse(Lake(spark, args.lake), database, sources, args.start, args.end)
 
 
+def _update_warehouse(spark: SparkSession, args: Args) -> None:
+    """Add a feed's new months to a day-partitioned table in place, and replace corrected ones."""
+    source, rejects = _source(args), _rejects(spark, args)
+    table = DayTable(CatalogDatabase(spark, args.namespace), args.table, source.feed.pickup_column)
+    if args.corrected:
+        to_warehouse.replace_months(table, source, args.corrected, rejects)
+    to_warehouse.add_months(table, source, rejects)
+
+
+def _lake_status(spark: SparkSession, args: Args) -> None:
+    """List a feed's finished months in the lake with their totals and rejects."""
+    months = loads.lake_months(Lake(spark, args.lake), FEEDS_BY_NAME[args.feed])
+    _deliver(months.orderBy("period"), args)
+
+
 def _sql(spark: SparkSession, args: Args) -> None:
     """Answer a SQL query against the loaded tables."""
     _deliver(_database(spark, args).query(args.query), args)
@@ -222,6 +238,7 @@ _OPTIONS = {
     },
     "start": {"metavar": "YYYY-MM", "help": "first month"},
     "end": {"metavar": "YYYY-MM", "help": "first month that is not loaded"},
+    "corrected": {"action": "append", "metavar": "YYYY-MM", "help": "a month to load again"},
     "lake": {"help": "root of the lake"},
     "table": {"help": "name of the table"},
     "rejects": {"help": "folder for records that don't fit; without it, they fail the load"},
@@ -266,6 +283,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], list[str], list
     "publish-file": (_publish_file, ["url", "lake", "table"], [*_FEED, "namespace"]),
     "build-warehouse": (_build_warehouse, ["lake"], ["namespace", "time-column"]),
     "load-warehouse": (_load_warehouse, ["source", "lake"], ["namespace", "multiline", *_MONTHS]),
+    "update-warehouse": (
+        _update_warehouse,
+        ["source", "table", "rejects"],
+        [*_FEED, "namespace", "corrected"],
+    ),
+    "lake-status": (_lake_status, ["lake"], ["feed", *_RESULT]),
     "sql": (_sql, ["query"], [*_TARGET, *_RESULT]),
     "tables": (_tables, [], [*_TARGET, *_RESULT]),
     "report": (_report, ["name", "data-dir"], _RESULT),

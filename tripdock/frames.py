@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripdock import storage
+
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -36,8 +38,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for several actions. Blocks lost with an executor are computed again."""
-    frame.persist()
+    was_cached = frame.is_cached
     try:
-        yield frame
+        yield frame if was_cached else frame.persist()
     finally:
-        frame.unpersist()
+        if not was_cached:
+            frame.unpersist()
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame now and keep it in the shared folder, where no lost executor can take it."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(storage.shared_folder(frame.sparkSession))
+    return frame.checkpoint()

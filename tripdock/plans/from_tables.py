@@ -16,6 +16,7 @@ from tripdock.functions.cells import blank_as_null
 from tripdock.operators.conform import parse_columns
 from tripdock.operators.trips import with_shared_names
 from tripdock.plans.to_warehouse import merge_records, warehouse_table
+from tripdock.reports.loads import trip_totals
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.database import Database
 from tripdock.sinks.folders import replace_folders
@@ -128,11 +129,8 @@ def warehouse_month_upsert(
     table = warehouse_table(database, YELLOW.lake_prefix, YELLOW.pickup_column)
     merge_records(table, read_records(spark, data_dir, YELLOW), YELLOW, rejects)
     merge_records(table, read_reissued_records(spark, data_dir, YELLOW), YELLOW, rejects)
-    return (
-        table.read(with_day=True)
-        .groupBy(DAY, SOURCE)
-        .agg(F.count("*").alias("n_rows"), F.sum("total_amount").alias("total_amount"))
-    )
+    totals = trip_totals(table.read(with_day=True), YELLOW, [DAY, SOURCE])
+    return totals.select(DAY, SOURCE, "n_rows", "total_amount")
 
 
 def _monthly_keys(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -106,16 +106,10 @@ def replace_months(
 def merge_records(
     table: DayTable, records: DataFrame, feed: Feed, rejects: RejectStore
 ) -> LoadReport:
-    """``replace_months`` for whole files that are already split into records of text cells.
-
-    The table is created if it doesn't exist.
-    """
+    """``replace_months`` for whole files that are already split into records of text cells."""
     with take_and_sort(records, feed.column_types) as intake:
         rejects.replace_files(intake.rejected, intake.file_names)
-        if table.exists():
-            table.replace_sources(intake.rows, intake.file_names)
-        else:
-            table.rebuild(intake.rows)
+        table.replace_sources(intake.rows, intake.file_names)
         return intake.report(table.name)
 
 

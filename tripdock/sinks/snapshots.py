@@ -27,7 +27,9 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest snapshot."""
-        return self._snapshot(max(self._batch_ids(), default=None))
+        pattern = storage.join(storage.escape_glob(self.root), "batch=*", _COMMITTED)
+        folders = (storage.parent(marker.path) for marker in storage.glob(self.spark, pattern))
+        return self._snapshot(max((int(f.rpartition("=")[2]) for f in folders), default=None))
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert the changed rows, in place of any rows with their keys."""
@@ -41,20 +43,19 @@ class SnapshotTable:
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.parquet(self._folder(batch_id), mode="overwrite")
-        storage.write_marker(self.spark, storage.join(self._folder(batch_id), _COMMITTED), "")
+        storage.write_marker(self.spark, self._marker(batch_id), "")
 
     def _before(self, batch_id: int) -> DataFrame:
-        earlier = (other for other in self._batch_ids() if other < batch_id)
-        return self._snapshot(max(earlier, default=None))
+        earlier = reversed(range(batch_id))
+        committed = (other for other in earlier if storage.exists(self.spark, self._marker(other)))
+        return self._snapshot(next(committed, None))
 
     def _snapshot(self, batch_id: int | None) -> DataFrame:
         folders = [] if batch_id is None else [self._folder(batch_id)]
         return read_datasets(self.spark, folders, StructType.fromDDL(self.schema))
 
-    def _batch_ids(self) -> list[int]:
-        pattern = storage.join(storage.escape_glob(self.root), "batch=*", _COMMITTED)
-        markers = storage.glob(self.spark, pattern)
-        return [int(storage.parent(marker.path).rpartition("=")[2]) for marker in markers]
-
     def _folder(self, batch_id: int) -> str:
         return storage.join(self.root, f"batch={batch_id}")
+
+    def _marker(self, batch_id: int) -> str:
+        return storage.join(self._folder(batch_id), _COMMITTED)

@@ -68,6 +68,8 @@ class DayTable:
 
     def missing_sources(self, sources: Sequence[str]) -> list[str]:
         """Those of the named sources that the table does not yet hold in full."""
+        if not self.exists():
+            return list(sources)
         properties = self.database.properties(self.database.stored_in(self.name))
         ids = self._source_ids(sources)
         return [name for name in sources if f"{_HOLDS_SOURCE}{ids[name]}" not in properties]
@@ -76,8 +78,13 @@ class DayTable:
         """Make ``rows`` the only rows of the named sources, on whichever days those lie.
 
         The new partitions are committed first, and those that a source no longer fills are dropped
-        after. Both steps can be repeated, so a run that stopped anywhere is simply run again.
+        after. Both steps can be repeated, so a run that stopped anywhere is simply run again. The
+        table is created if it doesn't exist.
         """
+        if not self.exists():
+            self.rebuild(rows)
+            self._remember(self._stored_by_source(), self._source_ids(sources).values())
+            return
         stored = self._stored_by_source()
         ids = set(self._source_ids(sources).values())
         before = {(day, source) for day, source in self._partitions(stored) if source in ids}

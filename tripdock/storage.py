@@ -124,7 +124,7 @@ def write_marker(spark: SparkSession, path: str, line: str) -> None:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared folder, for output that has no place of its own."""
-    return qualify(spark, join(_shared_folder(spark), f"{label}-{unique_suffix()}"))
+    return qualify(spark, join(shared_folder(spark), f"{label}-{unique_suffix()}"))
 
 
 @contextmanager
@@ -145,7 +145,8 @@ def scratch_folder(spark: SparkSession, inside: str | None = None) -> Iterator[s
         file_system.delete(folder, True)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may lack one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
