@@ -248,3 +248,16 @@ def test_the_short_cut_for_tidy_records_changes_no_result(spark, tmp_path, quoti
     assert TIDY not in whole.columns
     assert 100 < by_line.where(F.col(TIDY).isNotNull()).count() < 500
     assert_same_rows(*(conform(rows, CAB.column_types).collect() for rows in (by_line, whole)))
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("character", ["\x00", "#", "\t", "\x1a", "\x85", "\ufeff", "\uffff"])
+def test_no_character_is_special_when_lines_are_parsed(spark, tmp_path, character, multiline):
+    texts = [character, f"{character}a", f"a{character}b", f'"{character},{character}']
+    records = [(text, number, text) for text in texts for number in ("1", " 1")]
+    content = io.StringIO()
+    csv.writer(content).writerows([("first", "number", "last"), *records])
+    files = CsvFiles.locate(spark, [stored(tmp_path, content.getvalue().encode())], search_bytes=0)
+    column_types = {"first": "string", "number": "bigint", "last": "string"}
+    rows = conform(files.records(column_types, multiline=multiline), column_types)
+    assert [row[:4] for row in rows.collect()] == [(text, 1, text, None) for text, *_ in records]

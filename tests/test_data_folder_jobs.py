@@ -196,6 +196,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "tip_amount" not in plan_of(trips.daily_trip_summary(spark, sample_dir), "formatted")
 
 
-def test_samples_are_cut_down_before_the_shuffle(spark, sample_dir):
-    assert "100, Partial" in plan_of(samples.csv_head_sample(spark, sample_dir))
+def test_samples_sort_no_whole_records(spark, sample_dir):
+    assert "Sort" not in plan_of(samples.csv_head_sample(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan_of(samples.table_preview(spark, sample_dir))

@@ -48,9 +48,10 @@ def test_the_first_rows_of_a_group_are_found_across_partitions(spark):
     first = first_per_group(rows, ["key"], ["id"], 3)
     hot = [(-4999, "hot", 1), (-4998, "hot", 2), (-4997, "hot", 3)]
     assert_same_rows(first.collect(), [*hot, (-1, "small", 1), (0, "small", 2)])
+    assert "3, Partial" in plan_of(first)
 
 
-def test_a_sample_is_uniform_and_ignores_how_rows_are_stored(spark):
+def test_a_sample_is_uniform_and_ignores_how_rows_are_stored(spark, monkeypatch):
     rows = spark.range(4000).selectExpr("id", "'file' AS key")
 
     def draw(frame, seed=0):
@@ -58,6 +59,8 @@ def test_a_sample_is_uniform_and_ignores_how_rows_are_stored(spark):
 
     drawn = draw(rows)
     assert drawn == draw(rows.repartition(7)) != draw(rows, seed=1)
+    monkeypatch.setattr(selection, "MAX_CHOSEN_IDS", 10)
+    assert draw(rows) == drawn
     assert len(set(drawn)) == 400
     assert all(60 <= count <= 140 for count in np.bincount(np.array(drawn) // 1000, minlength=4))
 

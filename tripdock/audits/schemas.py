@@ -10,7 +10,7 @@ from tripdock.functions.csv_lines import header_names
 from tripdock.functions.text import ascii_upper
 from tripdock.operators.downloads import download_records, usable_downloads
 from tripdock.operators.inference import classify_cells, tally_kinds
-from tripdock.operators.selection import first_per_group
+from tripdock.operators.selection import first_by_id
 from tripdock.operators.trips import by_feed
 from tripdock.sources.data_folder import read_download_lines, read_downloads, read_records
 
@@ -86,7 +86,7 @@ def sample_schema_check(spark: SparkSession, data_dir: str, sample_size: int = 1
         for feed in TAXI_FEEDS
     )
     file, column = ["feed", "file_name"], ["feed", "file_name", "column_no"]
-    sample = first_per_group(records, file, ["record_id"], sample_size)
+    sample = first_by_id(records, file, "record_id", sample_size)
     sample_types = tally_kinds(sample, F.col("cells"), file).select(
         *column, common_type("kinds").alias("sample_type")
     )

@@ -24,7 +24,9 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def lookup_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def lookup_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
+) -> DataFrame:
     """A ``local_frame`` to join against, broadcast unless it has too many rows for that."""
     frame = local_frame(spark, rows, schema)
     return F.broadcast(frame) if len(rows) <= MAX_BROADCAST_ROWS else frame

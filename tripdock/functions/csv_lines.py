@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"({_QUOTED_TEXT})"|([^",]*+))'
-_VALID_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_VALID_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_VALID_LINE = rf"\A{_VALID_FIELD}(?:,{_VALID_FIELD})*+\z"
 
 # As in Spark's reader, a quote opens a cell only as the cell's first character.
-_ENDS_IN_OPEN_CELL = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_ENDS_IN_OPEN_CELL = rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 _NOT_IN_HEADER_NAMES = "[^a-z0-9_,]"
 
@@ -31,11 +32,15 @@ def field_count(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line that has a ``field_count``."""
-    # A valid line holds no line feed, so one can stand in for each separating comma.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
-    unescaped = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
+    """The fields of a record whose quotes are all closed. Enclosing quotes are removed, and a
+    field with a stray quote stays as it is."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf'\A"{_QUOTED_TEXT}"\z'), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def line_defect(n_fields: Column, n_expected: Column) -> Column:

@@ -6,17 +6,22 @@ parser then types those records directly, and only the others go cell by cell.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock.functions.cells import PLAIN_PATTERNS, STRING, struct_of
-from tripdock.functions.sql_text import identifier
+from tripdock.functions.csv_lines import ends_in_open_cell, split_fields
+from tripdock.functions.sql_text import identifier, literal
 
 MALFORMED = "malformed_text"
 TIDY = "tidy record"
 
+# Characters that ``from_csv`` drops or takes for the end of the record.
+_MANGLED = r"\x00\uFEFF\uFFFF"
+
 
 def parser_options(*, strict: bool = False) -> dict[str, str]:
     """Options under which Spark's CSV parser follows RFC 4180 and notices a wrong field count."""
@@ -42,22 +47,36 @@ def parse_records(lines: DataFrame, column_types: Mapping[str, str], *, strict:
     Unless all columns are text, a tidy record has nulls there and its values in the struct ``TIDY``
     instead, where ``parse_columns`` and ``conform`` look for them.
     """
-    line, others = F.col("line"), [name for name in lines.columns if name != "line"]
     if set(column_types.values()) != {STRING}:
-        tidy_line = F.when(line.rlike(_tidy_pattern(column_types)), line)
+        tidy_line = F.expr(f"IF(line RLIKE {literal(_tidy_pattern(column_types))}, line, NULL)")
         tidy = F.from_csv(tidy_line, _ddl(column_types), parser_options(strict=True))
-        lines, line = lines.withColumn(TIDY, tidy), F.when(F.isnull(TIDY), line)
-        others.append(TIDY)
-    texts = dict.fromkeys([*cell_names(len(column_types)), MALFORMED], STRING)
-    cells = F.from_csv(line, _ddl(texts), parser_options(strict=strict))
-    return lines.select(cells.alias("cells"), *others).select("cells.*", *others)
+        untidy_line = F.expr(f"IF({identifier(TIDY)} IS NULL, line, NULL)")
+        lines = lines.withColumn(TIDY, tidy).withColumn("line", untidy_line)
+    others = [identifier(name) for name in lines.columns if name != "line"]
+
+    names = cell_names(len(column_types))
+    malformed = f"IF(array_size(fields) = {len(names)}, NULL, line)"
+    split = lines.withColumn("fields", _fields_of_line(lines.sparkSession))
+    if strict:
+        complaint = "raise_error('Malformed CSV record: ' || line)"
+        split = split.withColumn("fields", F.expr(f"IF({malformed} IS NULL, fields, {complaint})"))
+    cells = [f"get(fields, {place}) AS {name}" for place, name in enumerate(names)]
+    return split.selectExpr(*cells, f"{malformed} AS {MALFORMED}", *others)
+
+
+@lru_cache(maxsize=1)
+def _fields_of_line(session: SparkSession) -> Column:
+    """The cells of ``line``, with blanks as null. Built once for all the files of a session."""
+    line = F.col("line")
+    cells = F.transform(split_fields(line), lambda field: F.when(field != "", field))
+    return F.when(line.isNotNull() & ~ends_in_open_cell(line, starts_in_open_cell=False), cells)
 
 
 def _tidy_pattern(column_types: Mapping[str, str]) -> str:
     def field(cell_type: str) -> str:
         if value := PLAIN_PATTERNS.get(cell_type):
             return f'(?>{value}|"(?:{value})?+"|)'
-        return '(?>"[^"]*+"|[^",]*+)'
+        return f'(?>"[^"{_MANGLED}]*+"|[^",{_MANGLED}]*+)'
 
     return r"\A" + ",".join(map(field, column_types.values())) + r"\z"
 

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdock.frames import lookup_frame
+
 MAX_LISTED_KEYS = 1_000
+MAX_CHOSEN_IDS = 100_000
 GROUP_SLICES = 256
 
 
@@ -69,9 +72,27 @@ def first_per_group(
     return leaders(shortlist, *keys).withColumn("row_no", F.col("row_no").cast("bigint"))
 
 
+def first_by_id(
+    rows: DataFrame, keys: Sequence[str], id_column: str, limit: int, rank: Column | None = None
+) -> DataFrame:
+    """``first_per_group`` for wide rows: by a unique id, or by a ``rank`` computed from it.
+
+    Only the ids are sorted. The chosen ones then pick their rows out of a second scan, as a
+    broadcast if they are few enough.
+    """
+    ids = [*keys, id_column]
+    order = [id_column] if rank is None else [rank, id_column]
+    chosen = first_per_group(rows.select(ids), keys, order, limit)
+    listed = chosen.take(MAX_CHOSEN_IDS + 1)
+    if len(listed) > MAX_CHOSEN_IDS:
+        return first_per_group(rows, keys, order, limit)
+    lookup = lookup_frame(rows.sparkSession, listed, chosen.schema)
+    return rows.join(lookup, ids).select(*rows.columns, "row_no")
+
+
 def sample_per_group(
     rows: DataFrame, keys: Sequence[str], id_column: str, size: int, seed: int = 0
 ) -> DataFrame:
     """A uniform sample of ``size`` rows per group that depends only on the ids and the seed."""
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), id_column))
-    return first_per_group(drawn, keys, ["draw", id_column], size).select(*rows.columns)
+    draw = F.xxhash64(F.lit(seed), id_column)
+    return first_by_id(rows, keys, id_column, size, rank=draw).drop("row_no")

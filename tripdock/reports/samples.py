@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripdock.feeds import YELLOW, Feed
 from tripdock.functions.cells import blank_as_null
-from tripdock.operators.selection import first_per_group, preview, sample_per_group
+from tripdock.operators.selection import first_by_id, preview, sample_per_group
 from tripdock.sources.data_folder import read_lake_rows, read_records
 
 
@@ -12,7 +12,7 @@ def csv_head_sample(
     spark: SparkSession, data_dir: str, feed: Feed = YELLOW, size: int = 100
 ) -> DataFrame:
     """The first records of each file, as text and numbered in ``row_no``."""
-    first = first_per_group(read_records(spark, data_dir, feed), ["file_name"], ["record_id"], size)
+    first = first_by_id(read_records(spark, data_dir, feed), ["file_name"], "record_id", size)
     return first.select("file_name", "row_no", *map(blank_as_null, feed.columns))
 
 

@@ -4,9 +4,10 @@ import urllib.request
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock import storage
@@ -124,14 +125,10 @@ class CsvFiles:
         if multiline:
             rows = self._label(union_all(map(_parse_to_array, self._readers())))
         else:
-            line = F.col("line")
-            is_record = field_count(line).eqNullSafe(F.col("n_fields"))
             lines = self._label(union_all(reader.body_lines() for reader in self._readers()))
-            rows = lines.withColumns(
-                {MALFORMED: F.when(~is_record, line), "cells": split_fields(line)}
-            )
-        cells = F.when(F.col(MALFORMED).isNull(), F.col("cells"))
-        return rows.select(FILE_NO, FILE_NAME, cells.alias("cells"), MALFORMED)
+            rows = lines.withColumns(_line_columns(self.spark))
+        cells = f"IF({MALFORMED} IS NULL, cells, NULL) AS cells"
+        return rows.selectExpr(FILE_NO, FILE_NAME, cells, MALFORMED)
 
     def head(self, limit: int) -> DataFrame:
         """The first file's first records, in order and as text."""
@@ -168,6 +165,14 @@ class CsvFiles:
         return rows.join(lookup_frame(self.spark, labels, schema), "uri", "left")
 
 
+@lru_cache(maxsize=1)
+def _line_columns(session: SparkSession) -> dict[str, Column]:
+    """What a labelled line yields. A load of many files builds these once for its session."""
+    line = F.col("line")
+    is_record = field_count(line).eqNullSafe(F.col("n_fields"))
+    return {MALFORMED: F.when(~is_record, line), "cells": split_fields(line)}
+
+
 def _named(rows: DataFrame, columns: Sequence[str], *extras: str) -> DataFrame:
     """The parsed cells under the names of their columns, and those ``extras`` that exist."""
     cells = zip(cell_names(len(columns)), map(identifier, columns))

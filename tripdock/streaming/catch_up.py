@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdock import storage
+from tripdock.errors import SourceError
 from tripdock.feeds import Feed
 from tripdock.frames import union_all
 from tripdock.operators.record_parsing import MALFORMED, parser_options, text_schema
@@ -13,6 +14,7 @@ from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
 from tripdock.sources.csv_location import as_path
 from tripdock.sources.csv_reader import needs_splitting
 from tripdock.sources.monthly import MonthlySource
+from tripdock.sources.web import is_web_url
 from tripdock.streaming.runner import BatchReport, entry_name, file_stream, run_available
 
 RUN = "catch-up"
@@ -32,6 +34,8 @@ def catch_up(
     may land at different times. A month that a batch job has loaded is left alone, and a corrected
     file under a known name needs a backfill. ``split_bytes`` must stay the same from run to run.
     """
+    if is_web_url(source.root):
+        raise SourceError(f"{source.root} can't be watched; only a folder can")
     spark, feed, folder = lake.spark, source.feed, as_path(source.root)
     file_name = entry_name(spark, folder)
     is_large = F.lit(feed.multiline) & needs_splitting(split_bytes)
