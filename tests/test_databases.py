@@ -156,7 +156,7 @@ def test_postgres_settings_become_a_url_without_the_login(spark):
     login = {"user": "u", "password": "p"}
     target = JdbcDatabase.postgres(spark, host="db.example", database="taxi", **login)
     assert target.url == "jdbc:postgresql://db.example:5432/taxi"
-    assert target.qualified("Trips").endswith("`public`.`trips`")
+    assert target.qualified("Trips").endswith("`public`.`Trips`")
 
 
 def test_an_external_table_follows_its_files_and_never_owns_them(database, lake, trips):

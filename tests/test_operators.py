@@ -9,6 +9,7 @@ from tests.plans import plan_of
 from tripdock.frames import local_frame
 from tripdock.operators import selection
 from tripdock.operators.bags import bag_difference, repeated_rows
+from tripdock.operators.lookups import join_lookup
 from tripdock.operators.positions import with_positions
 from tripdock.operators.selection import (
     differing_from,
@@ -43,6 +44,20 @@ def test_keys_are_listed_or_joined_alike(spark, monkeypatch, max_listed_keys, is
     assert ("Join" in plan_of(kept)) == is_joined
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [10, 2])
+def test_a_hot_key_is_joined_in_many_tasks(spark, setting, max_broadcast_rows):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    rows = spark.range(0, 900, 1, 8).selectExpr("IF(id < 3, id, 7) AS key", "id")
+    lookup = local_frame(spark, [(7, "hot"), (1, "a"), (1, "b")], "key bigint, label string")
+    joined = join_lookup(rows, lookup, "key", "id", max_broadcast_rows)
+    expected = [(1, 1, "a"), (1, 1, "b"), *((7, number, "hot") for number in range(3, 900))]
+    assert_same_rows(joined.collect(), expected)
+    assert ("Broadcast" in plan_of(joined)) == (max_broadcast_rows == 10)
+    tasks = Counter(joined.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < 200
+
+
 def test_the_first_rows_of_a_group_are_found_across_partitions(spark):
     rows = spark.range(0, 5000, 1, 20).selectExpr("-id AS id", "IF(id < 2, 'small', 'hot') AS key")
     first = first_per_group(rows, ["key"], ["id"], 3)
@@ -82,7 +97,7 @@ def test_repeats_are_counted_with_their_origins(spark):
     assert_same_rows(repeats.collect(), [(None, 1, 3, 2), (2, 2, 2, 1)])
 
 
-@pytest.mark.parametrize("span_bits", [2, 20])
+@pytest.mark.parametrize("span_bits", [2, 16])
 def test_positions_count_from_one_whatever_the_gaps(spark, span_bits):
     rng = random.Random(2)
     numbers = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripdock.frames import checkpointed
 from tripdock.operators.downloads import usable_downloads
+from tripdock.operators.lookups import join_lookup
 from tripdock.operators.positions import with_positions
 from tripdock.operators.selection import having_key
 from tripdock.sources.data_folder import read_download_lines, read_downloads
@@ -60,7 +61,7 @@ def _compare_bodies(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     balance = F.sum("balance").alias("balance")
     # Lines that agree in place cancel out first, and lines that only moved cancel out next.
     return (
-        numbered.join(sides, "download_id")
+        join_lookup(numbered, sides, "download_id", "line_no")
         .groupBy("pair_id", "position", "line_text")
         .agg(balance)
         .where(F.col("balance") != 0)

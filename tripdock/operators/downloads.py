@@ -1,8 +1,4 @@
-"""Rules over the log of download attempts and the lines that they brought.
-
-Nothing here forces a broadcast. Spark broadcasts the attempts while they are small, and beyond
-that splits the join partition of a download with very many lines.
-"""
+"""Rules over the log of download attempts and the lines that they brought."""
 
 from collections.abc import Sequence
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripdock.feeds import ALL_FEEDS, Feed
 from tripdock.functions.csv_lines import field_count, line_defect, split_fields
+from tripdock.operators.lookups import join_lookup
 
 
 def brought_csv() -> Column:
@@ -76,7 +73,7 @@ def judge_lines(lines: DataFrame, downloads: DataFrame) -> DataFrame:
     flaw = line_defect(F.col("n_fields"), F.col("n_columns"))
     defect = F.when(line == "", "empty").otherwise(flaw)
     return (
-        lines.join(downloads.select("download_id", "n_columns"), "download_id")
+        join_lookup(lines, downloads.select("download_id", "n_columns"), "download_id", "line_no")
         .withColumn("n_fields", field_count(line))
         .select(*lines.columns, defect.alias("defect"))
     )
@@ -87,11 +84,11 @@ def is_malformed() -> Column:
     return F.coalesce(F.col("defect") != "empty", F.lit(False))
 
 
-def download_records(lines: DataFrame, downloads: DataFrame) -> DataFrame:
-    """One row per valid record: the columns of its download, and its ``cells``."""
-    line = F.col("line_text")
+def download_records(lines: DataFrame, downloads: DataFrame, *carried: str) -> DataFrame:
+    """Each valid record's ``download_id``, its download's ``carried`` columns and its ``cells``."""
+    line, known = F.col("line_text"), downloads.select("download_id", "n_columns", *carried)
     return (
-        lines.join(downloads, "download_id")
-        .where(field_count(line) - F.col("n_columns") == 0)
-        .select(*downloads.columns, split_fields(line).alias("cells"))
+        join_lookup(lines, known, "download_id", "line_no")
+        .where(field_count(line) == F.col("n_columns"))
+        .select("download_id", *carried, split_fields(line).alias("cells"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SPAN_BITS = 20
+SPAN_BITS = 16
 
 
 def with_positions(rows: DataFrame, key: str, order: str, span_bits: int = SPAN_BITS) -> DataFrame:
@@ -18,7 +18,7 @@ def with_positions(rows: DataFrame, key: str, order: str, span_bits: int = SPAN_
     spans = (
         spanned.groupBy(key, "span")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("region", F.shiftright("span", span_bits))
+        .withColumn("region", F.shiftright("span", (64 - span_bits) // 2))
     )
     regions = (
         spans.groupBy(key, "region")

@@ -107,7 +107,7 @@ def _trips(lines: DataFrame, winners: Sequence[Row], feed: Feed) -> DataFrame:
         "known array<int>, unknown map<string, int>",
     )
     own_lines = lines.where(F.col("download_id").isin([w.download_id for w in winners]))
-    records = download_records(own_lines, headers).selectExpr(
+    records = download_records(own_lines, headers, "period", "known", "unknown").selectExpr(
         "period",
         "transform_values(unknown, (name, place) -> cells[place]) AS unknown",
         *[f"cells[known[{index}]] AS {name}" for index, name in enumerate(feed.columns)],

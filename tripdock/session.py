@@ -5,11 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    # Adaptive execution splits the oversized partitions of joins and of rebalanced writes, which
-    # is how one very busy day or one very long download gets spread over many tasks.
+    # Adaptive execution splits the oversized partitions of a rebalanced write, which is how one
+    # very busy day gets spread over many tasks.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line of every expression makes plans with many columns slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

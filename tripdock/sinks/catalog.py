@@ -95,7 +95,8 @@ class CatalogDatabase(Database):
         """
         name, location = self.qualified(table), storage.qualify(self.spark, path)
         if schema is None:
-            schema = self.spark.read.parquet(location, recursiveFileLookup=True).schema
+            pattern = storage.escape_glob(location)
+            schema = self.spark.read.parquet(pattern, recursiveFileLookup=True).schema
         if self.exists(table):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise SchemaError(f"{table} exists and is not an external table")

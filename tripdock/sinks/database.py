@@ -15,7 +15,7 @@ from tripdock.frames import local_frame, union_all
 from tripdock.functions.sql_text import identifier
 from tripdock.operators.selection import shape
 
-_WORKING_NAME = re.compile(r".*__[0-9a-f]{12}")
+_WORKING_NAME = re.compile(r".*__[0-9a-f]{12}", re.IGNORECASE)
 
 
 def working_name(table: str) -> str:
@@ -47,7 +47,7 @@ class Database(ABC):
 
     def table_names(self) -> list[str]:
         listing = self.spark.sql(f"SHOW TABLES IN {identifier(self.catalog, self.namespace)}")
-        names = [row.tableName.lower() for row in listing.collect() if not row.isTemporary]
+        names = [row.tableName for row in listing.collect() if not row.isTemporary]
         return sorted(name for name in names if not _WORKING_NAME.fullmatch(name))
 
     def inventory(self) -> DataFrame:

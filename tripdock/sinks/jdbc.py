@@ -23,6 +23,8 @@ DEFAULT_OPTIONS = {
     "preferTimestampNTZ": "true",
 }
 
+POSTGRES_OPTIONS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
+
 # Databases that keep unquoted names in upper case.
 _UPPER_CASE_URLS = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:", "jdbc:oracle:")
 
@@ -45,7 +47,8 @@ class JdbcDatabase(Database):
         super().__init__(spark, f"jdbc_{storage.unique_suffix()}", namespace)
         self.url = url
         self.max_connections = max_connections
-        self._options = {**DEFAULT_OPTIONS, **(options or {})}
+        own_defaults = POSTGRES_OPTIONS if url.startswith("jdbc:postgresql:") else {}
+        self._options = {**DEFAULT_OPTIONS, **own_defaults, **(options or {})}
         setting = f"spark.sql.catalog.{self.catalog}"
         spark.conf.set(
             setting, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -65,7 +68,7 @@ class JdbcDatabase(Database):
         port: int = 5432,
         namespace: str = "public",
     ) -> Self:
-        options = {"user": user, "password": password, "reWriteBatchedInserts": "true"}
+        options = {"user": user, "password": password}
         return cls(spark, f"jdbc:postgresql://{host}:{port}/{database}", namespace, options)
 
     def query(self, sql: str) -> DataFrame:
@@ -75,6 +78,10 @@ class JdbcDatabase(Database):
         """
         return self.spark.read.format("jdbc").load(url=self.url, query=sql, **self._options)
 
+    def table_names(self) -> list[str]:
+        names = super().table_names()
+        return [name.lower() for name in names] if self.url.startswith(_UPPER_CASE_URLS) else names
+
     def read_in_ranges(self, table: str, column: str) -> DataFrame:
         """A large table, read over several connections by ranges of a number or time column."""
         low, high = self.read(table).agg(F.min(column), F.max(column)).first()
@@ -91,7 +98,7 @@ class JdbcDatabase(Database):
         )
 
     def _stored_name(self, table: str) -> str:
-        return table.upper() if self.url.startswith(_UPPER_CASE_URLS) else table.lower()
+        return table.upper() if self.url.startswith(_UPPER_CASE_URLS) else table
 
     def _native_name(self, table: str) -> str:
         parts = (self.namespace, self._stored_name(table))

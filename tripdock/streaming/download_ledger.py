@@ -42,7 +42,7 @@ class DownloadLedger:
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             # Spark can't cache a batch that still has the partitioning of its state store.
-            with cached(batch.repartition("file_name")) as changed:
+            with cached(batch.coalesce(self.spark.sparkContext.defaultParallelism)) as changed:
                 sizes = count_lines(having_key(lines, changed, "download_id"))
                 n_lines = F.when(F.col("download_id").isNotNull(), F.coalesce("n_lines", F.lit(0)))
                 sized = changed.join(sizes, "download_id", "left").withColumn("n_lines", n_lines)
