@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, trimmed_directly
 from tests.plans import plan_of
@@ -10,7 +11,7 @@ from tripdock.frames import local_frame
 from tripdock.operators import selection
 from tripdock.operators.bags import bag_difference, repeated_rows
 from tripdock.operators.lookups import join_lookup
-from tripdock.operators.positions import with_positions
+from tripdock.operators.positions import with_positions, with_previous
 from tripdock.operators.selection import (
     differing_from,
     first_per_group,
@@ -111,6 +112,15 @@ def test_positions_count_from_one_whatever_the_gaps(spark, span_bits):
     assert_same_rows(numbered.collect(), expected)
 
 
+def test_the_previous_row_is_found_across_spans_and_gaps(spark):
+    numbers = {"a": [1, 2, 9, 10, 57, 58, 59], "b": [3, 11]}
+    rows = [(key, number) for key, values in numbers.items() for number in reversed(values)]
+    frame, number = local_frame(spark, rows, "key string, n bigint"), F.col("n")
+    paired = with_previous(frame, "key", number, F.floor(number / 10), number)
+    expected = [(key, *pair) for key, ns in numbers.items() for pair in zip(ns, [None, *ns])]
+    assert_same_rows(paired.collect(), expected)
+
+
 def test_trimming_agrees_with_a_direct_computation(spark):
     rng = random.Random(3)
     groups = {

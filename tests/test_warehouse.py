@@ -129,6 +129,7 @@ def test_added_months_are_remembered_and_rewrite_nothing(by_source, rejects, tmp
     assert january.items() < stored_files(by_source).items()
     assert add_months(by_source, source, rejects) == []
     assert rejects.read().count() == 2
+    assert not any("2021-03" in path for path in files_below(rejects.root))
 
 
 def test_a_corrected_file_replaces_its_rows_on_every_day(by_source, rejects, tmp_path):

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripdock.frames import checkpointed
-from tripdock.operators.downloads import usable_downloads
+from tripdock.functions.periods import date_of
+from tripdock.operators.downloads import recency, usable_downloads
 from tripdock.operators.lookups import join_lookup
-from tripdock.operators.positions import with_positions
+from tripdock.operators.positions import with_positions, with_previous
 from tripdock.operators.selection import having_key
 from tripdock.sources.data_folder import read_download_lines, read_downloads
 
@@ -19,7 +20,7 @@ def unchanged_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal ones prove nothing, so those bodies are then compared line by line.
     """
     lines = read_download_lines(spark, data_dir)
-    pairs = checkpointed(_with_previous(usable_downloads(read_downloads(spark, data_dir)), lines))
+    pairs = checkpointed(_pair_up(usable_downloads(read_downloads(spark, data_dir)), lines))
     differences = _compare_bodies(pairs.where("may_be_same"), lines)
     verdict = (
         F.when(F.col("previous_id").isNull(), "first")
@@ -32,22 +33,19 @@ def unchanged_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_previous(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+def _pair_up(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     bodies = lines.groupBy("download_id").agg(
         F.count("*").alias("n_lines"), F.bit_xor(F.xxhash64("line_text")).alias("checksum")
     )
+    fetches = downloads.join(bodies, "download_id", "left").fillna(0, ["n_lines", "checksum"])
     outline = F.struct("header_line", "n_lines", "checksum")
-    # The window holds one row per fetch of a file, whatever the number of its lines.
-    fetches = Window.partitionBy("file_name").orderBy("fetched_at", "download_id")
-    return (
-        downloads.join(bodies, "download_id", "left")
-        .fillna(0, ["n_lines", "checksum"])
-        .select(
-            "download_id",
-            F.lag("download_id").over(fetches).alias("previous_id"),
-            "n_lines",
-            (outline == F.lag(outline).over(fetches)).alias("may_be_same"),
-        )
+    fetch = F.struct("download_id", outline.alias("outline"))
+    day = date_of(F.col("fetched_at"))
+    return with_previous(fetches, "file_name", recency(), day, fetch).select(
+        "download_id",
+        F.col("previous.download_id").alias("previous_id"),
+        "n_lines",
+        (outline == F.col("previous.outline")).alias("may_be_same"),
     )
 
 

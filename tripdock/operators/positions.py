@@ -1,4 +1,4 @@
-"""Numbering the rows of groups that are too large for one task."""
+"""Row numbers and predecessors within groups that are too large for one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,5 +33,25 @@ def with_positions(rows: DataFrame, key: str, order: str, span_bits: int = SPAN_
     return spanned.join(offsets, [key, "span"]).select(*rows.columns, position)
 
 
+def with_previous(
+    rows: DataFrame, key: str, order: Column, span: Column, value: Column
+) -> DataFrame:
+    """Add ``previous``: the ``value``, which must not be null, of the key's row just before.
+
+    ``span`` is a coarse form of ``order``, such as its day. Each span is a window of its own and
+    is handed the last value of the span before it.
+    """
+    spanned = rows.withColumn("span", span)
+    handed_on = F.lag("last").over(Window.partitionBy(key).orderBy("span"))
+    spans = (
+        spanned.groupBy(key, "span")
+        .agg(F.max_by(value, order).alias("last"))
+        .select(key, "span", handed_on.alias("handed_on"))
+    )
+    within_span = F.lag(value).over(Window.partitionBy(key, "span").orderBy(order))
+    previous = F.coalesce(within_span, "handed_on").alias("previous")
+    return spanned.join(spans, [key, "span"]).select(*rows.columns, previous)
+
+
 def _rows_before(partition: list[str], order: str) -> Column:
     return F.sum("n_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("n_rows")

@@ -26,8 +26,8 @@ def replace_folders(
     """Replace each folder by the rows that have its key in the column ``route``.
 
     That column is not stored. Its values must all be keys of ``folders``, and not empty text. A
-    folder that gets no rows ends empty, or stays absent unless ``create_empty``. The rows are not
-    shuffled, and all folders must be on one file system.
+    folder that gets no rows ends as an empty dataset; without ``create_empty``, only if it held
+    one before. The rows are not shuffled, and all folders must be on one file system.
     """
     if not folders:
         return
@@ -35,11 +35,12 @@ def replace_folders(
     targets = {str(key): storage.qualify(spark, path) for key, path in folders.items()}
     first = next(iter(targets.values()))
     if len(targets) == 1 and create_empty and not storage.exists(spark, first):
+        # There is nothing to route and nothing to lose.
         rows.drop(route).write.parquet(first)
         return
     filled = _insert_by_route(rows, route, targets)
     for key, path in targets.items():
-        if key not in filled and (create_empty or storage.exists(spark, path)):
+        if key not in filled and (create_empty or any(storage.list_entries(spark, path))):
             rows.drop(route).limit(0).write.parquet(path, mode="overwrite")
 
 
