@@ -1,6 +1,7 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,14 @@ def test_a_key_cannot_name_the_root_or_leave_it(spark, lake, key):
         lake.write(key, spark.range(1))
 
 
+def test_a_key_that_another_tool_stored_as_one_file_is_replaced(spark, lake):
+    path = Path(lake.path("raw/trips.parquet"))
+    path.parent.mkdir(parents=True)
+    pq.write_table(spark.range(5).toArrow(), path)
+    lake.write("raw/trips.parquet", spark.range(2))
+    assert spark.read.parquet(str(path)).count() == 2
+
+
 def test_a_published_file_is_queryable_and_can_be_published_again(lake, database, tmp_path):
     path = write_lines(tmp_path / "a.csv.d" / "trips.csv.v2.csv", JANUARY)
     for _ in range(2):

@@ -20,6 +20,13 @@ def test_a_month_names_files_tables_and_keys():
     assert flat.lake_key.of("2021-01") == "raw/yellow_tripdata_2021-01.parquet"
 
 
+def test_a_feed_that_the_loads_could_not_handle_is_refused():
+    with pytest.raises(ValueError, match="reason"):
+        replace(FHV, column_types={**FHV.column_types, "Reason": "string"})
+    with pytest.raises(ValueError, match="timestamp_ntz"):
+        replace(FHV, pickup_column="note")
+
+
 def test_only_exact_names_have_a_period(spark):
     name = MonthlyName("m{month}/{year}_{month}.csv")
     expected = {

@@ -13,6 +13,20 @@ FEED_FOLDER_LAYOUT = "{feed}_taxi/{feed}_tripdata_{year}-{month}.parquet"
 MONTH_FOLDER_LAYOUT = "raw/{feed}_tripdata_{year}_{month}/{feed}_tripdata_{year}-{month}.parquet"
 FLAT_LAYOUT = "raw/{feed}_tripdata_{year}-{month}.parquet"
 
+# Columns that the loads put beside a feed's own.
+_RESERVED_COLUMNS = {
+    "feed",
+    "file_name",
+    "lake_key",
+    "malformed_text",
+    "misfits",
+    "period",
+    "pickup_date",
+    "reason",
+    "record_text",
+    "source_id",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -32,6 +46,12 @@ class Feed:
     key_template: str = FEED_FOLDER_LAYOUT
     multiline: bool = True
 
+    def __post_init__(self) -> None:
+        if taken := _RESERVED_COLUMNS.intersection(name.lower() for name in self.column_types):
+            raise ValueError(f"The loads use the column names {sorted(taken)} themselves")
+        if any(self.column_types.get(name) != TIMESTAMP for name in self.time_columns):
+            raise ValueError(f"{self.time_columns} must be columns of type {TIMESTAMP}")
+
     def __str__(self) -> str:
         return self.name
 

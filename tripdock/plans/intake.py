@@ -73,7 +73,7 @@ class Intake:
 
 
 @dataclass(frozen=True)
-class SortedIntake(Intake):
+class DividedIntake(Intake):
     """An intake that also has its ``rejected`` records and each file's accepted rows."""
 
     rejected: DataFrame
@@ -100,9 +100,9 @@ def take_in_one_pass(
 
 
 @contextmanager
-def take_and_sort(
+def take_and_divide(
     records: DataFrame, column_types: Mapping[str, str], *, null_markers: bool = False
-) -> Iterator[SortedIntake]:
+) -> Iterator[DividedIntake]:
     """``take_in_one_pass`` for loads that keep their rejects.
 
     The records are still read and typed only once, into a cache that serves both outputs. That
@@ -113,7 +113,7 @@ def take_and_sort(
         files = screened.groupBy(FILE_NAME).agg(*_count_columns()).collect()
         counts = Counts(sum(file.n_read for file in files), sum(file.n_rejected for file in files))
         rejected = screened.where("reason IS NOT NULL") if counts.n_rejected else screened.limit(0)
-        yield SortedIntake(
+        yield DividedIntake(
             rows=_accepted(screened),
             counts=lambda: counts,
             started=started,
@@ -132,7 +132,7 @@ def take_files(
         if rejects is None:
             yield take_in_one_pass(records, feed.column_types, null_markers=null_markers)
             return
-        with take_and_sort(records, feed.column_types, null_markers=null_markers) as intake:
+        with take_and_divide(records, feed.column_types, null_markers=null_markers) as intake:
             rejects.replace_files(intake.rejected, files.names)
             yield intake
 

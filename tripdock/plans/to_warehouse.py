@@ -9,7 +9,7 @@ from tripdock import storage
 from tripdock.concurrency import run_each
 from tripdock.errors import RowCountError
 from tripdock.feeds import TAXI_FEEDS, Feed
-from tripdock.plans.intake import LoadReport, take_and_sort, take_files
+from tripdock.plans.intake import LoadReport, take_and_divide, take_files
 from tripdock.plans.to_lake import load_months
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.lake import Lake
@@ -107,7 +107,7 @@ def merge_records(
     table: DayTable, records: DataFrame, feed: Feed, rejects: RejectStore
 ) -> LoadReport:
     """``replace_months`` for whole files that are already split into records of text cells."""
-    with take_and_sort(records, feed.column_types) as intake:
+    with take_and_divide(records, feed.column_types) as intake:
         rejects.replace_files(intake.rejected, intake.file_names)
         table.replace_sources(intake.rows, intake.file_names)
         return intake.report(table.name)

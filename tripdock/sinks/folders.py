@@ -8,7 +8,7 @@ external table, and the rows are inserted into that.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock import storage
@@ -38,14 +38,21 @@ def replace_folders(
         # There is nothing to route and nothing to lose.
         rows.drop(route).write.parquet(first)
         return
-    filled = _insert_by_route(rows, route, targets)
-    for key, path in targets.items():
-        if key not in filled and (create_empty or any(storage.list_entries(spark, path))):
+
+    before = {path: _first_entry(spark, path) for path in targets.values()}
+    _insert_by_route(rows, route, targets)
+    for path, entry in before.items():
+        # Every write gives its files new names, so a folder that looks the same got no rows.
+        if _first_entry(spark, path) == entry and (entry or create_empty):
             rows.drop(route).limit(0).write.parquet(path, mode="overwrite")
 
 
-def _insert_by_route(rows: DataFrame, route: str, targets: Mapping[str, str]) -> set[str]:
-    """Overwrite the targets that get rows, and return their keys."""
+def _first_entry(spark: SparkSession, folder: str) -> str | None:
+    return next((entry.name for entry in storage.list_entries(spark, folder)), None)
+
+
+def _insert_by_route(rows: DataFrame, route: str, targets: Mapping[str, str]) -> None:
+    """Overwrite the targets that get rows."""
     spark = rows.sparkSession
     name = f"routes__{storage.unique_suffix()}"
     table = identifier("spark_catalog", "default", name)
@@ -57,7 +64,6 @@ def _insert_by_route(rows: DataFrame, route: str, targets: Mapping[str, str]) ->
         f"PARTITION ({name} = {literal(value)}) LOCATION {literal(path)}"
         for value, path in targets.items()
     )
-    seen = Observation()
     with storage.scratch_folder(spark, inside=storage.parent(min(targets.values()))) as staging:
         spark.sql(
             f"CREATE TABLE {table} ({columns}) USING parquet "
@@ -66,8 +72,6 @@ def _insert_by_route(rows: DataFrame, route: str, targets: Mapping[str, str]) ->
         )
         try:
             spark.sql(f"ALTER TABLE {table} ADD {partitions}")
-            observed = routed.observe(seen, F.collect_set(name).alias("keys"))
-            observed.write.insertInto(table, overwrite=True)
+            routed.write.insertInto(table, overwrite=True)
         finally:
             spark.sql(f"DROP TABLE {table}")
-    return set(seen.get["keys"])

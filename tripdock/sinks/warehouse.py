@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.errors import SchemaError
@@ -88,7 +88,8 @@ class DayTable:
         stored = self._stored_by_source()
         ids = set(self._source_ids(sources).values())
         before = {(day, source) for day, source in self._partitions(stored) if source in ids}
-        if stale := before - self._overwrite_partitions(stored, rows):
+        self._overwrite_partitions(stored, rows)
+        if before and (stale := before - self._partitions_filled_by(rows)):
             specs = ", ".join(
                 f"PARTITION ({DAY} = {literal(day) if day else 'null'}, {SOURCE_ID} = '{source}')"
                 for day, source in stale
@@ -104,23 +105,26 @@ class DayTable:
     def _spark(self) -> SparkSession:
         return self.database.spark
 
+    def _with_partition(self, rows: DataFrame, source: Column | str = SOURCE) -> DataFrame:
+        dated = rows.withColumn(DAY, date_of(F.col(self.time_column)))
+        return dated.withColumn(SOURCE_ID, F.xxhash64(source)) if SOURCE in rows.columns else dated
+
     def _arranged(self, rows: DataFrame, source: Column | str = SOURCE) -> DataFrame:
         """Add the partition columns and bring each day's rows together for few, large files.
 
         Unlike a repartition by day, a rebalance spreads an oversized day over many tasks.
         """
-        dated = rows.withColumn(DAY, date_of(F.col(self.time_column))).hint("rebalance", DAY)
-        return dated.withColumn(SOURCE_ID, F.xxhash64(source)) if SOURCE in rows.columns else dated
+        return self._with_partition(rows, source).hint("rebalance", DAY)
 
     def _overwrite_partitions(
         self, stored: str, rows: DataFrame, source: Column | str = SOURCE
-    ) -> set[Partition]:
-        written = Observation()
-        partitions = F.collect_set(F.struct(F.col(DAY).cast("string"), SOURCE_ID))
+    ) -> None:
         arranged = self._arranged(rows, source).select(self._spark.table(stored).columns)
-        observed = arranged.observe(written, partitions.alias("partitions"))
-        observed.write.insertInto(stored, overwrite=True)
-        return {tuple(partition) for partition in written.get["partitions"]}
+        arranged.write.insertInto(stored, overwrite=True)
+
+    def _partitions_filled_by(self, rows: DataFrame) -> set[Partition]:
+        filled = self._with_partition(rows).select(DAY, SOURCE_ID).distinct()
+        return set(map(tuple, filled.withColumn(DAY, F.col(DAY).cast("string")).collect()))
 
     def _partitions(self, stored: str) -> set[Partition]:
         partitions = set()

@@ -54,7 +54,7 @@ class CsvReader:
 
     def parse(self, column_types: Mapping[str, str], *, multiline: bool, strict: bool) -> DataFrame:
         """One row per record, as from ``parse_records``."""
-        lines, read_whole = self._sort_parts(multiline) if self._paths else ([], [])
+        lines, read_whole = self._choose_readers(multiline) if self._paths else ([], [])
         if self._urls:
             lines.append(self._stitched(self._web_lines("\n")) if multiline else self._web_body())
         frames = []
@@ -98,7 +98,7 @@ class CsvReader:
     def _urls(self) -> list[str]:
         return [file.uri for file in self.files if file.on_web]
 
-    def _sort_parts(self, multiline: bool) -> tuple[list[DataFrame], list[str]]:
+    def _choose_readers(self, multiline: bool) -> tuple[list[DataFrame], list[str]]:
         """The records that can be read in splits, as lines, and the paths to read whole."""
         if not multiline:
             return [self._stored_body()], []

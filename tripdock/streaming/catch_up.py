@@ -8,7 +8,7 @@ from tripdock.errors import SourceError
 from tripdock.feeds import Feed
 from tripdock.frames import union_all
 from tripdock.operators.record_parsing import MALFORMED, parser_options, text_schema
-from tripdock.plans.intake import take_and_sort
+from tripdock.plans.intake import take_and_divide
 from tripdock.sinks.lake import Lake
 from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
 from tripdock.sources.csv_location import as_path
@@ -80,7 +80,7 @@ def _store(lake: Lake, feed: Feed, records: DataFrame, batch_name: str) -> None:
     runs = lake.finished_months(feed)
     loaded_otherwise = [feed.file_name.of(period) for period, run in runs.items() if run != RUN]
     new_records = records.where(~F.col(FILE_NAME).isin(loaded_otherwise))
-    with take_and_sort(new_records, feed.column_types) as intake:
+    with take_and_divide(new_records, feed.column_types) as intake:
         lake.rejects.replace_batch(intake.rejected, batch_name)
         periods = [feed.file_name.period_in(name) for name in intake.file_names]
         period = feed.file_name.leading_period(F.col(FILE_NAME)).alias("period")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.feeds import Feed
-from tripdock.plans.intake import take_and_sort
+from tripdock.plans.intake import take_and_divide
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.folders import replace_folders
 from tripdock.sinks.rejects import RejectStore
@@ -25,7 +25,7 @@ def stream_to_monthly_tables(
     rejects = RejectStore(database.spark, storage.join(root, "rejected"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with take_and_sort(batch, feed.column_types, null_markers=True) as intake:
+        with take_and_divide(batch, feed.column_types, null_markers=True) as intake:
             rejects.replace_batch(intake.rejected, str(batch_id))
             tables = {
                 name: feed.table_name.of(feed.file_name.period_in(name))
