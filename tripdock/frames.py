@@ -54,3 +54,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(storage.shared_folder(frame.sparkSession))
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, inside: str | None = None) -> DataFrame:
+    """Compute a frame now and read it from a new Parquet table, in the shared folder by default.
+
+    Unlike a checkpoint, the table is read column by column and the planner knows its true size.
+    """
+    spark = frame.sparkSession
+    path = storage.join(inside or storage.shared_folder(spark), f"table-{storage.unique_suffix()}")
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(storage.escape_glob(path))

@@ -111,13 +111,18 @@ def read_first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def write_marker(spark: SparkSession, path: str, line: str) -> None:
-    """Create a one-line file that appears whole or not at all. An existing one is kept."""
+    """Create a one-line file, as ``write_file`` does."""
+    write_file(spark, path, f"{line}\n".encode())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing one is kept."""
     file_system, target = _resolve(spark, path)
     if file_system.exists(target):
         return
     draft = target.suffix(f".{unique_suffix()}")
     with closing(file_system.create(draft)) as stream:
-        stream.write(bytearray(line + "\n", "utf-8"))
+        stream.write(bytearray(content))
     if not file_system.rename(draft, target):
         raise LoadError(f"Could not create {path}")
 
