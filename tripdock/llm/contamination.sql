@@ -1,4 +1,4 @@
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, *, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
@@ -6,25 +6,25 @@ WITH texts AS (
         SELECT doc_id AS id, text, false AS is_item FROM documents
         UNION ALL SELECT item_id, text, true FROM benchmark
     )
-), item_windows AS (
-    SELECT id::VARCHAR AS item_id, least(len(words), 13) AS width, unnest([
-        array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(2, len(words) - 11))
-    ]) AS content
-    FROM texts WHERE is_item AND len(words) > 0
-), document_windows AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS first, unnest([
-        array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
-    ]) AS content
+), places AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
     FROM (
-        SELECT *, unnest((SELECT list(DISTINCT width) FROM item_windows)) AS width
-        FROM texts WHERE NOT is_item
+        SELECT row_no, id, is_item, unnest(range(len(words))) AS place, unnest(words) AS word
+        FROM texts
     )
+), item_windows AS (
+    SELECT id::VARCHAR AS item_id, run FROM places WHERE is_item AND (len(run) = 13 OR place = 0)
+), document_windows AS (
+    SELECT row_no, place, run[:width] AS run
+    FROM places JOIN (SELECT DISTINCT len(run) AS width FROM item_windows) ON width <= len(run)
+    WHERE NOT is_item
 ), hits AS (
     SELECT row_no, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
     FROM (
-        SELECT row_no, item_id, unnest(range(first, first + width)) AS word
-        FROM document_windows JOIN item_windows USING (width, content)
+        SELECT row_no, item_id, unnest(range(place, place + len(run))) AS word
+        FROM document_windows JOIN item_windows USING (run)
     )
     GROUP BY row_no
 )

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock.llm.sparse import Ftrl, SparseRows, probabilities
-from tripdock.llm.tasks import map_partitions, of_texts, text_chunks
+from tripdock.llm.tasks import of_texts, text_chunks
+from tripdock.partitions import map_partitions
 
 MAX_EXAMPLES = 30_000
 # No model has more weights than this, which bounds what is collected and broadcast.

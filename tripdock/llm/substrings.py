@@ -31,8 +31,9 @@ from tripdock.llm.corpus import (
     words_in,
 )
 from tripdock.llm.reference_block import ReferenceBlock
-from tripdock.llm.tasks import map_partitions, map_texts
+from tripdock.llm.tasks import map_texts
 from tripdock.llm.words import NON_SPACE, Words, ranges, run_bounds
+from tripdock.partitions import map_partitions
 
 WINDOW_WORDS = 35
 BLOCK_PASSAGES = 1024

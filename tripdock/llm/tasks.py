@@ -1,21 +1,17 @@
 """Running this package's array code inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from tripdock import storage
 from tripdock.llm.words import offsets_of, run_bounds
+from tripdock.partitions import map_partitions, ship_package
 
 # Arrays derived from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
@@ -35,7 +31,7 @@ def of_texts(
     spark: SparkSession, compute: Callable[[list[bytes]], Sequence], text: Column | str, kind: str
 ) -> Column:
     """A column of the SQL type ``kind``, with the value that ``compute`` gives each text."""
-    _ship_package(spark)
+    ship_package(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
@@ -46,20 +42,6 @@ def of_texts(
     return per_text(text)
 
 
-def map_partitions(
-    frame: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields lists of columns, in the order of ``schema``."""
-    _ship_package(frame.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in transform(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-
-    return frame.mapInArrow(per_partition, schema)
-
-
 def map_texts(
     frame: DataFrame,
     transform: Callable[[pa.RecordBatch, list[bytes]], list],
@@ -87,18 +69,3 @@ def map_files(
                 yield from transform(file)
 
     return map_partitions(files.repartition(max(1, n_files)), per_partition, schema)
-
-
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    """Let the executors import the library, unless it already came as an archive."""
-    package = Path(storage.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = storage.fresh_folder(spark, package.name) + ".zip"
-    storage.write_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)

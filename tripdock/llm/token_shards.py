@@ -20,10 +20,11 @@ from tripdock import storage
 from tripdock.errors import LoadError
 from tripdock.frames import stored
 from tripdock.llm import files
-from tripdock.llm.tasks import map_files, map_partitions, text_chunks
+from tripdock.llm.tasks import map_files, text_chunks
 from tripdock.llm.tokenizer import ENCODING_CHUNK_BYTES, ID_TYPE, TextEncoder
 from tripdock.llm.wavelet import BitPlane, WaveletMatrix
 from tripdock.llm.words import offsets_of, run_bounds
+from tripdock.partitions import map_partitions
 
 SHARD_TOKENS = 1 << 23
 

@@ -1,13 +1,14 @@
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), places AS (
-    SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word,
-        unnest([array_to_string(words[i : i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS run
-    FROM texts
+    SELECT *, string_agg(word, ' ') OVER onward AS run, count(*) OVER onward = 35 AS is_whole
+    FROM (SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)
+    WINDOW onward AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), repeats AS (
-    SELECT row_no, place, word, count(run) OVER (PARTITION BY run) > 1 AS repeated FROM places
+    SELECT row_no, place, word, is_whole AND count(*) OVER (PARTITION BY run) > 1 AS repeated
+    FROM places
 ), judged AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS gone
     FROM repeats
