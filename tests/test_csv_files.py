@@ -94,11 +94,43 @@ def test_a_stray_quote_in_a_large_file_swallows_no_neighbour(spark, tmp_path, se
     assert_same_rows(split.records(AS_TEXT).collect(), whole.records(AS_TEXT).collect())
 
 
-def test_an_unclosed_quote_in_a_large_file_fails_the_read(spark, tmp_path, setting):
+def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 64)
     path = write_lines(tmp_path / "notes.csv", ['1,"open,a', *["2,b,c"] * 60], ",".join(COLUMNS))
-    with pytest.raises(Exception, match="never closed"):
-        CsvFiles.locate(spark, [path], split_bytes=64).records(AS_TEXT).collect()
+    records = CsvFiles.locate(spark, [path]).cells(multiline=True).select("cells", "malformed_text")
+    assert_same_rows(records.collect(), [(None, '1,"open,a'), *[(["2", "b", "c"], None)] * 60])
+
+
+@pytest.mark.parametrize(
+    ("block_bytes", "server"),
+    [(1 << 20, None), (37, None), (37, {}), (37, {"serves_ranges": False})],
+)
+def test_damaged_bytes_give_the_same_records_under_every_plan(
+    spark, tmp_path, setting, block_bytes, server
+):
+    long_note = "x,y\n" * 40
+    pieces = {
+        "   ": None,
+        '1,"p" ,a': ["1", '"p" ', "a"],
+        '2,"x""y"z,a': ["2", '"x""y"z', "a"],
+        '3,"a\r\nb",c': ["3", "a\r\nb", "c"],
+        '4,"never closed,a': None,
+        "5,b,c": ["5", "b", "c"],
+        '6,d,"second stray': None,
+        f'7,"{long_note}","\n"': ["7", long_note, "\n"],
+        '8,"one field': None,
+        'too many",a,b': ['too many"', "a", "b"],
+        '9,e,"cut off': None,
+    }
+    body = "\r\n".join([",".join(COLUMNS), "", *pieces]).encode()
+    setting("spark.sql.files.maxPartitionBytes", block_bytes)
+    location = stored(tmp_path, body) if server is None else URL
+    opener = FakeWeb({URL: body}, **server or {})
+    files = CsvFiles.locate(spark, [location], split_bytes=block_bytes, opener=opener)
+    assert_same_rows(
+        files.cells(multiline=True).select("cells", "malformed_text").collect(),
+        [(cells, None if cells else text) for text, cells in pieces.items()],
+    )
 
 
 def test_compressed_files_and_folders_of_parts_are_read(spark, tmp_path):
@@ -164,6 +196,18 @@ def test_a_missing_file_or_an_error_status_fails_before_any_job(spark, tmp_path)
             CsvFiles.locate(spark, [location], opener=FakeWeb({}))
 
 
+@pytest.mark.parametrize("page", [b"<html>\n<body>Not found</body>\n", b"<!DOCTYPE html>No, sorry"])
+def test_a_page_that_comes_with_status_200_is_refused(spark, monkeypatch, page):
+    monkeypatch.setattr("urllib.request.urlopen", FakeWeb({URL: page}))
+    with pytest.raises(SourceError, match="not a CSV file"):
+        scan_urls(spark, [URL])
+
+
+def test_a_very_long_header_is_read_whole():
+    header = ",".join(["a_long_column_name"] * 100_000)
+    assert web.probe(URL, FakeWeb({URL: header.encode()})).first_line == header
+
+
 def test_the_table_scan_leaves_times_as_text_and_nulls_markers(spark, tmp_path):
     rows = scan_csv(spark, [write_lines(tmp_path / "trips.csv", JANUARY)])
     assert dict(rows.dtypes) == {**CAB.column_types, "pickup": "string", "dropoff": "string"}
@@ -185,7 +229,7 @@ def test_a_sample_is_typed_by_its_own_records(spark, tmp_path):
 
 def test_a_record_with_too_many_fields_fails_a_scan(spark, tmp_path):
     rows = scan_csv(spark, [write_lines(tmp_path / "trips.csv", [TOO_LONG])], CAB.column_types)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Malformed CSV record"):
         rows.count()
 
 
@@ -196,7 +240,7 @@ def test_values_are_never_loaded_under_another_header(spark, tmp_path):
     with pytest.raises(SchemaError):
         scan_csv(spark, [first, swapped])
     for multiline in (True, False):
-        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        with pytest.raises(Exception, match="has another header"):
             CsvFiles.locate(spark, [str(folder)]).cells(multiline=multiline).collect()
 
 
@@ -241,10 +285,9 @@ def test_the_short_cut_for_tidy_records_changes_no_result(spark, tmp_path, quoti
     records = [list(map(cell, CAB.column_types.values())) for _ in range(600)]
     csv.writer(text, quoting=quoting).writerows([CAB.columns, *records, ["1"] * 5, ["1"] * 7])
     path = stored(tmp_path, text.getvalue().encode())
-    by_line, whole = (
-        CsvFiles.locate(spark, [path], search_bytes=size).records(CAB.column_types)
-        for size in (0, 1 << 30)
-    )
+    files = CsvFiles.locate(spark, [path])
+    by_line = files.records(CAB.column_types)
+    whole = files.records(dict.fromkeys(CAB.columns, "string"))
     assert TIDY not in whole.columns
     assert 100 < by_line.where(F.col(TIDY).isNotNull()).count() < 500
     assert_same_rows(*(conform(rows, CAB.column_types).collect() for rows in (by_line, whole)))
@@ -257,7 +300,7 @@ def test_no_character_is_special_when_lines_are_parsed(spark, tmp_path, characte
     records = [(text, number, text) for text in texts for number in ("1", " 1")]
     content = io.StringIO()
     csv.writer(content).writerows([("first", "number", "last"), *records])
-    files = CsvFiles.locate(spark, [stored(tmp_path, content.getvalue().encode())], search_bytes=0)
+    files = CsvFiles.locate(spark, [stored(tmp_path, content.getvalue().encode())])
     column_types = {"first": "string", "number": "bigint", "last": "string"}
     rows = conform(files.records(column_types, multiline=multiline), column_types)
     assert [row[:4] for row in rows.collect()] == [(text, 1, text, None) for text, *_ in records]

@@ -15,6 +15,12 @@ Result = TypeVar("Result")
 JOBS_IN_FLIGHT = 8
 
 
+def map_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``map`` for work that mostly waits, such as opening a file. The first error is raised."""
+    with ThreadPoolExecutor(JOBS_IN_FLIGHT) as pool:
+        return list(pool.map(work, items))
+
+
 def run_each(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -11,6 +11,10 @@ class SourceError(LoadError):
     """A source is missing, can't be fetched or is not the expected kind of file."""
 
 
+class MissingSource(SourceError):
+    """A source has not been published, or not yet."""
+
+
 class SchemaError(LoadError):
     """The columns of a file or batch are not those of its target."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _VALID_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _VALID_LINE = rf"\A{_VALID_FIELD}(?:,{_VALID_FIELD})*+\z"
+_VALID_SO_FAR = rf'\A(?:{_VALID_FIELD},)*+(?:{_VALID_FIELD}\r?+|"{_QUOTED_TEXT})\z'
 
 # As in Spark's reader, a quote opens a cell only as the cell's first character.
 _ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
@@ -52,10 +53,15 @@ def line_defect(n_fields: Column, n_expected: Column) -> Column:
     )
 
 
-def ends_in_open_cell(line: Column, *, starts_in_open_cell: bool) -> Column:
+def separators(line: Column) -> Column:
+    """The commas outside quotes on a line that may end inside a cell. Null for bad quoting."""
+    unquoted = F.regexp_replace(line, r'(?:"[^"]*+"?+|[^",]++)++', "")
+    return F.when(line.rlike(_VALID_SO_FAR), F.octet_length(unquoted))
+
+
+def ends_in_open_cell(line: Column) -> Column:
     """Whether a quoted cell is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_in_open_cell else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_OPEN_CELL)).otherwise(starts_in_open_cell)
+    return line.contains('"') & line.rlike(_ENDS_IN_OPEN_CELL)
 
 
 def header_names(header: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripdock.functions.cells import STRING, TIMESTAMP, missing_sql, value_sql
 from tripdock.functions.sql_text import identifier, literal
-from tripdock.operators.record_parsing import TIDY
+from tripdock.operators.record_parsing import IS_TIDY, TIDY
 
 MISFITS = "misfits"
 RECORD_TEXT = "record_text"
@@ -101,7 +101,7 @@ def _values(
 
 
 def _kept(records: DataFrame) -> list[str]:
-    return [name for name in records.columns if name != TIDY]
+    return [name for name in records.columns if name not in (TIDY, IS_TIDY)]
 
 
 def _project(rows: DataFrame, kept: Sequence[str], computed: Mapping[str, str]) -> DataFrame:

@@ -18,19 +18,11 @@ from tripdock.functions.sql_text import identifier, literal
 
 MALFORMED = "malformed_text"
 TIDY = "tidy record"
+IS_TIDY = "is tidy"
 
 # Characters that ``from_csv`` drops or takes for the end of the record.
-_MANGLED = r"\x00\uFEFF\uFFFF"
-
-
-def parser_options(*, strict: bool = False) -> dict[str, str]:
-    """Options under which Spark's CSV parser follows RFC 4180 and notices a wrong field count."""
-    return {
-        "escape": '"',
-        "mode": "FAILFAST" if strict else "PERMISSIVE",
-        "columnNameOfCorruptRecord": MALFORMED,
-        "columnPruning": "false",
-    }
+_MANGLED = r"\r\n\x00\uFEFF\uFFFF"
+_PARSER_OPTIONS = {"escape": '"', "mode": "FAILFAST", "columnPruning": "false"}
 
 
 def text_schema(names: Iterable[str]) -> StructType:
@@ -45,13 +37,13 @@ def parse_records(lines: DataFrame, column_types: Mapping[str, str], *, strict:
     """Replace ``line`` by its text cells, under ``cell_names``, and ``malformed_text``.
 
     Unless all columns are text, a tidy record has nulls there and its values in the struct ``TIDY``
-    instead, where ``parse_columns`` and ``conform`` look for them.
+    instead, where ``parse_columns`` and ``conform`` look for them. ``IS_TIDY`` says which do.
     """
     if set(column_types.values()) != {STRING}:
-        tidy_line = F.expr(f"IF(line RLIKE {literal(_tidy_pattern(column_types))}, line, NULL)")
-        tidy = F.from_csv(tidy_line, _ddl(column_types), parser_options(strict=True))
-        untidy_line = F.expr(f"IF({identifier(TIDY)} IS NULL, line, NULL)")
-        lines = lines.withColumn(TIDY, tidy).withColumn("line", untidy_line)
+        is_tidy, line = F.col(IS_TIDY), F.col("line")
+        tidy = F.from_csv(F.when(is_tidy, line), _ddl(column_types), _PARSER_OPTIONS)
+        lines = lines.withColumn(IS_TIDY, line.rlike(_tidy_pattern(column_types)))
+        lines = lines.withColumns({TIDY: tidy, "line": F.when(~is_tidy, line)})
     others = [identifier(name) for name in lines.columns if name != "line"]
 
     names = cell_names(len(column_types))
@@ -59,17 +51,28 @@ def parse_records(lines: DataFrame, column_types: Mapping[str, str], *, strict:
     split = lines.withColumn("fields", _fields_of_line(lines.sparkSession))
     if strict:
         complaint = "raise_error('Malformed CSV record: ' || line)"
-        split = split.withColumn("fields", F.expr(f"IF({malformed} IS NULL, fields, {complaint})"))
+        # As a generator the test also runs for a query that reads no cell, such as a count.
+        checked = f"explode(array(IF({malformed} IS NULL, fields, {complaint})))"
+        split = split.withColumn("fields", F.expr(checked))
     cells = [f"get(fields, {place}) AS {name}" for place, name in enumerate(names)]
     return split.selectExpr(*cells, f"{malformed} AS {MALFORMED}", *others)
 
 
+def parse_to_array(lines: DataFrame, width: int) -> DataFrame:
+    """Replace ``line`` by an array of its ``cells``, or by null and its ``malformed_text``."""
+    names = cell_names(width)
+    cells = ", ".join(f"coalesce({name}, '')" for name in names)
+    parsed = parse_records(lines, dict.fromkeys(names, STRING), strict=False)
+    array = F.expr(f"IF({MALFORMED} IS NULL, array({cells}), NULL)")
+    return parsed.withColumn("cells", array).drop(*names)
+
+
 @lru_cache(maxsize=1)
 def _fields_of_line(session: SparkSession) -> Column:
     """The cells of ``line``, with blanks as null. Built once for all the files of a session."""
     line = F.col("line")
     cells = F.transform(split_fields(line), lambda field: F.when(field != "", field))
-    return F.when(line.isNotNull() & ~ends_in_open_cell(line, starts_in_open_cell=False), cells)
+    return F.when(line.isNotNull() & ~ends_in_open_cell(line), cells)
 
 
 def _tidy_pattern(column_types: Mapping[str, str]) -> str:

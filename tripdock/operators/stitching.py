@@ -1,125 +1,254 @@
-"""Putting CSV records back together from lines that were read in parallel blocks.
+"""Cutting CSV files into records by one rule, however the files are divided among tasks.
 
-A task that starts in the middle of a file can't tell whether it is inside a quoted cell, which is
-why Spark reads a multi-line CSV file in a single task. But what a line does to that state can be
-told from the line alone, for either state it may start in, and such effects compose: over the
-lines of a block, then over the blocks of a file. That settles the state at every line, while no
-task holds more than one block.
+Several lines are one record only if together they are valid RFC 4180 with the header's number of
+fields. Any other line stands alone, so a quote that is never closed spoils no line but its own.
+
+In such a record exactly the first and the last line have an odd number of quotes. A task can
+therefore settle every record that lies inside its block of the file. For those that cross from
+one block into another, a search sums up each block in a few numbers. Only their lines are shuffled.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.functions.csv_lines import ends_in_open_cell
+from tripdock.errors import SchemaError
+from tripdock.functions.csv_lines import plain_name, separators
+from tripdock.partitions import map_partitions
+
+Block = tuple[str, int]
+
+# The count of separators for a line that breaks the quoting rules: more than any record has.
+_INVALID = 1 << 30
+_ALL_LINES = 1 << 62
+_SUMMARY_SCHEMA = (
+    "path string, block bigint, first_odd bigint, leading bigint, "
+    "last_odd bigint, trailing bigint, last_is_free boolean, last_is_free_if_first_closes boolean"
+)
+
+
+@dataclass
+class Crossings:
+    """The lines of a block that belong to records which reach beyond it.
+
+    The first ``n_leading`` end or continue a record that began in the block ``origin``, and those
+    from ``trailing_from`` on begin one.
+    """
+
+    origin: int | None = None
+    n_leading: int = 0
+    trailing_from: int = _ALL_LINES
 
 
-def stitch_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, and leave out every file's header and blank lines.
+def body_lines(lines: DataFrame, header: str) -> DataFrame:
+    """The ``path`` and ``line`` of every line that is neither empty nor the header of its file.
 
     ``lines`` has a row per line, cut at line feeds only: the file's ``path``, a ``block`` number
-    that rises from 0 through the file, a ``line_no`` that rises through the block, and the
-    ``line``. The result has the ``path`` and each whole record as its ``line``. A record may run
-    from one block into the next but not further; that, or a quote left open at the end of a
-    file, fails the read.
+    that rises from 0 through the file, and the ``line``. The lines of a block must stand together
+    and in order in one partition. A file that doesn't start with the ``header`` fails the read.
     """
-    lines = lines.withColumns(
-        {
-            "from_closed": ends_in_open_cell(F.col("line"), starts_in_open_cell=False),
-            "from_open": ends_in_open_cell(F.col("line"), starts_in_open_cell=True),
-        }
-    )
-    numbered = _number_records(lines, _block_states(lines))
-    body = numbered.where(~F.col("is_header"))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = (
-        body.where(~F.col("is_whole"))
-        .groupBy("path", "end_block", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
-    )
-    records = body.where("is_whole").select("path", "line").union(joined.select("path", "line"))
 
-    line = F.col("line")
-    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.where(~line.isin("", "\r")).withColumn("line", bare)
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for _, slices in _bodies(batches, header):
+            yield from ([rows["path"], rows["line"]] for rows in slices)
 
+    return _without_line_ends(map_partitions(lines, pass_on, "path string, line string"))
 
-def _lines_of_block() -> WindowSpec:
-    return Window.partitionBy("path", "block").orderBy("line_no")
 
+def find_crossings(lines: DataFrame, header: str, width: int) -> dict[Block, Crossings]:
+    """Search the ``lines`` for records that cross blocks. One row per block is collected."""
 
-def _compose(effects: DataFrame, window: WindowSpec) -> DataFrame:
-    """Replace each row's own effect by that of all rows from the window's start through it.
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block, slices in _bodies(batches, header):
+            yield [[value] for value in (*block, *_summary(slices, width))]
 
-    An effect either settles the state, whatever it was, or keeps it, or flips it. So the state is
-    the one last settled, flipped once for every flip since.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_closed, from_open, flipped = F.col("from_closed"), F.col("from_open"), F.col("flipped")
-    settles = F.when(from_closed == from_open, from_closed != flipped)
-    return (
-        effects.withColumn("flipped", F.count_if(from_closed & ~from_open).over(so_far) % 2 == 1)
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
-        .withColumns(
-            {
-                "from_closed": F.coalesce("settled", F.lit(False)) != flipped,
-                "from_open": F.coalesce("settled", F.lit(True)) != flipped,
-            }
-        )
-        .drop("flipped", "settled")
-    )
+    summaries = map_partitions(_marked(lines), summarize, _SUMMARY_SCHEMA).collect()
+    crossings = defaultdict(Crossings)
+    for path, blocks in groupby(sorted(summaries, key=itemgetter(0, 1)), itemgetter(0)):
+        for first, *inner, last in _crossing_records(blocks, width):
+            crossings[path, first.block].trailing_from = first.last_odd
+            crossings[path, last.block] = Crossings(first.block, last.first_odd + 1)
+            crossings |= {(path, each.block): Crossings(first.block, _ALL_LINES) for each in inner}
+    return dict(crossings)
 
 
-def _block_states(lines: DataFrame) -> DataFrame:
-    """One row per block: whether it ``starts_open``, and its file's ``next_block``."""
-    # Lines that keep the state shrink to one row per block before anything is shuffled.
-    has_effect = F.col("from_closed") | ~F.col("from_open")
-    effects = lines.withColumn("line_no", F.when(has_effect, F.col("line_no")).otherwise(-1))
-    blocks = (
-        _compose(effects.drop("line").distinct(), _lines_of_block())
-        .groupBy("path", "block")
-        .agg(*[F.max_by(name, "line_no").alias(name) for name in ("from_closed", "from_open")])
-    )
-    blocks_of_file = Window.partitionBy("path").orderBy("block")
-    return _compose(blocks, blocks_of_file).select(
-        "path",
-        "block",
-        F.lag("from_closed", default=False).over(blocks_of_file).alias("starts_open"),
-        F.lead("block").over(blocks_of_file).alias("next_block"),
-    )
+def stitch_records(
+    lines: DataFrame, header: str, width: int, crossings: Mapping[Block, Crossings]
+) -> DataFrame:
+    """``body_lines``, with the lines of each record of ``width`` fields joined into one."""
 
+    def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block, slices in _bodies(batches, header):
+            edges = crossings.get(block, Crossings())
+            yield from _records(_between(slices, edges.n_leading, edges.trailing_from), width)
 
-def _number_records(lines: DataFrame, block_states: DataFrame) -> DataFrame:
-    """Name each line's record by the block in which it ends and its number there."""
-    window = _lines_of_block()
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole_block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends_open = F.when(F.col("starts_open"), F.col("from_open")).otherwise(F.col("from_closed"))
-    starts_record = F.coalesce(F.lag("ends_record").over(window), ~F.col("starts_open"))
-    counted = (
-        _compose(lines, window)
-        .join(block_states, ["path", "block"])
-        .withColumn("ends_record", ~ends_open)
-        .withColumns(
-            {
-                "is_whole": starts_record & F.col("ends_record"),
-                "ends_before": F.count_if("ends_record").over(earlier),
-                "ends_in_block": F.count_if("ends_record").over(whole_block),
-            }
-        )
-    )
-    ends_here = F.col("ends_before") < F.col("ends_in_block")
-    can_carry_on = (F.col("ends_in_block") > 0) & F.col("next_block").isNotNull()
-    complaint = F.format_string("A quoted cell in %s is never closed or too long", "path")
-    return counted.select(
-        "path",
-        "block",
-        "line_no",
-        "line",
-        "is_whole",
-        F.when(ends_here, F.col("block"))
-        .when(can_carry_on, F.col("next_block"))
-        .otherwise(F.raise_error(complaint))
-        .alias("end_block"),
-        F.when(ends_here, F.col("ends_before")).otherwise(0).alias("record_no"),
-        ((F.col("block") == 0) & (F.col("ends_before") == 0) & ends_here).alias("is_header"),
+    def cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for (path, block), slices in _bodies(batches, header):
+            edges, seen = crossings.get((path, block), Crossings()), 0
+            for rows in slices:
+                leading = rows["line"][: max(0, edges.n_leading - seen)]
+                trailing = rows["line"][max(0, edges.trailing_from - seen) :]
+                for origin, part in ((edges.origin, leading), (block, trailing)):
+                    if len(part):
+                        yield [[path], [origin], [block], [seen], _joined(part, [0, len(part)])]
+                seen += len(rows)
+
+    records = map_partitions(_marked(lines), stitch, "path string, line string")
+    if crossings:
+        touched = lines.where(F.col("block").isin({block for _, block in crossings}))
+        schema = "path string, origin bigint, block bigint, place bigint, text string"
+        in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
+        fragments = map_partitions(touched, cut_fragments, schema).groupBy("path", "origin")
+        records = records.union(fragments.agg(F.array_join(in_order["text"], "\n")).drop("origin"))
+    return _without_line_ends(records)
+
+
+def _marked(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(_marks(lines.sparkSession))
+
+
+@lru_cache(maxsize=1)
+def _marks(session: SparkSession) -> dict[str, Column]:
+    """A line's separators if it ``opens`` a record, and if it ``continues`` a quoted cell.
+
+    ``opens`` is -1 for a line with an even number of quotes. Built once for a session's files.
+    """
+    line = F.col("line")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    opens, continues = (
+        F.coalesce(separators(text), F.lit(_INVALID)) for text in (line, F.concat(F.lit('"'), line))
     )
+    return {
+        "opens": F.when(line.contains('"') & is_odd, opens).otherwise(-1),
+        "continues": F.when(line.contains('"'), continues).otherwise(0),
+    }
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    bare = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+    return records.where(r"line NOT IN ('', '\r')").selectExpr("path", bare)
+
+
+def _bodies(
+    batches: Iterator[pa.RecordBatch], header: str
+) -> Iterator[tuple[Block, Iterator[pa.RecordBatch]]]:
+    """Each block of a partition with its lines, less the header."""
+    for (path, block), runs in groupby(_runs(batches), itemgetter(0)):
+        slices = map(itemgetter(1), runs)
+        yield (path, block), slices if block else _after_header(slices, path, header)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        paths, blocks = batch["path"], batch["block"]
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        for first, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield (paths[first].as_py(), blocks[first].as_py()), batch[first:end]
+
+
+def _after_header(
+    slices: Iterator[pa.RecordBatch], path: str, header: str
+) -> Iterator[pa.RecordBatch]:
+    def names(line: str) -> list[str]:
+        return [plain_name(piece) for piece in line.split(",")]
+
+    for rows in slices:
+        for place, raw in enumerate(rows["line"].cast(pa.large_binary())):
+            if line := raw.as_py().decode(errors="replace").strip():
+                if names(line) != names(header):
+                    raise SchemaError(f"{path} has another header: {line[:200]!r}")
+                yield rows[place + 1 :]
+                yield from slices
+                return
+
+
+def _between(slices: Iterable[pa.RecordBatch], first: int, end: int) -> Iterator[pa.RecordBatch]:
+    seen = 0
+    for rows in slices:
+        yield rows[max(0, first - seen) : max(0, end - seen)]
+        seen += len(rows)
+
+
+def _records(slices: Iterable[pa.RecordBatch], width: int) -> Iterator[list]:
+    """Lines are held back only while the record that they may belong to is undecided."""
+    held = []
+    for rows in filter(len, slices):
+        if pc.max(rows["opens"]).as_py() < 0:
+            if held:
+                held.append(rows)
+            else:
+                yield [rows["path"], rows["line"]]
+            continue
+        rows = pa.concat_batches([*held, rows])
+        odd, opens, totals, total = _odd_lines([rows])
+        closing = _closing(opens, totals, width)
+        is_undecided = len(odd) - 1 not in closing and opens[-1] + total - totals[-1] < width
+        end = odd[-1] if is_undecided else len(rows)
+        starts_record = np.ones(end, bool)
+        for last in closing:
+            starts_record[odd[last - 1] + 1 : odd[last] + 1] = False
+        starts = np.flatnonzero(starts_record)
+        yield [rows["path"].take(starts), _joined(rows["line"], np.append(starts, end))]
+        held = [rows[end:]] if is_undecided else []
+    yield from ([rows["path"], rows["line"]] for rows in held)
+
+
+def _odd_lines(slices: Iterable[pa.RecordBatch]) -> tuple[list[int], list[int], list[int], int]:
+    """The odd lines' places, ``opens`` and running sums of ``continues``, and the final sum."""
+    places, opens, totals, seen, total = [], [], [], 0, 0
+    for rows in filter(len, slices):
+        odd = np.flatnonzero(rows["opens"].to_numpy() >= 0)
+        running = total + np.cumsum(rows["continues"].to_numpy(), dtype=np.int64)
+        places += (seen + odd).tolist()
+        opens += rows["opens"].to_numpy()[odd].tolist()
+        totals += running[odd].tolist()
+        seen, total = seen + len(rows), int(running[-1])
+    return places, opens, totals, total
+
+
+def _closing(opens: Sequence[int], totals: Sequence[int], width: int, *known: int) -> set[int]:
+    """The odd lines that close a record, beside those ``known`` to. Such a line opens none."""
+    closing = set(known)
+    for last in range(1, len(opens)):
+        n_separators = opens[last - 1] + totals[last] - totals[last - 1]
+        if n_separators == width - 1 and last - 1 not in closing:
+            closing.add(last)
+    return closing
+
+
+def _summary(slices: Iterable[pa.RecordBatch], width: int) -> tuple:
+    """A block's separators up to its first odd line, and what its last one leaves open."""
+    odd, opens, totals, total = _odd_lines(slices)
+    if not odd:
+        return None, total, None, None, None, None
+    is_free = (len(odd) - 1 not in _closing(opens, totals, width, *known) for known in ([], [0]))
+    return odd[0], totals[0], odd[-1], opens[-1] + total - totals[-1], *is_free
+
+
+def _crossing_records(summaries: Iterable[Row], width: int) -> Iterator[list[Row]]:
+    """The blocks of each record that crosses any, given the summaries of a file in order."""
+    blocks, n_separators = [], 0
+    for summary in summaries:
+        n_separators += summary.leading
+        if blocks:
+            blocks.append(summary)
+        if summary.first_odd is None:
+            continue
+        is_free = summary.last_is_free
+        if blocks and n_separators == width - 1:
+            yield blocks
+            is_free = summary.last_is_free_if_first_closes
+        blocks, n_separators = [summary] if is_free else [], summary.trailing
+
+
+def _joined(lines: pa.Array, bounds: Sequence[int]) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines), "\n")

@@ -4,20 +4,28 @@ import urllib.request
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock import storage
+from tripdock.concurrency import map_concurrently
 from tripdock.errors import SchemaError
 from tripdock.frames import local_frame, lookup_frame, union_all
 from tripdock.functions.cells import STRING
 from tripdock.functions.csv_lines import field_count, plain_name, split_fields
 from tripdock.functions.sql_text import identifier
 from tripdock.operators.conform import parse_columns
-from tripdock.operators.record_parsing import MALFORMED, TIDY, cell_names, text_schema
+from tripdock.operators.record_parsing import (
+    IS_TIDY,
+    MALFORMED,
+    TIDY,
+    cell_names,
+    parse_to_array,
+    text_schema,
+)
 from tripdock.sources import web
 from tripdock.sources.csv_location import CsvFile, locate_file
 from tripdock.sources.csv_reader import CsvReader
@@ -26,7 +34,6 @@ FILE_NO = "file_no"
 FILE_NAME = "file_name"
 
 SPLIT_BYTES = 128 << 20
-SEARCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -34,14 +41,14 @@ class CsvFiles:
     """CSV files that are known to exist, numbered from 0 and read as one relation.
 
     Inside a ``with`` block, files on the web are fetched only once, however often they are read.
+    With ``read_once``, so are stored files that are split among tasks, at the price of a cache.
     """
 
     spark: SparkSession
     files: Mapping[int, CsvFile]
     split_bytes: int
-    search_bytes: int
-    opener: web.Opener
     web_chunks: DataFrame | None
+    read_once: bool
 
     @classmethod
     def locate(
@@ -50,29 +57,30 @@ class CsvFiles:
         locations: Sequence[str],
         *,
         split_bytes: int = SPLIT_BYTES,
-        search_bytes: int = SEARCH_BYTES,
+        quoted_names: bool = True,
+        read_once: bool = False,
         opener: web.Opener | None = None,
     ) -> Self:
         """Find the files at these paths or URLs and read their headers, or raise ``SourceError``.
 
-        No task parses more than about ``split_bytes``. A multi-line read of files over
-        ``search_bytes`` first looks whether they need it, since single lines are read faster.
+        No task fetches more than about ``split_bytes`` from a server that has byte ranges.
         ``opener`` stands in for ``urllib.request.urlopen``, for a proxy or a login.
         """
         opener = opener or urllib.request.urlopen
-        files = [locate_file(spark, location, opener) for location in locations]
+        found = map_concurrently(lambda location: locate_file(spark, location, opener), locations)
+        files = [replace(file, quoted_names=quoted_names) for file in found]
         on_web = list({file.uri: file.on_web for file in files if file.on_web}.values())
         chunks = web.fetch_chunks(spark, on_web, opener, split_bytes) if on_web else None
-        return cls(spark, dict(enumerate(files)), split_bytes, search_bytes, opener, chunks)
+        return cls(spark, dict(enumerate(files)), split_bytes, chunks, read_once)
 
     def __enter__(self) -> Self:
-        if self.web_chunks is not None:
-            self.web_chunks.persist()
+        for frame in self._caches:
+            frame.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self.web_chunks is not None:
-            self.web_chunks.unpersist()
+        for frame in self._caches:
+            frame.unpersist()
 
     @property
     def names(self) -> list[str]:
@@ -110,7 +118,7 @@ class CsvFiles:
         ``malformed_text``.
         """
         rows = self._label(self._parse(column_types, multiline, strict))
-        return _named(rows, list(column_types), MALFORMED, FILE_NAME, TIDY)
+        return _named(rows, list(column_types), MALFORMED, FILE_NAME, TIDY, IS_TIDY)
 
     def cells(self, *, multiline: bool) -> DataFrame:
         """Records of any layouts: ``file_no``, ``file_name``, ``cells`` and ``malformed_text``.
@@ -125,25 +133,27 @@ class CsvFiles:
         if multiline:
             rows = self._label(union_all(map(_parse_to_array, self._readers())))
         else:
-            lines = self._label(union_all(reader.body_lines() for reader in self._readers()))
-            rows = lines.withColumns(_line_columns(self.spark))
+            lines = union_all(reader.records(multiline=False) for reader in self._readers())
+            rows = self._label(lines).withColumns(_line_columns(self.spark))
         cells = f"IF({MALFORMED} IS NULL, cells, NULL) AS cells"
         return rows.selectExpr(FILE_NO, FILE_NAME, cells, MALFORMED)
 
     def head(self, limit: int) -> DataFrame:
         """The first file's first records, in order and as text."""
         reader = self._readers()[0]
-        schema = text_schema(reader.files[0].column_names)
-        return local_frame(self.spark, reader.first_records(limit, self.opener), schema)
+        return reader.first_records(limit).toDF(*reader.files[0].column_names)
+
+    @cached_property
+    def _caches(self) -> list[DataFrame]:
+        fetched = [] if self.web_chunks is None else [self.web_chunks]
+        readers = self._readers() if self.read_once else []
+        return fetched + [reader.stored_lines for reader in readers if reader.splits_stored_files]
 
     def _readers(self) -> list[CsvReader]:
         groups = defaultdict(list)
         for file in self.files.values():
             groups[file.header, storage.depth(file.uri)].append(file)
-        return [
-            CsvReader(self.spark, files, self.split_bytes, self.search_bytes, self.web_chunks)
-            for files in groups.values()
-        ]
+        return [CsvReader(self.spark, files, self.web_chunks) for files in groups.values()]
 
     def _parse(self, column_types: Mapping[str, str], multiline: bool, strict: bool) -> DataFrame:
         self.require_columns(list(column_types))
@@ -181,7 +191,4 @@ def _named(rows: DataFrame, columns: Sequence[str], *extras: str) -> DataFrame:
 
 
 def _parse_to_array(reader: CsvReader) -> DataFrame:
-    names = cell_names(len(reader.files[0].header_fields))
-    cells = ", ".join(f"coalesce({name}, '')" for name in names)
-    parsed = reader.parse(dict.fromkeys(names, STRING), multiline=True, strict=False)
-    return parsed.selectExpr(f"array({cells}) AS cells", MALFORMED, "uri")
+    return parse_to_array(reader.records(multiline=True), len(reader.files[0].header_fields))

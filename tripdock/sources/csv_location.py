@@ -1,6 +1,7 @@
 """Finding a CSV file and reading its header, before any job touches its records."""
 
 import csv
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
@@ -8,17 +9,20 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import SparkSession
 
 from tripdock import storage
-from tripdock.errors import SourceError
+from tripdock.errors import MissingSource, SourceError
 from tripdock.functions.csv_lines import storable_names
 from tripdock.sources import web
 
+_WEB_PAGE = re.compile(r"\s*<(!doctype|html|[?]xml)", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class CsvFile:
     """A CSV file that is known to exist.
 
     It is stored at ``path`` or served as ``on_web``, and ``uri`` identifies it either way. A
-    stored file may be a folder of parts that each repeat the header, as Spark writes them.
+    stored file may be a folder of parts that each repeat the header, as Spark writes them. Without
+    ``quoted_names``, every comma of the header separates two names, even one between quotes.
     """
 
     name: str
@@ -26,15 +30,25 @@ class CsvFile:
     header: str
     path: str | None = None
     on_web: web.WebFile | None = None
+    quoted_names: bool = True
 
     @property
     def header_fields(self) -> list[str]:
-        return next(csv.reader([self.header]))
+        return fields_of_header(self.header) if self.quoted_names else self.header.split(",")
 
     @property
     def column_names(self) -> list[str]:
         return storable_names(self.header_fields)
 
+    def require_csv_header(self) -> None:
+        """Raise ``SourceError`` if the first line has no comma or is the start of a web page."""
+        if "," not in self.header or _WEB_PAGE.match(self.header):
+            raise SourceError(f"{self.name} is not a CSV file; it starts {self.header[:80]!r}")
+
+
+def fields_of_header(line: str) -> list[str]:
+    return next(csv.reader([re.sub("[\N{BYTE ORDER MARK}\r\n]", "", line)]))
+
 
 def locate_file(spark: SparkSession, location: str, opener: web.Opener) -> CsvFile:
     """Look up a path or URL. Raises ``SourceError`` unless it leads to a file with a header."""
@@ -78,5 +92,5 @@ def parquet_name(file_name: str) -> str:
 def _header(location: str, first_line: str | None) -> str:
     header = (first_line or "").removeprefix("\N{BYTE ORDER MARK}")
     if not header:
-        raise SourceError(f"{location} is missing or has no header")
+        raise MissingSource(f"{location} is missing or has no header")
     return header

@@ -1,172 +1,93 @@
-"""Choosing among Spark's readers so that no large CSV file is parsed by a single task.
+"""Reading stored and served CSV files in parallel blocks of lines, and parsing their records."""
 
-A file whose records are single lines is split anywhere. One with line breaks in its cells goes to
-Spark's multi-line reader, which takes it whole, only if it is small. A large one is read in splits
-too, and its records are stitched together.
-"""
-
-import csv
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripdock import storage
-from tripdock.frames import union_all
-from tripdock.functions.csv_lines import ends_in_open_cell
-from tripdock.operators.record_parsing import (
-    MALFORMED,
-    cell_names,
-    parse_records,
-    parser_options,
-    text_schema,
-)
-from tripdock.operators.stitching import stitch_records
+from tripdock.frames import local_frame, union_all
+from tripdock.functions.cells import STRING
+from tripdock.operators.record_parsing import cell_names, parse_records
+from tripdock.operators.stitching import body_lines, find_crossings, stitch_records
 from tripdock.sources import web
 from tripdock.sources.csv_location import CsvFile, stored_parts
 
-_COMPRESSED_NAME = r"[.](gz|bz2|deflate|lz4|snappy|zst)\z"
-
-
-def needs_splitting(split_bytes: int) -> Column:
-    """Whether a row's file is larger than one split and can be cut. Spark tests this per file."""
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    return (F.col("_metadata.file_size") > split_bytes) & ~is_compressed
-
 
 @dataclass(frozen=True)
 class CsvReader:
-    """Reads files that have the same header and lie equally deep in their file system.
-
-    Every row comes with the ``uri`` of its file.
-    """
+    """Reads files that have the same header and lie equally deep in their file system."""
 
     spark: SparkSession
     files: Sequence[CsvFile]
-    split_bytes: int
-    search_bytes: int
     web_chunks: DataFrame | None
 
     def parse(self, column_types: Mapping[str, str], *, multiline: bool, strict: bool) -> DataFrame:
-        """One row per record, as from ``parse_records``."""
-        lines, read_whole = self._choose_readers(multiline) if self._paths else ([], [])
-        if self._urls:
-            lines.append(self._stitched(self._web_lines("\n")) if multiline else self._web_body())
-        frames = []
-        if lines:
-            frames.append(parse_records(union_all(lines), column_types, strict=strict))
-        if read_whole:
-            rows = self._scan_whole(read_whole, strict=strict)
-            frames.append(self._with_uri(rows, [*cell_names(len(column_types)), MALFORMED]))
-        return union_all(frames)
-
-    def body_lines(self) -> DataFrame:
-        """The ``line`` and ``uri`` of every line after a header that isn't blank."""
-        frames = [self._stored_body()] if self._paths else []
-        return union_all([*frames, self._web_body()] if self._urls else frames)
-
-    def first_records(self, limit: int, opener: web.Opener) -> list[Sequence[str | None]]:
-        """The cells of the first file's first records. Little else of the file is read."""
-        file, width = self.files[0], len(self._fields)
+        """One row per record, as from ``parse_records``, with the ``uri`` of its file."""
+        return parse_records(self.records(multiline=multiline), column_types, strict=strict)
+
+    def records(self, *, multiline: bool) -> DataFrame:
+        """The text of each record as ``line``, and the ``uri`` of its file."""
+        frames = [self.stored_lines] if self._paths else []
+        if urls := [file.uri for file in self.files if file.on_web]:
+            frames.append(self._web_lines(urls))
+        lines = union_all(frames)
+        if multiline:
+            records = self._stitched(lines, search=bool(urls) or self.splits_stored_files)
+        else:
+            records = body_lines(lines, self.files[0].header)
+        depth = storage.depth(self.files[0].uri)
+        return records.selectExpr("line", f"substring_index(path, '/', {depth}) AS uri")
+
+    def first_records(self, limit: int) -> DataFrame:
+        """The cells of the first file's first records. Usually little else of it is read."""
+        file, texts = self.files[0], []
         if file.on_web:
-            chunks = web.read_range(file.on_web, 0, math.inf, opener)
-            texts = (chunk.decode("utf-8", "replace") for _, chunk in chunks)
-            records = csv.reader(line + "\n" for text in texts for line in text.split("\n"))
-            chosen = islice(filter(None, records), 1, limit + 1)
-            return [[cell or None for cell in (cells + [""] * width)[:width]] for cells in chosen]
-        rows = []
-        for part in stored_parts(self.spark, file.path):
-            if len(rows) == limit:
+            parts = [self._web_lines([file.uri])]
+        else:
+            parts = (self._stored_lines([part]) for part in stored_parts(self.spark, file.path))
+        for lines in parts:
+            # Only a record that is left with an odd number of quotes can go on in another block.
+            for search in (False, True):
+                found = self._stitched(lines, search=search).drop("path").take(limit - len(texts))
+                if not any(text.count('"') % 2 for (text,) in found):
+                    break
+            texts += found
+            if len(texts) == limit:
                 break
-            rows += self._scan_whole([part], strict=False).take(limit - len(rows))
-        return [row[:width] for row in rows]
+        names = cell_names(len(file.header_fields))
+        records = local_frame(self.spark, texts, "line string")
+        return parse_records(records, dict.fromkeys(names, STRING), strict=False).select(names)
 
     @property
-    def _fields(self) -> list[str]:
-        return self.files[0].header_fields
+    def stored_lines(self) -> DataFrame:
+        """Every line of the files that are not on the web, with its ``path`` and ``block``."""
+        return self._stored_lines(self._paths)
 
     @property
-    def _paths(self) -> list[str]:
-        return list({file.uri: file.path for file in self.files if file.path}.values())
-
-    @property
-    def _urls(self) -> list[str]:
-        return [file.uri for file in self.files if file.on_web]
-
-    def _choose_readers(self, multiline: bool) -> tuple[list[DataFrame], list[str]]:
-        """The records that can be read in splits, as lines, and the paths to read whole."""
-        if not multiline:
-            return [self._stored_body()], []
+    def splits_stored_files(self) -> bool:
+        """Whether any of those files is large enough to be read in more than one block."""
+        smallest_split = storage.smallest_split(self.spark)
         parts = (part for path in self._paths for part in storage.list_files(self.spark, path))
-        if all(part.size <= min(self.search_bytes, self.split_bytes) for part in parts):
-            return [], self._paths
-
-        # Finding the parts with line breaks in cells takes a twentieth of the time of parsing.
-        runs_on = ends_in_open_cell(F.col("value"), starts_in_open_cell=False)
-        part = ["_metadata.file_path", "_metadata.file_size", needs_splitting(self.split_bytes)]
-        with_breaks = self._text(self._paths).where(runs_on).select(part).distinct().collect()
+        return any(part.size > smallest_split and not part.name.endswith(".gz") for part in parts)
 
-        lines = []
-        total_size = sum(storage.total_size(self.spark, path) for path in self._paths)
-        if total_size > sum(size for _, size, _ in with_breaks):
-            lines.append(self._stored_body(except_for=[uri for uri, _, _ in with_breaks]))
-        if large := [unquote(uri) for uri, _, is_large in with_breaks if is_large]:
-            lines.append(self._stitched(self._blocks(large)))
-        return lines, [unquote(uri) for uri, _, is_large in with_breaks if not is_large]
-
-    def _stored_body(self, except_for: Sequence[str] = ()) -> DataFrame:
-        # No line holds a carriage return, so with that as separator and quote the CSV reader
-        # passes lines on whole. Unlike the text reader, it checks and drops the header.
-        schema = text_schema([self.files[0].header])
-        rows = self._scan(self._paths, schema, enforceSchema=False, sep="\r", quote="\r")
-        if except_for:
-            rows = rows.where(~rows.metadataColumn("_metadata")["file_path"].isin(except_for))
-        return self._with_uri(rows, ["line"])
-
-    def _blocks(self, paths: Sequence[str]) -> DataFrame:
-        # A task that runs again reads the same bytes, so it hands out the same line numbers.
-        return self._text(paths, lineSep="\n").selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            "value AS line",
-        )
-
-    def _stitched(self, blocks: DataFrame) -> DataFrame:
-        return stitch_records(blocks).select("line", self._uri_of(F.col("path")).alias("uri"))
-
-    def _scan_whole(self, paths: Sequence[str], *, strict: bool) -> DataFrame:
-        # Spark compares each part's header with the schema, which needs distinct names for that.
-        width = len(self._fields)
-        checkable = len({field.lower() for field in self._fields} - {"", MALFORMED}) == width
-        schema = text_schema([*(self._fields if checkable else cell_names(width)), MALFORMED])
-        options = parser_options(strict=strict)
-        return self._scan(paths, schema, enforceSchema=not checkable, multiLine=True, **options)
+    @property
+    def _paths(self) -> list[str]:
+        return list({file.uri: file.path for file in self.files if file.path}.values())
 
-    def _scan(self, paths: Sequence[str], schema: StructType, **options: object) -> DataFrame:
-        reader = self.spark.read.options(header=True, recursiveFileLookup=True, **options)
-        return reader.csv([storage.escape_glob(path) for path in paths], schema)
+    def _stitched(self, lines: DataFrame, *, search: bool) -> DataFrame:
+        header, width = self.files[0].header, len(self.files[0].header_fields)
+        if not search:
+            return stitch_records(lines, header, width, {})
+        storage.pin_splits(self.spark)
+        return stitch_records(lines, header, width, find_crossings(lines, header, width))
 
-    def _text(self, paths: Sequence[str], **options: str) -> DataFrame:
+    def _stored_lines(self, paths: Sequence[str]) -> DataFrame:
         patterns = [storage.escape_glob(path) for path in paths]
-        return self.spark.read.text(patterns, recursiveFileLookup=True, **options)
-
-    def _with_uri(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        uri = self._uri_of(rows.metadataColumn("_metadata")["file_path"])
-        return rows.select("*", uri).toDF(*names, "uri")
-
-    def _uri_of(self, part_uri: Column) -> Column:
-        return F.substring_index(part_uri, "/", storage.depth(self.files[0].uri))
-
-    def _web_lines(self, line_end: str) -> DataFrame:
-        chunks = self.web_chunks.where(F.col("path").isin(self._urls))
-        return web.chunk_lines(chunks, line_end, self.split_bytes)
+        return self.spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS line"
+        )
 
-    def _web_body(self) -> DataFrame:
-        in_body = (F.col("line_no") > 0) & (F.trim("line") != "")
-        return self._web_lines("[\r\n]").where(in_body).selectExpr("line", "path AS uri")
+    def _web_lines(self, urls: Sequence[str]) -> DataFrame:
+        return web.chunk_lines(self.web_chunks.where(F.col("path").isin(urls)))

@@ -12,6 +12,9 @@
     ``http_status`` and the body's ``header_line``.
 ``download_lines``
     The further lines of each body: ``download_id``, ``line_no`` and ``line_text``.
+``raw_lines``
+    Whole files, header included, whose records may span lines: ``file_id``, ``line_no`` and
+    ``line_text``.
 """
 
 from collections.abc import Sequence
@@ -67,5 +70,9 @@ def read_download_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "download_lines", LINES_SCHEMA)
 
 
+def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "raw_lines", "file_id bigint, line_no bigint, line_text string")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str | StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(storage.join(data_dir, f"{table}.parquet"))

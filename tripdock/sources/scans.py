@@ -43,10 +43,14 @@ def scan_urls(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     """The records behind file, http or https URLs of any layouts, read on the executors.
 
     Each row has ``file_no``, the URL's place in the list from 0, the ``url`` and the ``cells``.
-    Malformed lines are skipped. A missing file or an error status raises ``SourceError``, so an
-    error page is never taken for data.
+    Every comma of a header separates two names, and malformed lines are skipped. A missing file,
+    an error status or a first line that is no CSV header raises ``SourceError``, so an error page
+    is never taken for data, even if it comes with status 200.
     """
-    records = CsvFiles.locate(spark, urls).cells(multiline=False)
+    files = CsvFiles.locate(spark, urls, quoted_names=False)
+    for file in files.files.values():
+        file.require_csv_header()
+    records = files.cells(multiline=False)
     numbered = lookup_frame(spark, list(enumerate(urls)), f"{FILE_NO} int, url string")
     valid = records.where(F.col(MALFORMED).isNull())
     return valid.join(numbered, FILE_NO).select(FILE_NO, "url", "cells")

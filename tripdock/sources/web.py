@@ -13,13 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdock.errors import SourceError
+from tripdock.errors import MissingSource, SourceError
 
 Opener = Callable[..., HTTPResponse]
 
 TIMEOUT_SECONDS = 120
 CHUNK_BYTES = 1 << 20
-MAX_HEADER_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,7 @@ def is_web_url(location: str) -> bool:
 def probe(url: str, opener: Opener) -> WebFile:
     """Read a URL's first line and learn whether it can be fetched in ranges."""
     with _request(opener, url, {"Range": "bytes=0-"}) as response:
-        first_line = response.readline(MAX_HEADER_BYTES).decode("utf-8", "replace")
+        first_line = response.readline().decode("utf-8", "replace")
         is_partial = response.status == HTTPStatus.PARTIAL_CONTENT
         length = response.headers.get("Content-Range" if is_partial else "Content-Length", "")
         etag = response.headers.get("ETag")
@@ -57,40 +56,32 @@ def probe(url: str, opener: Opener) -> WebFile:
 def fetch_chunks(
     spark: SparkSession, files: Sequence[WebFile], opener: Opener, split_bytes: int
 ) -> DataFrame:
-    """The files as runs of whole lines: ``path``, the run's byte ``offset`` and its ``content``.
+    """The files as runs of whole lines: ``path``, ``block`` and the run's ``content``.
 
-    Each task fetches one range. A file from a server without ranges has to come through one
-    connection; it is streamed in chunks and spread over the cluster before it is parsed.
+    Each task fetches one range, which is a block. A file from a server without ranges has to come
+    through one connection; its chunks are spread over the cluster, each as a block of its own.
     """
     ranges = [(file, *span) for file in files for span in _spans(file, split_bytes)]
+    is_spread = any(end - start > split_bytes for _, start, end in ranges)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in batch["id"].to_pylist():
                 file, start, end = ranges[index]
                 for offset, content in read_range(file, start, end, opener):
-                    chunk = {"path": [file.url], "offset": [offset], "content": [content]}
+                    block = offset if is_spread else start
+                    chunk = {"path": [file.url], "block": [block], "content": [content]}
                     yield pa.record_batch(chunk)
 
     tasks = spark.range(0, len(ranges), 1, len(ranges))
-    chunks = tasks.mapInArrow(fetch, "path string, offset bigint, content binary")
-    if any(end - start > split_bytes for _, start, end in ranges):
-        return chunks.repartition("path", "offset")
-    return chunks
+    chunks = tasks.mapInArrow(fetch, "path string, block bigint, content binary")
+    return chunks.repartition("path", "block") if is_spread else chunks
 
 
-def chunk_lines(chunks: DataFrame, line_end: str, split_bytes: int) -> DataFrame:
-    """Chunks cut at the pattern ``line_end``: ``path``, ``block``, ``line_no`` and ``line``.
-
-    ``line_no`` is 0 for a file's first line and rises from there, with gaps.
-    """
-    pieces = F.posexplode(F.split(F.col("content").cast("string"), line_end))
-    return chunks.select("path", "offset", pieces.alias("place", "line")).select(
-        "path",
-        F.expr(f"offset DIV {split_bytes}").alias("block"),
-        (F.col("offset") + F.col("place")).alias("line_no"),
-        "line",
-    )
+def chunk_lines(chunks: DataFrame) -> DataFrame:
+    """Chunks cut at their line feeds: ``path``, ``block`` and ``line``."""
+    lines = F.explode(F.split(F.col("content").cast("string"), "\n"))
+    return chunks.select("path", "block", lines.alias("line"))
 
 
 def read_range(
@@ -131,7 +122,9 @@ def _request(opener: Opener, url: str, headers: dict[str, str]) -> HTTPResponse:
     try:
         response = opener(urllib.request.Request(url, headers=headers), timeout=TIMEOUT_SECONDS)
     except OSError as error:
-        raise SourceError(f"Could not fetch {url}: {error}") from error
+        is_missing = getattr(error, "code", None) == HTTPStatus.NOT_FOUND
+        refusal = MissingSource if is_missing else SourceError
+        raise refusal(f"Could not fetch {url}: {error}") from error
     if response.status not in (HTTPStatus.OK, HTTPStatus.PARTIAL_CONTENT):
         response.close()
         raise SourceError(f"Could not fetch {url}: status {response.status}")

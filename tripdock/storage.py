@@ -16,6 +16,7 @@ from tripdock.errors import LoadError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
@@ -73,10 +74,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    file_system, target = _resolve(spark, path)
-    return file_system.getContentSummary(target).getLength()
+def smallest_split(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark never divides a file among tasks."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
+def pin_splits(spark: SparkSession) -> None:
+    """Make every scan of the same files divide them alike, though executors come and go."""
+    if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+        spark.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
 
 
 def glob(spark: SparkSession, pattern: str) -> Iterator[Entry]:
