@@ -97,7 +97,7 @@ def test_a_strict_load_replaces_the_table_or_leaves_it(target, tmp_path):
     bad = write_lines(tmp_path / "bad.csv", [*JANUARY, MISFIT])
     for _ in range(2):
         assert load_csv_to_table(target, good, "trips", CAB).n_loaded == 6
-    with pytest.raises(MisfitError, match="1 of 7 .* pickup, riders of bad.csv: 9,not-a-time"):
+    with pytest.raises(MisfitError, match="misfit in pickup, riders of bad.csv: 9,not-a-time"):
         load_csv_to_table(target, bad, "trips", CAB)
     assert dict(target.read("trips").dtypes) == CAB.column_types
     assert trip_ids(target.read("trips")) == [1, 2, 2, 3, 4, 5]

@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.fake_web import FakeWeb
 from tests.trip_files import (
     CAB,
     FAULT,
     FEBRUARY,
+    HEADER,
     JANUARY,
     MARCH,
     MISFIT,
@@ -23,6 +25,7 @@ from tripdock.errors import PartialFailure, SourceError
 from tripdock.feeds import FEED_FOLDER_LAYOUT, FLAT_LAYOUT, MONTH_FOLDER_LAYOUT
 from tripdock.plans.to_lake import backfill, measure_loads, publish_file, resume
 from tripdock.sinks.folders import replace_folders
+from tripdock.sources.monthly import MonthlySource
 
 MONTHS = {"2021-01": JANUARY, "2021-02": [*FEBRUARY, MISFIT], "2021-03": MARCH}
 
@@ -127,6 +130,36 @@ def test_measured_counts_are_those_of_the_written_rows(spark, lake, tmp_path):
     assert spark.read.parquet(lake.path("raw/trips.parquet")).count() == 6
 
 
+def test_a_split_file_is_read_only_once_for_its_metrics(lake, tmp_path, setting, monkeypatch):
+    setting("spark.sql.files.maxPartitionBytes", 200)
+    path, write = write_lines(tmp_path / "trips.csv", ['9,,,1,2,"a\nb"'] * 40), Lake.write
+
+    def write_after_the_file_has_changed(*arguments):
+        write_lines(tmp_path / "trips.csv", [MISFIT] * 40)
+        write(*arguments)
+
+    monkeypatch.setattr(Lake, "write", write_after_the_file_has_changed)
+    assert measure_loads(lake, {CAB: path}).first()[1:4] == (40, 40, 0)
+
+
+def test_resuming_loads_the_months_around_an_unpublished_one(lake, monkeypatch):
+    source = MonthlySource(CAB, "https://feeds.example")
+    served = {source.location("2021-03"): "\n".join([HEADER, *MARCH]).encode()}
+    monkeypatch.setattr("urllib.request.urlopen", FakeWeb(served))
+    with pytest.raises(PartialFailure, match="2021-02"):
+        resume(lake, source, "2021-02", "2021-04")
+    assert trip_ids(lake.read(CAB)) == [8]
+
+
+def test_a_failed_reload_keeps_the_old_rows_and_rejects(lake, tmp_path, monkeypatch):
+    backfill(lake, publish(tmp_path, MONTHS), "2021-02", "2021-03")
+    write = Lake.write
+    monkeypatch.setattr(Lake, "write", lambda self, key, rows: write(self, key, failing(rows)))
+    with pytest.raises(PartialFailure):
+        backfill(lake, publish(tmp_path, {"2021-02": MARCH}), "2021-02", "2021-03")
+    assert (trip_ids(lake.read(CAB)), lake.rejects.read().count()) == ([6, 7], 1)
+
+
 def test_one_job_fills_several_folders_and_empties_those_without_rows(spark, tmp_path):
     folders = {key: str(tmp_path / f"it's {key}") for key in (0, 1, 2)}
 

@@ -15,6 +15,7 @@ from tests.trip_files import (
     CAB,
     FAULT,
     FEBRUARY,
+    HEADER,
     JANUARY,
     MARCH,
     MISFIT,
@@ -86,10 +87,12 @@ def test_late_and_large_parts_join_their_month(lake, tmp_path, setting):
     source = publish(tmp_path / "in box", {})
     january = tmp_path / "in box" / CAB.file_name.of("2021-01")
     write_lines(january / "part-1", JANUARY[:1])
-    catch_up(lake, source, split_bytes=400)
+    catch_up(lake, source)
     write_lines(january / "part-2", JANUARY[1:3])
     write_lines(january / "part-3", ['9,,,1,2,"two\nlines"'] * 60)
-    catch_up(lake, source, split_bytes=400)
+    catch_up(lake, source)
+    setting("spark.sql.files.maxPartitionBytes", 1 << 20)
+    assert catch_up(lake, source) == []
     assert trip_ids(lake.read(CAB)) == [1, 2, 2] + [9] * 60
 
 
@@ -103,6 +106,29 @@ def test_catching_up_and_batch_loads_share_a_lake(lake, tmp_path):
     assert trip_ids(lake.read(CAB)) == [6, 7, 8]
 
 
+def test_a_bad_file_is_passed_over_and_a_backfill_leaves_each_reject_once(lake, tmp_path):
+    source = publish(tmp_path / "in", {"2021-04": []})
+    write_lines(tmp_path / "in" / CAB.file_name.of("2021-01"), ["<body>Gone</body>"], "<html>")
+    padded = HEADER.replace(",", " , ")
+    write_lines(tmp_path / "in" / CAB.file_name.of("2021-02"), [*FEBRUARY, MISFIT], padded)
+    catch_up(lake, source)
+    assert list(lake.finished_months(CAB)) == ["2021-02", "2021-04"]
+    assert trip_ids(lake.read(CAB)) == [6, 7]
+    backfill(lake, source, "2021-02", "2021-03")
+    reasons = sorted(row.reason for row in lake.rejects.read().collect())
+    assert reasons == ["misfit in pickup, riders", "unusable file"]
+
+
+def test_a_backfill_replaces_what_the_warehouse_stream_took_in(lake, database, tmp_path):
+    stream = WarehouseStream(lake, database, CAB, str(tmp_path / "state"))
+    for edition in (FEBRUARY, FEBRUARY[:1] + MARCH):
+        backfill(lake, publish(tmp_path, {"2021-02": edition}), "2021-02", "2021-03")
+        stream.run()
+    assert trip_ids(stream.table.read()) == [6, 8]
+    totals = [(date(2021, 2, 1), 1, 1, 20.0), (date(2021, 3, 14), 1, 1, 7.25)]
+    assert_same_rows(stream.daily_totals().collect(), totals)
+
+
 def test_records_reach_their_monthly_tables_once(spark, database, land, tmp_path):
     def records(file_name, lines):
         return [(0, file_name, *line.split(",")) for line in lines]

@@ -1,3 +1,5 @@
+import logging
+
 import pytest
 
 from tests.fake_web import FakeWeb
@@ -14,7 +16,12 @@ from tests.trip_files import (
     write_lines,
 )
 from tripdock.errors import MisfitError, PartialFailure, SchemaError, SourceError
-from tripdock.plans.to_table import inspect_and_load, load_csv_to_table, load_monthly_tables
+from tripdock.plans.to_table import (
+    catch_up_monthly_tables,
+    inspect_and_load,
+    load_csv_to_table,
+    load_monthly_tables,
+)
 
 
 def test_a_file_is_loaded_from_its_url(database, monkeypatch):
@@ -79,3 +86,44 @@ def test_a_first_load_reports_the_sample_and_the_table(database, rejects, tmp_pa
     assert "total_amount BIGINT" in seen.sample_statement
     assert "total_amount DOUBLE" in seen.table_statement
     assert (seen.preview.count(), seen.n_rows, seen.load.n_rejected) == (3, 8, 1)
+
+
+def test_an_unclosed_quote_fails_a_strict_load_or_is_its_only_reject(database, rejects, tmp_path):
+    path = write_lines(tmp_path / "trips.csv", [*MARCH, '9,,,1,2,"open', *JANUARY * 50])
+    report = load_csv_to_table(database, path, "trips", CAB, rejects)
+    assert (report.n_loaded, report.n_rejected) == (301, 1)
+    with pytest.raises(MisfitError, match='malformed record of trips.csv: 9,,,1,2,"open$'):
+        load_csv_to_table(database, path, "trips", CAB)
+    assert database.read("trips").count() == 301
+
+
+def test_catching_up_tries_only_months_without_a_table(database, tmp_path, monkeypatch, caplog):
+    def verdicts(months):
+        source = publish(tmp_path, months)
+        attempts = catch_up_monthly_tables(database, source, "2021-01", "2021-04")
+        return [attempt.verdict for attempt in attempts.values()]
+
+    monkeypatch.setattr("tripdock.progress.REPORT_SECONDS", 0.05)
+    caplog.set_level(logging.INFO, "tripdock")
+    first = verdicts({"2021-01": JANUARY, "2021-02": [MISFIT]})
+    assert first == ["loaded", "failed", "unpublished"]
+    assert database.table_names() == ["cab_taxi_2021_01"]
+    assert "of 1 tasks done after" in caplog.text
+    assert verdicts({"2021-01": [], "2021-02": FEBRUARY, "2021-03": MARCH}) == ["loaded"] * 2
+    assert [row.n_rows for row in sorted(database.inventory().collect())] == [6, 2, 1]
+
+
+def test_a_table_survives_a_replace_that_died_between_its_renames(spark, database, monkeypatch):
+    database.replace("trips", spark.range(3))
+    rename = database._rename
+
+    def rename_and_die(*names):
+        rename(*names)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(database, "_rename", rename_and_die)
+        database.replace("trips", spark.range(5))
+    assert database.table_names() == []
+    database.append("trips", spark.range(1))
+    assert database.read("trips").count() == 4

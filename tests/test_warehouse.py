@@ -16,9 +16,11 @@ from tests.trip_files import (
     files_below,
     publish,
     trip_ids,
+    write_lines,
 )
 from tripdock import DayTable
 from tripdock.errors import PartialFailure, RowCountError, SchemaError
+from tripdock.plans.drifted import drifted_feed_to_warehouse, feed_of_times
 from tripdock.plans.to_lake import resume
 from tripdock.plans.to_warehouse import (
     add_months,
@@ -26,6 +28,7 @@ from tripdock.plans.to_warehouse import (
     lake_to_warehouse,
     replace_months,
 )
+from tripdock.sources.monthly import MonthlySource
 
 MONTHS = {"2021-01": JANUARY, "2021-02": [*FEBRUARY, MISFIT], "2021-03": MARCH}
 ALL_TRIPS = [1, 2, 2, 3, 4, 5, 6, 7, 8]
@@ -161,5 +164,42 @@ def test_a_merge_that_stopped_between_its_steps_is_run_again(
 
 
 def test_a_table_without_sources_cannot_be_updated_in_place(rebuilt, rejects, tmp_path):
+    rebuilt.rebuild(rebuilt.read())
     with pytest.raises(SchemaError, match="only be rebuilt"):
         add_months(rebuilt, publish(tmp_path, MONTHS), rejects)
+
+
+def test_a_table_built_from_the_lake_is_updated_in_place(rebuilt, rejects, tmp_path):
+    source = publish(tmp_path, {"2021-01": JANUARY[:1], "2021-04": MARCH})
+    assert add_months(rebuilt, source, rejects) == ["cab_tripdata_2021-04.csv"]
+    replace_months(rebuilt, source, ["2021-01"], rejects)
+    assert (rebuilt.read().schema, trip_ids(rebuilt.read())) == (CAB.schema, [1, 6, 7, 8, 8])
+
+
+def test_a_month_of_nothing_but_misfits_is_counted(by_source, rejects, tmp_path):
+    source = publish(tmp_path, {"2021-01": [MISFIT]})
+    report = replace_months(by_source, source, ["2021-01"], rejects)
+    assert (report.n_read, report.n_rejected, rejects.read().count()) == (1, 1, 1)
+
+
+def test_drifted_months_lose_no_row_or_column(lake, database, tmp_path):
+    feed = feed_of_times("cab", "pickup", "dropoff")
+    months = {
+        "2021-01": ["Trip_ID,pickup,fare,tip", "1,2021-01-01 08:00:00,7,", "2,soon,8,", "3,short"],
+        "2021-02": ["fare,fee,,trip_id,fee,pickup,tip", "7.5,true,x,4,y,2021-02-01 09:00:00,1"],
+        "2021-03": ["<html>"],
+    }
+    for period, (header, *lines) in months.items():
+        write_lines(tmp_path / feed.file_name.of(period), lines, header)
+    source = MonthlySource(feed, str(tmp_path))
+    load = drifted_feed_to_warehouse(lake, database, source, "2021-01", "2021-05")
+    assert list(load.passed_over) == ["2021-03", "2021-04"]
+    assert sorted(load.table.read().drop("dropoff").collect()) == [
+        (1, datetime(2021, 1, 1, 8), 7.0, None, None),
+        (2, None, 8.0, None, None),
+        (4, datetime(2021, 2, 1, 9), 7.5, 1, True),
+    ]
+    kept = sorted(row.record_text for row in lake.rejects.read().collect())
+    assert kept == ["3,short", '{"pickup":"soon"}']
+    with pytest.raises(SchemaError, match="fare is stored as bigint and as double"):
+        database.register_external("trips", lake.path(feed.lake_prefix))

@@ -8,10 +8,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdock.audits import downloads, lake, records, refetches, schemas
+from tripdock.audits import downloads, lake, raw_files, records, refetches, schemas
 from tripdock.errors import LoadError
 from tripdock.feeds import FEEDS_BY_NAME, TAXI_FEEDS, Feed
 from tripdock.plans import (
+    drifted,
     from_downloads,
     from_tables,
     to_lake,
@@ -58,6 +59,7 @@ DATA_FOLDER_JOBS = {
         profiles.column_profile,
         profiles.plausible_value_ranges,
         profiles.row_count,
+        raw_files.raw_file_records,
         records.load_reconciliation,
         records.misfit_cell_report,
         records.parse_timestamps,
@@ -103,6 +105,14 @@ def _load_monthly_tables(spark: SparkSession, args: Args) -> None:
     to_table.load_monthly_tables(database, _source(args), args.start, args.end, rejects)
 
 
+def _catch_up_tables(spark: SparkSession, args: Args) -> None:
+    """Load the months of a feed that have no table yet. An unpublished month is no failure."""
+    database, rejects, source = _database(spark, args), _rejects(spark, args), _source(args)
+    attempts = to_table.catch_up_monthly_tables(database, source, args.start, args.end, rejects)
+    if failed := [p for p, tried in attempts.items() if tried.verdict == to_table.Verdict.FAILED]:
+        raise LoadError(f"These months failed: {', '.join(failed)}")
+
+
 def _first_load(spark: SparkSession, args: Args) -> None:
     """Inspect a new file, load it, and show and count the result."""
     database, rejects = _database(spark, args), _rejects(spark, args)
@@ -164,6 +174,14 @@ def _load_warehouse(spark: SparkSession, args: Args) -> None:
     to_warehouse.csv_to_warehouse(Lake(spark, args.lake), database, sources, args.start, args.end)
 
 
+def _load_drifted(spark: SparkSession, args: Args) -> None:
+    """Carry any feed through the lake into the warehouse, whatever columns each month has."""
+    feed = replace(drifted.feed_of_times(args.feed_name, *args.times), multiline=args.multiline)
+    source, database = MonthlySource(feed, args.source), CatalogDatabase(spark, args.namespace)
+    target = Lake(spark, args.lake)
+    drifted.drifted_feed_to_warehouse(target, database, source, args.start, args.end)
+
+
 def _update_warehouse(spark: SparkSession, args: Args) -> None:
     """Add a feed's new months to a day-partitioned table in place, and replace corrected ones."""
     source, rejects = _source(args), _rejects(spark, args)
@@ -231,6 +249,8 @@ _OPTIONS = {
     "source": {"help": "folder or URL prefix that holds the CSV files"},
     "destination": {"help": "folder for the Parquet datasets"},
     "feed": {"choices": list(FEEDS_BY_NAME), "default": "yellow"},
+    "feed-name": {"help": "what the names of the feed's files start with"},
+    "times": {"nargs": 2, "metavar": ("PICKUP", "DROPOFF"), "help": "the two time columns"},
     "multiline": {
         "action": argparse.BooleanOptionalAction,
         "default": True,
@@ -274,6 +294,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], list[str], list
         ["source", "start"],
         [*_FEED, *_TARGET, "end", "rejects"],
     ),
+    "catch-up-tables": (_catch_up_tables, ["source", *_MONTHS], [*_FEED, *_TARGET, "rejects"]),
     "first-load": (_first_load, ["url", "table", "rejects"], [*_FEED, *_TARGET]),
     "load-unknown": (_load_unknown, ["url", "table"], [*_TARGET, "multiline", "rejects"]),
     "convert": (_convert, ["source", "destination"], ["multiline", "rejects", *_RESULT]),
@@ -283,6 +304,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], list[str], list
     "publish-file": (_publish_file, ["url", "lake", "table"], [*_FEED, "namespace"]),
     "build-warehouse": (_build_warehouse, ["lake"], ["namespace", "time-column"]),
     "load-warehouse": (_load_warehouse, ["source", "lake"], ["namespace", "multiline", *_MONTHS]),
+    "load-drifted": (
+        _load_drifted,
+        ["source", "lake", "feed-name", "times"],
+        ["namespace", "multiline", *_MONTHS],
+    ),
     "update-warehouse": (
         _update_warehouse,
         ["source", "table", "rejects"],

@@ -1,10 +1,12 @@
 """The step that every load shares: type the records, set the bad ones aside and count both."""
 
 import logging
+import re
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from tripdock.feeds import Feed
 from tripdock.frames import cached
 from tripdock.functions.sql_text import identifier, literal
 from tripdock.operators.conform import MISFITS, RECORD_TEXT, conform
-from tripdock.operators.record_parsing import MALFORMED
+from tripdock.operators.record_parsing import IS_TIDY, MALFORMED
+from tripdock.progress import reporting_progress
 from tripdock.sinks.rejects import REJECT_SCHEMA, RejectStore
 from tripdock.sources.csv_files import FILE_NAME, CsvFiles
 
@@ -22,6 +25,8 @@ log = logging.getLogger(__name__)
 
 MALFORMED_REASON = "malformed record"
 
+_REFUSAL = "A record does not fit the schema: "
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -46,23 +51,23 @@ class LoadReport:
 class Counts:
     n_read: int
     n_rejected: int
-    example: str | None = None
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The accepted ``rows`` of a load, typed and with their ``file_name``."""
+    """A load's accepted ``rows``, typed and with their ``file_name``, and the ``rejected`` ones."""
 
     rows: DataFrame
+    rejected: DataFrame
     counts: Callable[[], Counts]
     started: float
 
-    def require_clean(self) -> None:
-        """Raise ``MisfitError`` if any record was rejected."""
-        counts = self.counts()
-        if counts.n_rejected:
-            complaint = f"{counts.n_rejected} of {counts.n_read} records don't fit the schema"
-            raise MisfitError("; ".join(filter(None, [complaint, counts.example])))
+    def keep_rejects(self, store: RejectStore, file_names: Sequence[str]) -> None:
+        """Replace the rejects of the loaded files, once their rows have been replaced."""
+        if self.counts().n_rejected:
+            store.replace_files(self.rejected, file_names)
+        else:
+            store.clear_files(file_names)
 
     def report(self, target: str) -> LoadReport:
         """Log and return the outcome of the load into ``target``."""
@@ -74,9 +79,8 @@ class Intake:
 
 @dataclass(frozen=True)
 class DividedIntake(Intake):
-    """An intake that also has its ``rejected`` records and each file's accepted rows."""
+    """An intake that also knows how many rows of each file were accepted."""
 
-    rejected: DataFrame
     rows_per_file: Mapping[str, int]
 
     @property
@@ -84,59 +88,60 @@ class DividedIntake(Intake):
         return sorted(self.rows_per_file)
 
 
-def take_in_one_pass(
-    records: DataFrame, column_types: Mapping[str, str], *, null_markers: bool = False
-) -> Intake:
-    """Screen records of text cells that have a ``file_name``. One misfit rejects a record.
+@contextmanager
+def take_files(
+    files: CsvFiles, feed: Feed, *, strict: bool = False, null_markers: bool = False
+) -> Iterator[Intake]:
+    """Screen CSV files of a feed, without caching them. One misfit rejects a record.
 
-    Rejects are only counted, by the job that writes the rows. The counts wait for that job, so it
-    must have run before they are asked for.
+    Rejects are counted by the job that writes the rows, so that must have run before the counts
+    are asked for. Reading the ``rejected`` records takes another scan, which types only the few
+    that aren't plainly valid. With ``strict``, the first stops the write with ``MisfitError``.
     """
-    started, observation = time.perf_counter(), Observation()
-    example = F.expr(f"min(reason || ' of ' || {FILE_NAME} || ': ' || {RECORD_TEXT}) AS example")
-    screened = _screen(records, column_types, null_markers)
-    observed = screened.observe(observation, *_count_columns(), example)
-    return Intake(_accepted(observed), lambda: Counts(**observation.get), started)
+    started, observation, column_types = time.perf_counter(), Observation(), feed.column_types
+    with files, reporting_progress(files.spark, ", ".join(files.names)):
+        records = files.records(column_types, multiline=feed.multiline)
+        screened = _screen(records, column_types, null_markers)
+        rows = _accepted(screened.observe(observation, *_count_columns()), strict)
+        rejected = _rejected(screened.where(~records[IS_TIDY]))
+
+        @cache
+        def counts() -> Counts:
+            # Spark forgets an observation below a shuffle that turned out to get no rows.
+            if observation._jo.getRow().size() == 0:
+                return Counts(*screened.agg(*_count_columns()).first())
+            return Counts(**observation.get)
+
+        try:
+            yield Intake(rows, rejected, counts, started)
+        except Exception as error:
+            if misfit := re.search(f"USER_RAISED_EXCEPTION] ({_REFUSAL}.*)", str(error)):
+                raise MisfitError(misfit[1].partition(" SQLSTATE")[0]) from error
+            raise
 
 
 @contextmanager
 def take_and_divide(
     records: DataFrame, column_types: Mapping[str, str], *, null_markers: bool = False
 ) -> Iterator[DividedIntake]:
-    """``take_in_one_pass`` for loads that keep their rejects.
+    """Screen a batch of records of text cells, whose files are known only from their ``file_name``.
 
-    The records are still read and typed only once, into a cache that serves both outputs. That
-    happens on entry, so a source that turns out unreadable has replaced nothing.
+    The records are read and typed once, into a cache that serves both outputs. That happens on
+    entry, so a source that turns out unreadable has replaced nothing.
     """
     started = time.perf_counter()
     with cached(_screen(records, column_types, null_markers)) as screened:
         files = screened.groupBy(FILE_NAME).agg(*_count_columns()).collect()
         counts = Counts(sum(file.n_read for file in files), sum(file.n_rejected for file in files))
-        rejected = screened.where("reason IS NOT NULL") if counts.n_rejected else screened.limit(0)
         yield DividedIntake(
-            rows=_accepted(screened),
+            rows=_accepted(screened, strict=False),
+            rejected=_rejected(screened if counts.n_rejected else screened.limit(0)),
             counts=lambda: counts,
             started=started,
-            rejected=rejected.select(REJECT_SCHEMA.names),
             rows_per_file={file[FILE_NAME]: file.n_read - file.n_rejected for file in files},
         )
 
 
-@contextmanager
-def take_files(
-    files: CsvFiles, feed: Feed, rejects: RejectStore | None, *, null_markers: bool = False
-) -> Iterator[Intake]:
-    """Screen CSV files of a feed. Their rejects are stored if there is a place for them."""
-    with files:
-        records = files.records(feed.column_types, multiline=feed.multiline)
-        if rejects is None:
-            yield take_in_one_pass(records, feed.column_types, null_markers=null_markers)
-            return
-        with take_and_divide(records, feed.column_types, null_markers=null_markers) as intake:
-            rejects.replace_files(intake.rejected, files.names)
-            yield intake
-
-
 def _screen(records: DataFrame, column_types: Mapping[str, str], null_markers: bool) -> DataFrame:
     """Typed rows with a ``reason`` and a ``record_text`` that are null unless they are rejected."""
     malformed = MALFORMED if MALFORMED in records.columns else "NULL"
@@ -149,8 +154,14 @@ def _screen(records: DataFrame, column_types: Mapping[str, str], null_markers: b
     )
 
 
-def _accepted(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NULL").drop("reason", RECORD_TEXT)
+def _accepted(screened: DataFrame, strict: bool) -> DataFrame:
+    found = f"{literal(_REFUSAL)} || reason || ' of ' || {FILE_NAME} || ': ' || {RECORD_TEXT}"
+    condition = f"IF(reason IS NULL, true, raise_error({found}))" if strict else "reason IS NULL"
+    return screened.where(condition).drop("reason", RECORD_TEXT)
+
+
+def _rejected(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NOT NULL").select(REJECT_SCHEMA.names)
 
 
 def _count_columns() -> list[Column]:

@@ -4,17 +4,18 @@ In the lake, text stays verbatim. A conversion shuffles nothing and makes no cop
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tripdock.concurrency import run_each
+from tripdock.concurrency import map_concurrently, run_each
 from tripdock.feeds import YELLOW, Feed
 from tripdock.frames import local_frame
 from tripdock.functions.periods import month_range
 from tripdock.plans.intake import LoadReport, take_files
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.lake import Lake
-from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
+from tripdock.sources.csv_files import FILE_NAME, CsvFiles
 from tripdock.sources.csv_location import file_name_of, parquet_name, require_csv_name
 from tripdock.sources.monthly import MonthlySource
 
@@ -29,16 +30,10 @@ def load_months(
     All files are checked before anything is written. Each month is then a parallel job of its own
     and is committed on its own. Records that don't fit go to the lake's rejects.
     """
-    feed = source.feed
-    require_csv_name(feed.file_name.template)
-    located = {period: source.locate(lake.spark, [period]) for period in periods}
-
-    def load(period: str) -> LoadReport:
-        with take_files(located[period], feed, lake.rejects) as intake:
-            lake.write_month(feed, period, intake.rows.drop(FILE_NAME), run)
-            return intake.report(feed.lake_key.of(period))
-
-    return run_each(lake.spark, load, periods)
+    require_csv_name(source.feed.file_name.template)
+    files = map_concurrently(lambda period: source.locate(lake.spark, [period]), periods)
+    located = dict(zip(periods, files, strict=True))
+    return run_each(lake.spark, lambda p: _load(lake, source.feed, p, located[p], run), periods)
 
 
 def backfill(
@@ -55,10 +50,16 @@ def resume(
     end: str | None = None,
     run: str = DEFAULT_RUN,
 ) -> dict[str, LoadReport]:
-    """Load the months on offer that no earlier run has finished."""
-    finished = lake.finished_months(source.feed)
-    on_offer = source.periods(lake.spark, start, end)
-    return load_months(lake, source, [p for p in on_offer if p not in finished], run)
+    """Load the months on offer that no earlier run has finished.
+
+    A month that is missing or bad blocks no other: ``PartialFailure`` is raised after those have
+    been loaded, and the next run tries it again.
+    """
+    spark, feed = lake.spark, source.feed
+    require_csv_name(feed.file_name.template)
+    finished = lake.finished_months(feed)
+    due = [period for period in source.periods(spark, start, end) if period not in finished]
+    return run_each(spark, lambda p: _load(lake, feed, p, source.locate(spark, [p]), run), due)
 
 
 def publish_file(
@@ -70,14 +71,15 @@ def publish_file(
 ) -> LoadReport:
     """Store one file under its own stem in the lake's ``raw`` folder and expose it as a table."""
     key = _raw_key(location)
-    with take_files(CsvFiles.locate(lake.spark, [location]), feed, lake.rejects) as intake:
+    with take_files(CsvFiles.locate(lake.spark, [location]), feed) as intake:
         lake.write(key, intake.rows.drop(FILE_NAME))
+        intake.keep_rejects(lake.rejects, [file_name_of(location)])
         database.register_external(table, lake.path(key), feed.schema)
         return intake.report(key)
 
 
 def measure_loads(lake: Lake, locations: Mapping[Feed, str]) -> DataFrame:
-    """Store one file per feed in ``raw``, each in a single pass that also counts its records.
+    """Store one file per feed in ``raw``, reading each once and counting it on the way.
 
     One row per ``feed`` with ``n_read``, ``n_loaded``, ``n_rejected`` and ``elapsed_seconds``.
     The rejects are not kept.
@@ -85,8 +87,8 @@ def measure_loads(lake: Lake, locations: Mapping[Feed, str]) -> DataFrame:
 
     def load(feed: Feed) -> LoadReport:
         key = _raw_key(locations[feed])
-        files = CsvFiles.locate(lake.spark, [locations[feed]], search_bytes=SPLIT_BYTES)
-        with take_files(files, feed, rejects=None) as intake:
+        files = CsvFiles.locate(lake.spark, [locations[feed]], read_once=True)
+        with take_files(files, feed) as intake:
             lake.write(key, intake.rows.drop(FILE_NAME))
             return intake.report(key)
 
@@ -98,5 +100,12 @@ def measure_loads(lake: Lake, locations: Mapping[Feed, str]) -> DataFrame:
     return local_frame(lake.spark, rows, f"feed string, {counts}, elapsed_seconds double")
 
 
+def _load(lake: Lake, feed: Feed, period: str, files: CsvFiles, run: str) -> LoadReport:
+    with take_files(files, feed) as intake:
+        keep_rejects = partial(intake.keep_rejects, lake.rejects, files.names)
+        lake.write_month(feed, period, intake.rows.drop(FILE_NAME), run, keep_rejects)
+        return intake.report(feed.lake_key.of(period))
+
+
 def _raw_key(location: str) -> str:
     return f"raw/{parquet_name(file_name_of(location))}"

@@ -3,12 +3,16 @@
 In a table, markers such as ``NA`` mean null in text columns too.
 """
 
+import logging
 from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
 
 from tripdock.concurrency import run_each
+from tripdock.errors import LoadError, MissingSource
 from tripdock.feeds import YELLOW, Feed
+from tripdock.functions.periods import month_range
 from tripdock.operators.inference import create_table_statement, infer_column_types
 from tripdock.plans.intake import LoadReport, take_files
 from tripdock.sinks.database import Database
@@ -16,6 +20,22 @@ from tripdock.sinks.rejects import RejectStore
 from tripdock.sources.csv_files import FILE_NAME, CsvFiles
 from tripdock.sources.monthly import MonthlySource
 
+log = logging.getLogger(__name__)
+
+
+class Verdict(StrEnum):
+    LOADED = auto()
+    UNPUBLISHED = auto()
+    FAILED = auto()
+
+
+@dataclass(frozen=True)
+class Attempt:
+    """How the load of a month ended, with its report or the error that stopped it."""
+
+    verdict: Verdict
+    outcome: LoadReport | LoadError
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -46,9 +66,10 @@ def load_csv_to_table(
     there is a store for ``rejects``.
     """
     files = CsvFiles.locate(database.spark, [location])
-    with take_files(files, feed, rejects, null_markers=True) as intake:
-        verify = None if rejects else intake.require_clean
-        database.replace(table, intake.rows.drop(FILE_NAME), verify)
+    with take_files(files, feed, strict=rejects is None, null_markers=True) as intake:
+        database.replace(table, intake.rows.drop(FILE_NAME))
+        if rejects:
+            intake.keep_rejects(rejects, files.names)
         return intake.report(table)
 
 
@@ -71,6 +92,35 @@ def load_monthly_tables(
     return run_each(database.spark, load, source.periods(database.spark, start, end))
 
 
+def catch_up_monthly_tables(
+    database: Database,
+    source: MonthlySource,
+    start: str,
+    end: str,
+    rejects: RejectStore | None = None,
+) -> dict[str, Attempt]:
+    """Load those months from ``start`` up to but excluding ``end`` that have no table yet.
+
+    The tables are the only record of what is done, and the files of those months are not opened.
+    A month that is unpublished or fails gets no table and blocks no other; it is logged, and the
+    next run tries it again. Returns the attempts by period.
+    """
+    feed = source.feed
+
+    def attempt(period: str) -> Attempt:
+        table = feed.table_name.of(period)
+        try:
+            report = load_csv_to_table(database, source.location(period), table, feed, rejects)
+        except LoadError as error:
+            verdict = Verdict.UNPUBLISHED if isinstance(error, MissingSource) else Verdict.FAILED
+            log.warning("%s: %s. %s", table, verdict, error)
+            return Attempt(verdict, error)
+        return Attempt(Verdict.LOADED, report)
+
+    due = [p for p in month_range(start, end) if not database.recover(feed.table_name.of(p))]
+    return run_each(database.spark, attempt, due)
+
+
 def inspect_and_load(
     database: Database,
     location: str,
@@ -84,9 +134,10 @@ def inspect_and_load(
     files = CsvFiles.locate(database.spark, [location])
     sample = files.head(sample_size)
     sample_statement = create_table_statement(table, infer_column_types(sample))
-    with take_files(files, feed, rejects, null_markers=True) as intake:
+    with take_files(files, feed, null_markers=True) as intake:
         database.create_empty(table, feed.schema)
         database.append(table, intake.rows.drop(FILE_NAME))
+        intake.keep_rejects(rejects, files.names)
         load = intake.report(table)
     stored = database.read(table)
     return Inspection(

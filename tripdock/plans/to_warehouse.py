@@ -1,22 +1,35 @@
 """Building the day-partitioned warehouse tables, and updating them in place."""
 
+import logging
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock import storage
 from tripdock.concurrency import run_each
-from tripdock.errors import RowCountError
+from tripdock.errors import MissingSource, RowCountError, SchemaError
 from tripdock.feeds import TAXI_FEEDS, Feed
+from tripdock.frames import lookup_frame
 from tripdock.plans.intake import LoadReport, take_and_divide, take_files
 from tripdock.plans.to_lake import load_months
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.lake import Lake
 from tripdock.sinks.rejects import RejectStore
-from tripdock.sinks.warehouse import DayTable
+from tripdock.sinks.warehouse import DayTable, hiding_source
 from tripdock.sources.monthly import MonthlySource
-from tripdock.sources.parquet import count_rows
+from tripdock.sources.parquet import (
+    DATASET,
+    count_rows,
+    datasets_in,
+    merged_schema,
+    read_widened,
+    schemas_of,
+)
+
+log = logging.getLogger(__name__)
 
 TAXI_TIME_COLUMNS = {feed.lake_prefix: feed.pickup_column for feed in TAXI_FEEDS}
 
@@ -33,14 +46,43 @@ def rebuild_from_lake(
     time_column: str,
     schema: StructType | None = None,
 ) -> DayTable:
-    """Expose the objects under a prefix as an external table and rebuild the warehouse from it."""
-    external = f"{prefix}_tripdata_external_table"
-    database.register_external(external, lake.path(prefix), schema)
+    """Expose the objects under a prefix as an external table and rebuild the warehouse from them.
+
+    The warehouse gets every column of any object, in the widest of its types, and knows each
+    row's source file, so that it can be updated in place. An external table can't widen types, so
+    there is none while they differ. Columns of ``schema`` that no object has are null.
+    """
+    spark, folder = lake.spark, lake.path(prefix)
+    schemas = schemas_of(spark, datasets_in(spark, folder))
+    if not schemas and not schema:
+        raise MissingSource(f"{folder} holds no objects")
+    rows = read_widened(spark, schemas)
+    absent = [field for field in schema or [] if field.name.lower() not in rows.columns]
+    rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    if time_column.lower() not in map(str.lower, rows.columns):
+        raise SchemaError(f"No object under {folder} has the column {time_column}")
     table = warehouse_table(database, prefix, time_column)
-    table.rebuild(database.read(external))
+    origins = [(path, source_file_of(path)) for path in schemas]
+    sources = lookup_frame(spark, origins, f"{DATASET} string, `source file` string")
+    table.rebuild(hiding_source(rows.join(sources, DATASET).drop(DATASET), "source file"))
+
+    external = f"{prefix}_tripdata_external_table"
+    try:
+        merged = merged_schema(schemas.values() or [schema])
+    except SchemaError as conflict:
+        log.warning("There is no %s, since %s", external, conflict)
+        database.drop_external(external)
+    else:
+        database.register_external(external, folder, merged)
     return table
 
 
+def source_file_of(lake_object: str) -> str:
+    """The name of the CSV file behind an object, or behind the month folder that holds one."""
+    name = re.sub(r"_([0-9]{4})_([0-9]{2})$", r"_\1-\2", storage.base_name(lake_object))
+    return name.removesuffix(".parquet") + ".csv"
+
+
 def lake_to_warehouse(
     lake: Lake, database: CatalogDatabase, time_columns: Mapping[str, str] = TAXI_TIME_COLUMNS
 ) -> dict[str, DayTable]:
@@ -97,9 +139,10 @@ def replace_months(
     table: DayTable, source: MonthlySource, periods: Sequence[str], rejects: RejectStore
 ) -> LoadReport:
     """Put these months' files in place of the rows that came from their earlier editions."""
-    feed = source.feed
-    with take_files(source.locate(table.database.spark, periods), feed, rejects) as intake:
-        table.replace_sources(intake.rows, [feed.file_name.of(period) for period in periods])
+    files = source.locate(table.database.spark, periods)
+    with take_files(files, source.feed) as intake:
+        table.replace_sources(intake.rows, files.names)
+        intake.keep_rejects(rejects, files.names)
         return intake.report(table.name)
 
 
@@ -108,8 +151,8 @@ def merge_records(
 ) -> LoadReport:
     """``replace_months`` for whole files that are already split into records of text cells."""
     with take_and_divide(records, feed.column_types) as intake:
-        rejects.replace_files(intake.rejected, intake.file_names)
         table.replace_sources(intake.rows, intake.file_names)
+        intake.keep_rejects(rejects, intake.file_names)
         return intake.report(table.name)
 
 

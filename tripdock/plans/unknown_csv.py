@@ -2,13 +2,14 @@
 
 One job infers the types of all files. Column names are the header's, reduced to lower-case
 letters, digits and underscores. A malformed record raises ``MisfitError`` before anything is
-written, unless there is a store for ``rejects``.
+written, unless there is a store for ``rejects``. Without ``multiline`` each line is judged alone,
+and every comma of a header separates two names.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tripdock import storage
 from tripdock.concurrency import run_each
 from tripdock.errors import MisfitError
-from tripdock.frames import cached, local_frame
+from tripdock.frames import local_frame
 from tripdock.functions.cells import STRING, common_type
 from tripdock.functions.sql_text import identifier
 from tripdock.operators.conform import parse_columns
@@ -45,14 +46,16 @@ class Layout:
     column_types: Mapping[str, str]
     n_records: int
     n_malformed: int
+    filled_columns: frozenset[str] = field(default=frozenset(), compare=False)
 
 
 def infer_layouts(files: CsvFiles, *, multiline: bool = True) -> dict[int, Layout]:
     """The layout of each file, by its number."""
     tallies = tally_kinds(files.cells(multiline=multiline), F.col("cells"), [FILE_NO])
-    columns = tallies.select(FILE_NO, "column_no", "n_cells", common_type("kinds")).collect()
-    types = {(file_no, column_no): found for file_no, column_no, _, found in columns}
-    counts = {(file_no, column_no): n_cells for file_no, column_no, n_cells, _ in columns}
+    columns = tallies.withColumn("kinds", common_type("kinds")).collect()
+    types = {(column.file_no, column.column_no): column.kinds for column in columns}
+    counts = {(column.file_no, column.column_no): column.n_cells for column in columns}
+    filled = {(column.file_no, column.column_no) for column in columns if column.n_values}
     return {
         file_no: Layout(
             column_types={
@@ -61,6 +64,9 @@ def infer_layouts(files: CsvFiles, *, multiline: bool = True) -> dict[int, Layou
             },
             n_records=counts.get((file_no, 1), 0),
             n_malformed=counts.get((file_no, None), 0),
+            filled_columns=frozenset(
+                name for no, name in enumerate(file.column_names, 1) if (file_no, no) in filled
+            ),
         )
         for file_no, file in files.files.items()
     }
@@ -152,18 +158,16 @@ def _examined(
     spark: SparkSession, locations: Sequence[str], rejects: RejectStore | None, multiline: bool
 ) -> Iterator[tuple[CsvFiles, dict[int, Layout]]]:
     """Locate the files, infer their layouts and deal with their malformed records."""
-    with CsvFiles.locate(spark, locations) as files:
+    with CsvFiles.locate(spark, locations, quoted_names=multiline) as files:
         layouts = infer_layouts(files, multiline=multiline)
         damaged = files.only(no for no, layout in layouts.items() if layout.n_malformed)
-        if rejects:
-            records = damaged.cells(multiline=multiline)
-            # Spark refuses to read nothing but the malformed text from a CSV file.
-            with cached(records.where(F.col(MALFORMED).isNotNull())) as malformed:
-                rejected = malformed.select(FILE_NAME, F.lit(MALFORMED_REASON), MALFORMED)
-                rejects.replace_files(rejected.toDF(*REJECT_SCHEMA.names), files.names)
-        elif damaged.files:
+        if damaged.files and not rejects:
             raise MisfitError(f"There are malformed records in {', '.join(damaged.names)}")
         yield files, layouts
+        if rejects:
+            malformed = damaged.cells(multiline=multiline).where(F.col(MALFORMED).isNotNull())
+            rejected = malformed.select(FILE_NAME, F.lit(MALFORMED_REASON), MALFORMED)
+            rejects.replace_files(rejected.toDF(*REJECT_SCHEMA.names), files.names)
 
 
 def _records(files: CsvFiles, columns: Sequence[str], multiline: bool) -> DataFrame:

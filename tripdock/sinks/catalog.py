@@ -11,6 +11,7 @@ from tripdock import storage
 from tripdock.errors import SchemaError
 from tripdock.functions.sql_text import identifier, literal
 from tripdock.sinks.database import Database, working_name
+from tripdock.sources.parquet import datasets_in, merged_schema, schemas_of
 
 _STORED_IN = "tripdock.stored_in"
 _CURRENT_DATABASE_LOCK = threading.Lock()
@@ -91,14 +92,15 @@ class CatalogDatabase(Database):
         """Make all Parquet files at or below a path queryable as a table. Nothing is copied.
 
         Registering again is safe and picks up new files, a new path or a new schema. Without a
-        ``schema``, it is read from one of the files.
+        ``schema`` the table has the columns of all entries of the folder, and one that they store
+        in different types raises ``SchemaError``.
         """
         name, location = self.qualified(table), storage.qualify(self.spark, path)
         if schema is None:
-            pattern = storage.escape_glob(location)
-            schema = self.spark.read.parquet(pattern, recursiveFileLookup=True).schema
+            datasets = datasets_in(self.spark, location) or [location]
+            schema = merged_schema(schemas_of(self.spark, datasets).values())
         if self.exists(table):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            if not self._is_external(table):
                 raise SchemaError(f"{table} exists and is not an external table")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
             if self.read(table).schema == schema:
@@ -108,6 +110,14 @@ class CatalogDatabase(Database):
             name, location, "parquet", schema, recursiveFileLookup="true"
         )
 
+    def drop_external(self, table: str) -> None:
+        """Drop a table only if it is external, so that no file is deleted."""
+        if self.exists(table) and self._is_external(table):
+            self.drop(table)
+
+    def _is_external(self, table: str) -> bool:
+        return self.spark.catalog.getTable(self.qualified(table)).tableType == "EXTERNAL"
+
     def _create(self, table: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.qualified(table), format="parquet")
 

@@ -1,8 +1,9 @@
 """Tables of one namespace, with a replace that never loses the old table to a failed load."""
 
+import hashlib
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripdock import storage
+from tripdock.concurrency import map_concurrently
 from tripdock.errors import SchemaError
 from tripdock.frames import local_frame, union_all
 from tripdock.functions.sql_text import identifier
-from tripdock.operators.selection import shape
 
 _WORKING_NAME = re.compile(r".*__[0-9a-f]{12}", re.IGNORECASE)
 
@@ -23,6 +24,11 @@ def working_name(table: str) -> str:
     return f"{table[:48]}__{storage.unique_suffix()}"
 
 
+def _previous_name(table: str) -> str:
+    """The working name under which a table waits while its successor takes its place."""
+    return f"{table[:48]}__{hashlib.sha256(table.lower().encode()).hexdigest()[:12]}"
+
+
 class Database(ABC):
     """What a load needs from its target, whether that is Spark's catalog or a JDBC database."""
 
@@ -51,13 +57,15 @@ class Database(ABC):
         return sorted(name for name in names if not _WORKING_NAME.fullmatch(name))
 
     def inventory(self) -> DataFrame:
-        """One row per table: ``table_name``, ``n_rows`` and ``n_columns``."""
-        shapes = [
-            shape(self.read(name)).select(F.lit(name).alias("table_name"), "*")
-            for name in self.table_names()
-        ]
-        schema = "table_name string, n_rows bigint, n_columns bigint"
-        return union_all(shapes or [local_frame(self.spark, [], schema)])
+        """One row per table: ``table_name``, ``n_rows`` and ``n_columns``, from one grouped scan."""
+        names = self.table_names()
+        tables = dict(zip(names, map_concurrently(self.read, names), strict=True))
+        widths = [(name, 0, len(rows.columns)) for name, rows in tables.items()]
+        listed = local_frame(self.spark, widths, "table_name string, n bigint, width bigint")
+        ones = [rows.select(F.lit(name), F.lit(1), F.lit(0)) for name, rows in tables.items()]
+        counted = union_all(rows.toDF(*listed.columns) for rows in [listed, *ones])
+        totals = F.sum("n").alias("n_rows"), F.max("width").alias("n_columns")
+        return counted.groupBy("table_name").agg(*totals)
 
     def drop(self, table: str) -> None:
         """Drop a table if it exists. The files of an external table stay."""
@@ -67,27 +75,32 @@ class Database(ABC):
         """Create a table without rows, in place of any table of that name."""
         self.replace(table, local_frame(self.spark, [], schema))
 
-    def replace(
-        self, table: str, rows: DataFrame, verify: Callable[[], None] | None = None
-    ) -> None:
+    def replace(self, table: str, rows: DataFrame) -> None:
         """Give a table the schema and the rows of ``rows``.
 
-        They are written under another name first. If that fails, or ``verify`` then raises, the
-        old table stays as it is.
+        They are written under another name first. If that fails, the old table stays as it is.
         """
+        self.recover(table)
         with self._staged(table, rows) as staged:
-            if verify:
-                verify()
             if self.exists(table):
                 self._swap(staged, table)
             else:
                 self._rename(staged, table)
 
+    def recover(self, table: str) -> bool:
+        """Whether a table exists, after undoing a ``replace`` that died between its two renames."""
+        if self.exists(table):
+            return True
+        if was_set_aside := self.exists(_previous_name(table)):
+            self._rename(_previous_name(table), table)
+        return was_set_aside
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows by column name, keeping duplicates.
 
         Columns that the rows lack are null. One that the table lacks raises ``SchemaError``.
         """
+        self.recover(table)
         schema = self.read(table).schema
         given = {name.lower() for name in rows.columns}
         if unknown := given.difference(name.lower() for name in schema.names):
@@ -110,7 +123,8 @@ class Database(ABC):
             self.drop(staged)
 
     def _swap(self, staged: str, table: str) -> None:
-        previous = working_name(table)
+        previous = _previous_name(table)
+        self.drop(previous)
         self._rename(table, previous)
         try:
             self._rename(staged, table)

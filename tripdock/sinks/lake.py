@@ -1,6 +1,6 @@
 """The Parquet lake: one object per feed and month, under a key that the month decides."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +40,17 @@ class Lake:
         """Store rows at a key in place of what was there, which survives a failed write."""
         replace_folder(rows, self.path(key))
 
-    def write_month(self, feed: Feed, period: str, rows: DataFrame, run: str) -> None:
+    def write_month(
+        self,
+        feed: Feed,
+        period: str,
+        rows: DataFrame,
+        run: str,
+        before_signing: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Replace a month. It counts as finished only once ``before_signing`` has returned too."""
         self.write(feed.lake_key.of(period), rows)
+        before_signing()
         self._sign(feed, [period], run)
 
     def write_months(self, feed: Feed, periods: Sequence[str], rows: DataFrame, run: str) -> None:
@@ -49,14 +58,10 @@ class Lake:
         replace_folders(rows, "period", {p: self.month_path(feed, p) for p in periods})
         self._sign(feed, periods, run)
 
-    def add_batch(
-        self, feed: Feed, periods: Sequence[str], rows: DataFrame, run: str, batch_name: str
-    ) -> None:
-        """Add a stream's batch to the months in the rows' ``period``. A replay adds nothing."""
-        part = f"batch={batch_name}"
-        folders = {period: storage.join(self.month_path(feed, period), part) for period in periods}
-        replace_folders(rows, "period", folders)
-        self._sign(feed, periods, run)
+    def add_batch(self, feed: Feed, period: str, rows: DataFrame, run: str, name: str) -> None:
+        """Add a stream's batch to a month, under the batch's ``name``. A replay adds nothing."""
+        replace_folder(rows, storage.join(self.month_path(feed, period), f"batch={name}"))
+        self._sign(feed, [period], run)
 
     def month_path(self, feed: Feed, period: str) -> str:
         return self.path(feed.lake_key.of(period))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdock import storage
+from tripdock.frames import local_frame
 from tripdock.functions.cells import STRING, struct_of
 from tripdock.sinks.folders import replace_folder, replace_folders
 from tripdock.sources.parquet import read_if_present
@@ -36,6 +37,16 @@ class RejectStore:
             folders = {_digest(name): self._file_folder(name) for name in file_names}
             replace_folders(routed, "digest", folders, create_empty=False)
 
+    def clear_files(self, file_names: Sequence[str]) -> None:
+        """Leave these files without rejects. No job runs for one that never had any."""
+        for folder in map(self._file_folder, file_names):
+            if storage.exists(self.spark, folder):
+                local_frame(self.spark, [], REJECT_SCHEMA).write.parquet(folder, mode="overwrite")
+
+    def add_to_file(self, rejected: DataFrame, file_name: str, batch_name: str) -> None:
+        """Add a stream's batch to a file's rejects, which its next full load replaces."""
+        replace_folder(rejected, storage.join(self._file_folder(file_name), f"batch-{batch_name}"))
+
     def replace_batch(self, rejected: DataFrame, batch_name: str) -> None:
         """Store ``rejected`` as the only rejects of a stream's batch."""
         rejected.write.parquet(storage.join(self.root, f"batch-{batch_name}"), mode="overwrite")

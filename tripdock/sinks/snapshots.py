@@ -31,9 +31,10 @@ class SnapshotTable:
         folders = (storage.parent(marker.path) for marker in storage.glob(self.spark, pattern))
         return self._snapshot(max((int(f.rpartition("=")[2]) for f in folders), default=None))
 
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Insert the changed rows, in place of any rows with their keys."""
-        kept = self._before(batch_id).join(changed, list(self.keys), "left_anti")
+    def upsert(self, changed: DataFrame, batch_id: int, outdated: DataFrame | None = None) -> None:
+        """Insert the changed rows, in place of those with their keys or that match ``outdated``."""
+        outdated = changed.select(*self.keys) if outdated is None else outdated
+        kept = self._before(batch_id).join(outdated, outdated.columns, "left_anti")
         self._commit(kept.unionByName(changed), batch_id)
 
     def accumulate(self, partial: DataFrame, batch_id: int, merges: Sequence[Column]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripdock.errors import SchemaError
 from tripdock.frames import local_frame
 from tripdock.functions.periods import date_of
-from tripdock.functions.sql_text import literal
+from tripdock.functions.sql_text import identifier, literal
 from tripdock.sinks.catalog import CatalogDatabase
 
 DAY = "pickup_date"
@@ -29,7 +29,8 @@ class DayTable:
     """A table with a partition per day of ``time_column``. Rows without a time share one.
 
     If the rows have a ``file_name``, each day is divided further by that source. A source can then
-    be added or replaced without reading or rewriting any row of another.
+    be added or replaced without reading or rewriting any row of another. Rows that went through
+    ``hiding_source`` are divided in the same way, but the table gains no column for it.
     """
 
     database: CatalogDatabase
@@ -41,7 +42,7 @@ class DayTable:
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the table's schema and rows. A failed rebuild changes nothing."""
-        by_source = SOURCE in rows.columns
+        by_source = SOURCE in rows.columns or SOURCE_ID in rows.columns
         partition_by = [DAY, SOURCE_ID] if by_source else [DAY]
         self.database.replace_partitioned(self.name, self._arranged(rows), partition_by)
         if by_source:
@@ -97,30 +98,29 @@ class DayTable:
             self._spark.sql(f"ALTER TABLE {stored} DROP {specs}")
         self._remember(stored, ids)
 
-    def add_batch(self, rows: DataFrame, batch_name: str) -> None:
-        """Add a stream's batch as a source of its own, so that a replay adds nothing."""
-        self._overwrite_partitions(self._stored_by_source(), rows, F.lit(batch_name))
-
     @property
     def _spark(self) -> SparkSession:
         return self.database.spark
 
-    def _with_partition(self, rows: DataFrame, source: Column | str = SOURCE) -> DataFrame:
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         dated = rows.withColumn(DAY, date_of(F.col(self.time_column)))
-        return dated.withColumn(SOURCE_ID, F.xxhash64(source)) if SOURCE in rows.columns else dated
+        return dated.withColumn(SOURCE_ID, F.xxhash64(SOURCE)) if SOURCE in rows.columns else dated
 
-    def _arranged(self, rows: DataFrame, source: Column | str = SOURCE) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns and bring each day's rows together for few, large files.
 
         Unlike a repartition by day, a rebalance spreads an oversized day over many tasks.
         """
-        return self._with_partition(rows, source).hint("rebalance", DAY)
+        return self._with_partition(rows).hint("rebalance", DAY)
 
-    def _overwrite_partitions(
-        self, stored: str, rows: DataFrame, source: Column | str = SOURCE
-    ) -> None:
-        arranged = self._arranged(rows, source).select(self._spark.table(stored).columns)
-        arranged.write.insertInto(stored, overwrite=True)
+    def _overwrite_partitions(self, stored: str, rows: DataFrame) -> None:
+        """Columns that the rows lack are null. One that the table lacks raises ``SchemaError``."""
+        arranged, columns = self._arranged(rows), self._spark.table(stored).columns
+        given = {name.lower() for name in arranged.columns}
+        if unknown := given.difference([SOURCE], map(str.lower, columns)):
+            raise SchemaError(f"{self.name} has no columns {sorted(unknown)}, so rebuild it")
+        chosen = [identifier(name) if name.lower() in given else "NULL" for name in columns]
+        arranged.selectExpr(*chosen).write.insertInto(stored, overwrite=True)
 
     def _partitions_filled_by(self, rows: DataFrame) -> set[Partition]:
         filled = self._with_partition(rows).select(DAY, SOURCE_ID).distinct()
@@ -148,6 +148,13 @@ class DayTable:
         return stored
 
 
+def hiding_source(rows: DataFrame, source: str) -> DataFrame:
+    """Rows for ``DayTable.rebuild``, divided by the file names in ``source`` but without them."""
+    if taken := {DAY, SOURCE, SOURCE_ID}.intersection(rows.columns):
+        raise SchemaError(f"The warehouse uses the column names {sorted(taken)} itself")
+    return rows.withColumn(SOURCE_ID, F.xxhash64(source)).drop(source)
+
+
 def _wall_clock(time: datetime) -> Column:
     if time.tzinfo is not None:
         raise ValueError("Trip times have no zone, so a bound must not have one either")

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,36 @@ def read_drifted(
     than the common ones: text is then parsed cell by cell, and a type that would have to be
     narrowed raises ``SchemaError``.
     """
-    schemas = run_each(spark, lambda path: _scan(spark.read, [path]).schema, datasets)
+    return read_widened(spark, schemas_of(spark, datasets), column_types)
+
+
+def datasets_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder that are a file or hold any."""
+    entries = storage.list_entries(spark, folder)
+    return [entry.path for entry in entries if any(storage.list_files(spark, entry.path))]
+
+
+def schemas_of(spark: SparkSession, datasets: Sequence[str]) -> dict[str, StructType]:
+    return run_each(spark, lambda path: _scan(spark.read, [path]).schema, datasets)
+
+
+def merged_schema(schemas: Iterable[StructType]) -> StructType:
+    """All columns of the schemas, by name. Raises ``SchemaError`` if one has two types."""
+    merged = {}
+    for field in chain.from_iterable(schemas):
+        first = merged.setdefault(field.name.lower(), field)
+        if first.dataType != field.dataType:
+            kinds = " and as ".join(each.dataType.simpleString() for each in (first, field))
+            raise SchemaError(f"{field.name} is stored as {kinds}")
+    return StructType(list(merged.values()))
+
+
+def read_widened(
+    spark: SparkSession,
+    schemas: Mapping[str, StructType],
+    column_types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """``read_drifted`` for datasets whose schemas are known."""
     groups: dict[StructType, list[str]] = defaultdict(list)
     for path, schema in schemas.items():
         groups[schema].append(path)

@@ -1,87 +1,79 @@
 """Loading every monthly file that has landed in a folder into the lake, exactly once."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 
-from tripdock import storage
-from tripdock.errors import SourceError
+from tripdock.concurrency import map_concurrently, run_each
+from tripdock.errors import SchemaError, SourceError
 from tripdock.feeds import Feed
-from tripdock.frames import union_all
-from tripdock.operators.record_parsing import MALFORMED, parser_options, text_schema
-from tripdock.plans.intake import take_and_divide
+from tripdock.frames import local_frame
+from tripdock.plans.intake import take_files
 from tripdock.sinks.lake import Lake
-from tripdock.sources.csv_files import FILE_NAME, SPLIT_BYTES, CsvFiles
+from tripdock.sinks.rejects import REJECT_SCHEMA
+from tripdock.sources.csv_files import FILE_NAME, CsvFiles
 from tripdock.sources.csv_location import as_path
-from tripdock.sources.csv_reader import needs_splitting
 from tripdock.sources.monthly import MonthlySource
 from tripdock.sources.web import is_web_url
-from tripdock.streaming.runner import BatchReport, entry_name, file_stream, run_available
+from tripdock.streaming.runner import BatchReport, run_on_new_files
 
-RUN = "catch-up"
+log = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+RUN = "catch-up"
+UNUSABLE_REASON = "unusable file"
 
 
 def catch_up(
-    lake: Lake,
-    source: MonthlySource,
-    files_per_batch: int | None = None,
-    split_bytes: int = SPLIT_BYTES,
+    lake: Lake, source: MonthlySource, files_per_batch: int | None = None
 ) -> list[BatchReport]:
     """Load the feed's files that have landed since the last run, then stop.
 
-    The stream's checkpoint lies in the lake, so the two can't get out of step. Parts of a month
-    may land at different times. A month that a batch job has loaded is left alone, and a corrected
-    file under a known name needs a backfill. ``split_bytes`` must stay the same from run to run.
+    The stream's checkpoint lies in the lake, so the two can't get out of step. Files are checked
+    and read as by the batch loads. One that is not the feed's, such as an error page, is logged,
+    noted among the rejects and passed over. Parts of a month may land at different times. A month
+    that a batch job has loaded is left alone, and a corrected file under a known name needs a
+    backfill.
     """
     if is_web_url(source.root):
         raise SourceError(f"{source.root} can't be watched; only a folder can")
-    spark, feed, folder = lake.spark, source.feed, as_path(source.root)
-    file_name = entry_name(spark, folder)
-    is_large = F.lit(feed.multiline) & needs_splitting(split_bytes)
-    is_wanted = feed.file_name.matches(file_name)
-
-    def store_records(records: DataFrame, batch_id: int) -> None:
-        _store(lake, feed, records, f"{feed}-{batch_id}")
-
-    def store_large_parts(parts: DataFrame, batch_id: int) -> None:
-        scans = [
-            CsvFiles.locate(spark, paths, split_bytes=split_bytes)
-            .records(feed.column_types)
-            .withColumn(FILE_NAME, F.lit(name))
-            for name, paths in parts.groupBy(FILE_NAME).agg(F.collect_list("path")).collect()
-        ]
-        if scans:
-            _store(lake, feed, union_all(scans), f"{feed}-large-{batch_id}")
-
-    records = (
-        file_stream(spark, text_schema([*feed.columns, MALFORMED]), files_per_batch)
-        .options(header=True, enforceSchema=False, multiLine=feed.multiline, **parser_options())
-        .csv(storage.escape_glob(folder))
-        .where(is_wanted & ~is_large)
-        .withColumn(FILE_NAME, file_name)
-    )
-    reports = run_available(records, lake.path(f"checkpoints/{feed}"), store_records)
-
-    # A stream would parse a large multi-line file in one task. Such files are only discovered by
-    # a second stream, and then read in splits.
-    if feed.multiline and storage.total_size(spark, folder) > split_bytes:
-        parts = (
-            file_stream(spark, _LISTING_SCHEMA, files_per_batch)
-            .load(storage.escape_glob(folder), format="binaryFile")
-            .where(is_wanted & is_large)
-            .select("path", file_name.alias(FILE_NAME))
-        )
-        reports += run_available(parts, lake.path(f"checkpoints/{feed}-large"), store_large_parts)
-    return reports
-
-
-def _store(lake: Lake, feed: Feed, records: DataFrame, batch_name: str) -> None:
-    runs = lake.finished_months(feed)
-    loaded_otherwise = [feed.file_name.of(period) for period, run in runs.items() if run != RUN]
-    new_records = records.where(~F.col(FILE_NAME).isin(loaded_otherwise))
-    with take_and_divide(new_records, feed.column_types) as intake:
-        lake.rejects.replace_batch(intake.rejected, batch_name)
-        periods = [feed.file_name.period_in(name) for name in intake.file_names]
-        period = feed.file_name.leading_period(F.col(FILE_NAME)).alias("period")
-        lake.add_batch(feed, periods, intake.rows.select(period, *feed.columns), RUN, batch_name)
+    spark, feed = lake.spark, source.feed
+
+    def load(parts: dict[str, list[str]], batch_id: int) -> int:
+        runs = lake.finished_months(feed)
+        landed = filter(None, map(feed.file_name.period_in, parts))
+        due = [period for period in landed if runs.get(period, RUN) == RUN]
+
+        def add(period: str) -> int:
+            return _add(lake, feed, period, parts[feed.file_name.of(period)], f"{feed}-{batch_id}")
+
+        return sum(run_each(spark, add, due).values())
+
+    checkpoint = lake.path(f"checkpoints/{feed}")
+    return run_on_new_files(spark, as_path(source.root), checkpoint, load, files_per_batch)
+
+
+def _add(lake: Lake, feed: Feed, period: str, parts: Sequence[str], batch_name: str) -> int:
+    """Add the usable parts to their month, and return the number of records in them."""
+    spark, name = lake.spark, feed.file_name.of(period)
+
+    def complaint_about(part: str) -> str | None:
+        try:
+            CsvFiles.locate(spark, [part]).require_columns(feed.columns)
+        except (SourceError, SchemaError) as error:
+            log.warning("%s is passed over: %s", part, error)
+            return str(error)
+        return None
+
+    complaints = dict(zip(parts, map_concurrently(complaint_about, parts), strict=True))
+    if refusals := [(name, UNUSABLE_REASON, text) for text in complaints.values() if text]:
+        refused = local_frame(spark, refusals, REJECT_SCHEMA)
+        lake.rejects.add_to_file(refused, name, f"{batch_name}-unusable")
+    if not (usable := [part for part in parts if not complaints[part]]):
+        return 0
+    with take_files(CsvFiles.locate(spark, usable), feed) as intake:
+        lake.add_batch(feed, period, intake.rows.drop(FILE_NAME), RUN, batch_name)
+        if intake.counts().n_rejected:
+            rejected = intake.rejected.withColumn(FILE_NAME, F.lit(name))
+            lake.rejects.add_to_file(rejected, name, batch_name)
+        return intake.report(feed.lake_key.of(period)).n_read

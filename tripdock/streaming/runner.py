@@ -1,11 +1,11 @@
 """Running a stream over everything that is waiting, batch by batch."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from tripdock import storage
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 2
+MAX_FILES_PER_BATCH = 10_000
+
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,30 @@ def parquet_stream(
     return file_stream(spark, schema, files_per_batch).parquet(storage.escape_glob(folder))
 
 
-def entry_name(spark: SparkSession, folder: str) -> Column:
-    """The name of the folder's entry that a row was read from: a file, or a folder of parts."""
-    depth = storage.depth(storage.uri_of(spark, folder)) + 1
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", depth), "/", -1)
+def run_on_new_files(
+    spark: SparkSession,
+    folder: str,
+    checkpoint: str,
+    handle_files: Callable[[dict[str, list[str]], int], int],
+    files_per_batch: int | None = None,
+) -> list[BatchReport]:
+    """``run_available`` on the names of the files that have landed below a folder.
+
+    The handler gets a batch's paths by the folder's entry that they belong to, which is a file or
+    a folder of parts. It reads them as a batch job would, and returns the number of their rows.
+    """
+    depth, n_rows = storage.depth(storage.qualify(spark, folder)), {}
+
+    def handle_batch(listing: DataFrame, batch_id: int) -> None:
+        entries = defaultdict(list)
+        for (path,) in sorted(listing.collect()):
+            entries[path.split("/")[depth]].append(path)
+        n_rows[batch_id] = handle_files(entries, batch_id)
+
+    reader = file_stream(spark, _LISTING_SCHEMA, files_per_batch or MAX_FILES_PER_BATCH)
+    files = reader.load(storage.escape_glob(folder), "binaryFile", ignoreMissingFiles=True)
+    reports = run_available(files.select("path"), checkpoint, handle_batch)
+    return [replace(report, n_rows=n_rows[report.batch_id]) for report in reports]
 
 
 def run_available(

@@ -1,5 +1,6 @@
 """Keeping a warehouse table and its daily totals current as objects land in the lake."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,23 +8,25 @@ from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.feeds import Feed
-from tripdock.frames import cached, local_frame
+from tripdock.frames import local_frame, union_all
 from tripdock.functions.periods import date_of
-from tripdock.plans.to_warehouse import warehouse_table
+from tripdock.plans.to_warehouse import source_file_of, warehouse_table
 from tripdock.sinks.catalog import CatalogDatabase
 from tripdock.sinks.lake import Lake
 from tripdock.sinks.snapshots import SnapshotTable
 from tripdock.sinks.warehouse import DAY, SOURCE, DayTable
-from tripdock.streaming.runner import BatchReport, entry_name, parquet_stream, run_available
+from tripdock.sources.parquet import read_if_present
+from tripdock.streaming.runner import BatchReport, run_on_new_files
 
 
 @dataclass(frozen=True)
 class WarehouseStream:
-    """Takes the place of the daily rebuild for a lake that only gains objects.
+    """Takes the place of the daily rebuild.
 
     There is no watermark, so no row is too late for its own day. The checkpoint and the totals
-    lie below ``state_root``. An object that is replaced in the lake counts as new rows, so after a
-    backfill start over with a new table and a new ``state_root``.
+    lie below ``state_root``. Whenever a file lands in an object, the object as it then is
+    replaces its earlier rows and totals. So a backfill of the lake carries through, and a replay
+    changes nothing.
     """
 
     lake: Lake
@@ -36,13 +39,12 @@ class WarehouseStream:
         return warehouse_table(self.database, self.feed.lake_prefix, self.feed.pickup_column)
 
     def run(self, files_per_batch: int | None = None) -> list[BatchReport]:
-        """Append the rows of the objects that have landed since the last run, then stop."""
+        """Take in the objects that have landed or changed since the last run, then stop."""
         spark, prefix = self.lake.spark, self.lake.path(self.feed.lake_prefix)
-        objects = parquet_stream(spark, prefix, self.feed.schema, files_per_batch)
-        rows = objects.withColumn(SOURCE, entry_name(spark, prefix))
         if not self.table.exists():
-            self.table.rebuild(local_frame(spark, [], rows.schema))
-        return run_available(rows, storage.join(self.state_root, "checkpoint"), self._append)
+            self.table.rebuild(self._rows_of([]))
+        checkpoint = storage.join(self.state_root, "checkpoint")
+        return run_on_new_files(spark, prefix, checkpoint, self._take_in, files_per_batch)
 
     def daily_totals(self) -> DataFrame:
         """Per ``pickup_date``: ``n_rows``, the ``n_objects`` they came from, and the takings."""
@@ -62,10 +64,20 @@ class WarehouseStream:
         folder = storage.join(self.state_root, "totals")
         return SnapshotTable(self.lake.spark, folder, schema, [DAY, SOURCE])
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
+    def _take_in(self, landed: dict[str, list[str]], batch_id: int) -> int:
+        rows, sources = self._rows_of(landed), [source_file_of(name) for name in landed]
+        self.table.replace_sources(rows, sources)
         day = date_of(F.col(self.feed.pickup_column)).alias(DAY)
         amount = F.sum("total_amount").alias("total_amount")
-        with cached(batch):
-            self.table.add_batch(batch, f"batch {batch_id}")
-            totals = batch.groupBy(day, SOURCE).agg(F.count("*").alias("n_rows"), amount)
-            self._totals.accumulate(totals, batch_id, [F.sum("n_rows").alias("n_rows"), amount])
+        totals = rows.groupBy(day, SOURCE).agg(F.count("*").alias("n_rows"), amount)
+        outdated = local_frame(self.lake.spark, zip(sources), f"{SOURCE} string")
+        self._totals.upsert(totals, batch_id, outdated)
+        return rows.count()
+
+    def _rows_of(self, objects: Iterable[str]) -> DataFrame:
+        spark, prefix, schema = self.lake.spark, self.feed.lake_prefix, self.feed.schema
+        frames = [local_frame(spark, [], schema).withColumn(SOURCE, F.lit(None).cast("string"))]
+        for name in objects:
+            rows = read_if_present(spark, self.lake.path(f"{prefix}/{name}"), schema)
+            frames.append(rows.withColumn(SOURCE, F.lit(source_file_of(name))))
+        return union_all(frames)
