@@ -57,7 +57,7 @@ class Database(ABC):
         return sorted(name for name in names if not _WORKING_NAME.fullmatch(name))
 
     def inventory(self) -> DataFrame:
-        """One row per table: ``table_name``, ``n_rows`` and ``n_columns``, from one grouped scan."""
+        """One row per table: ``table_name``, ``n_rows`` and ``n_columns``, in one grouped scan."""
         names = self.table_names()
         tables = dict(zip(names, map_concurrently(self.read, names), strict=True))
         widths = [(name, 0, len(rows.columns)) for name, rows in tables.items()]
