@@ -86,7 +86,8 @@ def test_junk_made_of_unseen_words_is_dropped_and_odd_rows_are_scored(spark):
     taught = labels(spark, [(n, n % 2) for n in range(40)], "quality")
     model = train_quality_model(documents(spark, rows), taught)
     good = [(1, prose(50, 40)), (1, prose(50, 40)), (None, prose(51, 9000))]
-    assert_unchanged_rows(drop_low_quality(documents(spark, [*good, (1, shouted(52))]), model), good)
+    docs = documents(spark, [*good, (1, shouted(52))])
+    assert_unchanged_rows(drop_low_quality(docs, model), good)
 
     scored = score_quality(documents(spark, odd_rows()), model)
     assert len(scored.columns) == 2 + len(CLASHING)

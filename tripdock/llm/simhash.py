@@ -103,7 +103,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     with storage.scratch_folder(spark) as scratch:
         distinct = stored(totals(rows, "fingerprint", first=F.min(_precedence())), scratch)
         roots = component_roots(link_fingerprints(distinct, max_distance), scratch)
-        rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")), scratch)
         led = rooted.join(totals(rooted, "root", leader=F.min("first")), "root")
         return rows.join(stored(led.select("fingerprint", "leader")), "fingerprint")

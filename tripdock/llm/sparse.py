@@ -1,4 +1,4 @@
-"""Hashed feature vectors of a batch of texts, and the FTRL-proximal updates that learn from them."""
+"""Hashed feature vectors of texts, and the FTRL-proximal updates that learn from them."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -20,7 +20,7 @@ class SparseRows:
 
     @classmethod
     def counting(cls, found: Iterable[tuple[np.ndarray, np.ndarray]], n_rows: int) -> Self:
-        """How often each row has each feature, from arrays of rows and of features found in them."""
+        """How often each row has each feature, from arrays of rows and the features in them."""
         keys = np.concatenate([rows << 32 | features.view(np.int64) for rows, features in found])
         keys.sort()
         runs = run_bounds(keys)

@@ -13,8 +13,8 @@ _LONG_WORD = 48
 
 def _byte_classes(punctuation: int) -> bytes:
     single = [bytes([value]) for value in range(128)]
-    ascii_classes = [0 if byte.isspace() else 1 if byte.isalnum() else punctuation for byte in single]
-    return bytes(ascii_classes + [1] * 128)
+    classes = [0 if byte.isspace() else 1 if byte.isalnum() else punctuation for byte in single]
+    return bytes(classes + [1] * 128)
 
 
 # Ways to split a text. A word is a run of bytes of one class, and class 0 only separates.
