@@ -1,4 +1,5 @@
 import math
+import pickle
 
 import numpy as np
 import pytest
@@ -114,6 +115,7 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spa
     rows += [(None, None, "la"), (1, "123", "la")]
     model = train_language_model(local_frame(spark, rows, "doc_id long, text string, lang string"))
     assert model.languages == ["el", "la", "ru"] and model.temperature != 1
+    model = pickle.loads(pickle.dumps(model))
 
     asked = [*odd_rows(), (1, "ΑΒΓ ΔΕΖ"), (2, "где же"), (3, "12 + 3 🙂")]
     found = {row.doc_id: row for row in identify_language(documents(spark, asked), model).collect()}

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +51,7 @@ def train_language_model(
     labelled = docs.select("doc_id", F.col("text").cast("string"), label).dropna(subset="label")
     frequencies = document_frequencies(labelled, character_gram_counts, _N_FEATURES)
     rarity = 1 + np.log((1 + labelled.count()) / (1 + frequencies))
-    vectorize = partial(_tf_idf, spark.sparkContext.broadcast(rarity))
+    vectorize = partial(_tf_idf, rarity)
 
     with storage.scratch_folder(spark) as scratch:
         sample = sample_examples(labelled, labelled, max_examples)
@@ -108,9 +107,9 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _tf_idf(rarity: Broadcast, texts: Sequence[bytes]) -> SparseRows:
+def _tf_idf(rarity: np.ndarray, texts: Sequence[bytes]) -> SparseRows:
     counts = character_gram_counts(texts)
-    weighted = (1 + np.log(counts.values)) * rarity.value[counts.features]
+    weighted = (1 + np.log(counts.values)) * rarity[counts.features]
     return counts.with_values(weighted).normalized()
 
 
