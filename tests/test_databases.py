@@ -191,3 +191,10 @@ def test_a_partitioned_table_can_be_appended_to_and_dropped(spark, database, tri
     assert database.inventory().collect() == [("trips", 6, 4)]
     database.drop("trips")
     assert files_below(spark.catalog.getDatabase(database.namespace).locationUri) == {}
+
+
+def test_an_external_table_has_the_columns_of_all_its_objects(database, lake, trips):
+    lake.write("cab/january.parquet", trips.select("trip_id"))
+    lake.write("cab/march.parquet", trips.select("flag", "trip_id"))
+    database.register_external("trips", lake.path("cab"))
+    assert database.read("trips").columns == ["trip_id", "flag"]

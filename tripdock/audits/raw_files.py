@@ -36,8 +36,9 @@ def raw_file_records(
     block = F.greatest(F.floor((F.col("line_no") - F.col("first")) / F.col("span")), F.lit(0))
 
     def records_under(header: str) -> DataFrame:
+        chosen = files.where(F.col("header") == header).drop("header")
         blocks = (
-            join_lookup(lines, files.where(F.col("header") == header), "file_id", "line_no")
+            join_lookup(lines, chosen, "file_id", "line_no")
             .withColumns({"path": F.col("file_id").cast("string"), "block": block})
             .repartition("path", "block")
             .sortWithinPartitions("path", "block", "line_no")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tripdock import storage
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_CHARACTERS = 32 << 20
 
 
 def local_frame(
@@ -27,9 +28,11 @@ def local_frame(
 def lookup_frame(
     spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
 ) -> DataFrame:
-    """A ``local_frame`` to join against, broadcast unless it has too many rows for that."""
+    """A ``local_frame`` to join against, broadcast unless it has too many rows or too much text."""
     frame = local_frame(spark, rows, schema)
-    return F.broadcast(frame) if len(rows) <= MAX_BROADCAST_ROWS else frame
+    n_characters = sum(len(cell) for row in rows for cell in row if isinstance(cell, str))
+    is_small = len(rows) <= MAX_BROADCAST_ROWS and n_characters <= MAX_BROADCAST_CHARACTERS
+    return F.broadcast(frame) if is_small else frame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -57,7 +57,8 @@ def rebuild_from_lake(
     if not schemas and not schema:
         raise MissingSource(f"{folder} holds no objects")
     rows = read_widened(spark, schemas)
-    absent = [field for field in schema or [] if field.name.lower() not in rows.columns]
+    present = {name.lower() for name in rows.columns}
+    absent = [field for field in schema or [] if field.name.lower() not in present]
     rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
     if time_column.lower() not in map(str.lower, rows.columns):
         raise SchemaError(f"No object under {folder} has the column {time_column}")

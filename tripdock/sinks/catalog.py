@@ -11,7 +11,7 @@ from tripdock import storage
 from tripdock.errors import SchemaError
 from tripdock.functions.sql_text import identifier, literal
 from tripdock.sinks.database import Database, working_name
-from tripdock.sources.parquet import datasets_in, merged_schema, schemas_of
+from tripdock.sources.parquet import schema_below
 
 _STORED_IN = "tripdock.stored_in"
 _CURRENT_DATABASE_LOCK = threading.Lock()
@@ -92,13 +92,12 @@ class CatalogDatabase(Database):
         """Make all Parquet files at or below a path queryable as a table. Nothing is copied.
 
         Registering again is safe and picks up new files, a new path or a new schema. Without a
-        ``schema`` the table has the columns of all entries of the folder, and one that they store
-        in different types raises ``SchemaError``.
+        ``schema`` the table has the columns of all the files, and one that they store in different
+        types raises ``SchemaError``.
         """
         name, location = self.qualified(table), storage.qualify(self.spark, path)
         if schema is None:
-            datasets = datasets_in(self.spark, location) or [location]
-            schema = merged_schema(schemas_of(self.spark, datasets).values())
+            schema = schema_below(self.spark, location)
         if self.exists(table):
             if not self._is_external(table):
                 raise SchemaError(f"{table} exists and is not an external table")

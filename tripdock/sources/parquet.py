@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,6 +68,16 @@ def merged_schema(schemas: Iterable[StructType]) -> StructType:
     return StructType(list(merged.values()))
 
 
+def schema_below(spark: SparkSession, folder: str) -> StructType:
+    """The ``merged_schema`` of all files below a folder, from one job unless they conflict."""
+    try:
+        return _scan(spark.read.option("mergeSchema", True), [folder]).schema
+    except Py4JJavaError:
+        # Spark's complaint prints two whole schemas. This one names the column.
+        merged_schema(schemas_of(spark, datasets_in(spark, folder)).values())
+        raise
+
+
 def read_widened(
     spark: SparkSession,
     schemas: Mapping[str, StructType],
@@ -130,10 +141,10 @@ def _scan_with_uri(spark: SparkSession, paths: Sequence[str], schema: StructType
 
 
 def _common_types(schemas: Iterable[StructType]) -> dict[str, str]:
-    seen = defaultdict(set)
-    for schema in schemas:
-        for field in schema:
-            seen[field.name.lower()].add(field.dataType.simpleString())
+    spellings, seen = {}, defaultdict(set)
+    for field in chain.from_iterable(schemas):
+        name = spellings.setdefault(field.name.lower(), field.name)
+        seen[name].add(field.dataType.simpleString())
     return {name: widest_type(types) for name, types in seen.items()}
 
 
