@@ -1,10 +1,11 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 import string
+import struct
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,9 +22,10 @@ ID_TYPE = np.dtype("<u4")
 # Enough text for most of its words to come up more than once.
 ENCODING_CHUNK_BYTES = 1 << 21
 
-_REMEMBERED_WORDS = 400_000
+# About 150 MB in each worker.
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 1024
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def default_tokenizer_file() -> str:
@@ -56,11 +58,12 @@ class _WordwiseEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts() if _splits_at_words(self._tokenizer) else None
+        self._model, self._stand_ins = self._tokenizer.model, _stand_ins()
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if self._cuts is None:
-            return self._encode_each(texts)
+            return [self._encode_whole(text) for text in texts]
         data, text_offsets = b"".join([*texts, b" "]), offsets_of([len(text) for text in texts])
         opens_word = np.empty(len(data), bool)
         opens_word[1:] = self._cuts[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
@@ -74,28 +77,43 @@ class _WordwiseEncoder:
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _ids_of(self, words: Sequence[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in words if word not in self._known]
-        self._known.update(zip(unknown, self._encode_each(unknown), strict=True))
-        ids = pa.array([self._known[word] for word in words], pa.large_binary())
-        for word in unknown:
-            if len(word) > _LONGEST_REMEMBERED:
-                del self._known[word]
+        recall = self._known.get
+        return pa.array([recall(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        """A word that the splitter would leave whole goes straight to the tokenizer's model."""
+        if _LATIN_WORD.fullmatch(word.decode(errors="replace")):
+            tokens = self._model.tokenize(word.decode("latin-1").translate(self._stand_ins))
+            ids = _packed([token.id for token in tokens])
+        else:
+            ids = self._encode_whole(word)
+        if len(self._known) >= _REMEMBERED_WORDS:
+            # Common words are met early, so the latest are the ones to forget.
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self._known.popitem()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = ids
         return ids
 
-    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for some in batched(decoded, _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode_whole(self, text: bytes) -> bytes:
+        decoded = [text.decode(errors="replace")]
+        return _packed(self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)[0].ids)
 
 
 _encoder = lru_cache(maxsize=1)(_WordwiseEncoder)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _stand_ins() -> str:
+    """The character by which a byte-level vocabulary spells each byte: itself, if printable."""
+    alphabet = ByteLevel.alphabet()
+    spare = iter(sorted(char for char in alphabet if ord(char) > 255))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
+
+
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
