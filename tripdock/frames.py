@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``where`` for a condition on costly columns.
+
+    The optimizer would push a filter below them, copying their expressions once for every mention.
+    """
+    return rows.select(F.inline(F.when(condition, F.array(F.struct("*")))))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for several actions. Blocks lost with an executor are computed again."""

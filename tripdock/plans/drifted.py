@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tripdock.concurrency import map_concurrently, run_each
 from tripdock.errors import SourceError
 from tripdock.feeds import Feed
+from tripdock.frames import where_computed
 from tripdock.functions.cells import STRING, TIMESTAMP
 from tripdock.functions.csv_lines import plain_name
 from tripdock.functions.periods import month_range
-from tripdock.operators.conform import MISFITS, conform, parse_columns
+from tripdock.operators.conform import MISFITS, RECORD_TEXT, conform, parse_columns
 from tripdock.operators.record_parsing import MALFORMED
 from tripdock.plans.intake import MALFORMED_REASON
 from tripdock.plans.to_lake import DEFAULT_RUN
@@ -120,7 +121,8 @@ def _load_month(
 
     with reporting_progress(lake.spark, file.name):
         records = files.cells(multiline=feed.multiline)
-        rows = parse_columns(records.where("cells IS NOT NULL").select(*map(cell, kept)), kept)
+        valid = where_computed(records.select("cells"), F.col("cells").isNotNull())
+        rows = parse_columns(valid.select(*map(cell, kept)), kept)
         times = records.select(MALFORMED, *map(cell, feed.time_columns))
         rejected = _rejected(times, feed, file.name)
 
@@ -133,8 +135,7 @@ def _load_month(
 
 def _rejected(records: DataFrame, feed: Feed, file_name: str) -> DataFrame:
     judged = conform(records, dict.fromkeys(feed.time_columns, TIMESTAMP))
-    is_malformed = F.col(MALFORMED).isNotNull()
-    reason = F.when(is_malformed, MALFORMED_REASON).otherwise(UNREADABLE_TIME_REASON)
-    found = judged.where(is_malformed | F.col(MISFITS).isNotNull())
+    reason = F.when(F.col(MALFORMED).isNull(), UNREADABLE_TIME_REASON).otherwise(MALFORMED_REASON)
     text = F.coalesce(MALFORMED, F.to_json(MISFITS))
-    return found.select(F.lit(file_name), reason, text).toDF(*REJECT_SCHEMA.names)
+    described = judged.select(F.lit(file_name), reason, text).toDF(*REJECT_SCHEMA.names)
+    return where_computed(described, F.col(RECORD_TEXT).isNotNull())

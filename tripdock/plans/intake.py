@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripdock.errors import MisfitError
 from tripdock.feeds import Feed
-from tripdock.frames import cached
+from tripdock.frames import cached, where_computed
 from tripdock.functions.sql_text import identifier, literal
 from tripdock.operators.conform import MISFITS, RECORD_TEXT, conform
 from tripdock.operators.record_parsing import IS_TIDY, MALFORMED
@@ -161,7 +161,7 @@ def _accepted(screened: DataFrame, strict: bool) -> DataFrame:
 
 
 def _rejected(screened: DataFrame) -> DataFrame:
-    return screened.where("reason IS NOT NULL").select(REJECT_SCHEMA.names)
+    return where_computed(screened.select(REJECT_SCHEMA.names), F.col("reason").isNotNull())
 
 
 def _count_columns() -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripdock import storage
 from tripdock.concurrency import run_each
 from tripdock.errors import MisfitError
-from tripdock.frames import local_frame
+from tripdock.frames import local_frame, where_computed
 from tripdock.functions.cells import STRING, common_type
 from tripdock.functions.sql_text import identifier
 from tripdock.operators.conform import parse_columns
@@ -172,7 +172,8 @@ def _examined(
 
 def _records(files: CsvFiles, columns: Sequence[str], multiline: bool) -> DataFrame:
     cells = [f"cells[{place}] AS {identifier(name)}" for place, name in enumerate(columns)]
-    records = files.cells(multiline=multiline).where(F.col(MALFORMED).isNull())
+    judged = files.cells(multiline=multiline).select("cells", FILE_NO)
+    records = where_computed(judged, F.col("cells").isNotNull())
     return records.selectExpr(*cells, f"{FILE_NO} AS {identifier(_ROUTE)}")
 
 
