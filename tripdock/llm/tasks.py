@@ -61,11 +61,11 @@ def map_texts(
 def map_files(
     files: DataFrame, n_files: int, transform: Callable[[dict], Iterable[list]], schema: str
 ) -> DataFrame:
-    """Turn each row, which stands for a file, into lists of columns. Each gets a task."""
+    """Turn each row, which has the ``name`` of a file, into lists of columns. Each gets a task."""
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for file in batch.to_pylist():
                 yield from transform(file)
 
-    return map_partitions(files.repartition(max(1, n_files)), per_partition, schema)
+    return map_partitions(files.repartitionByRange(max(1, n_files), "name"), per_partition, schema)
