@@ -1,6 +1,5 @@
 """Running the library's own Python over the Arrow batches of each partition."""
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -8,7 +7,7 @@ from pathlib import Path
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,16 +34,19 @@ def map_partitions(
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import the library, unless it already came as an archive."""
+    """Let the executors import the library, unless it already came as an archive.
+
+    The archive lies among the files that Spark serves to executors for the application's life.
+    """
     package = Path(__file__).parent
     with _SHIPPING_LOCK:
         if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        name = f"{package.name}-{storage.unique_suffix()}.zip"
+        path = Path(SparkFiles.getRootDirectory(), "archives", name)
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = storage.fresh_folder(spark, package.name) + ".zip"
-        storage.write_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(str(path))
         _SHIPPED_TO.add(spark.sparkContext)
