@@ -82,3 +82,18 @@ def test_a_report_is_written(spark, sample_dir, tmp_path):
 def test_a_refused_load_ends_with_status_one(lake, source, caplog):
     assert run("backfill", source=source, lake=lake.root, start="2021-02", end="2021-04") == 1
     assert "2021-03.csv is missing" in caplog.text
+
+
+def test_tables_catch_up_and_only_a_bad_month_is_a_failure(database, source):
+    months = {"source": source, "start": "2021-02", "end": "2021-04"}
+    assert run("catch-up-tables", namespace=database.namespace, **months) == 0
+    write_lines(source / YELLOW.file_name.of("2021-03"), [], "<html>")
+    assert run("catch-up-tables", namespace=database.namespace, **months) == 1
+    assert database.table_names() == ["yellow_taxi_2021_02"]
+
+
+def test_a_feed_is_loaded_by_its_name_and_time_columns(lake, database, tmp_path):
+    write_lines(tmp_path / "bike_tripdata_2021-01.csv", ["2021-01-05 10:00:00,,3"], "out,back,gear")
+    places = [f"--source={tmp_path}", f"--lake={lake.root}", f"--namespace={database.namespace}"]
+    assert main(["load-drifted", "--feed-name=bike", "--times", "out", "back", *places]) == 0
+    assert database.read("bike_taxi_tripdata_partitioned_table").first().gear == 3

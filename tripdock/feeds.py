@@ -33,8 +33,8 @@ class Feed:
     """A source that delivers one headered CSV file per month.
 
     ``column_types`` lists the file's columns in order. ``multiline`` says whether a quoted cell
-    may hold a line break; without that, an unclosed quote spoils only its own line and large
-    files are split without a look at their quotes.
+    may hold a line break; without that, every line is a record and large files need no search
+    for records that cross from one split into the next.
     """
 
     name: str
