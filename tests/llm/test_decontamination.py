@@ -40,6 +40,30 @@ def test_short_items_ties_and_odd_rows_are_marked_as_by_comparing_all_windows(sp
     assert_states(contamination(spark, folder), equivalent_sql(contamination), folder)
 
 
+def test_items_that_share_a_template_are_marked_as_by_comparing_all_windows(spark, tmp_path):
+    phrase = prose(20, 12)
+    items = [(n, f"{prose(100 + n, 3)} {phrase} {prose(200 + n, 3)}") for n in range(60)]
+    rows = [(n, f"{prose(300 + n, 9)} {phrase} {prose(400 + n, 9)}") for n in range(40)]
+    rows += [(50, f"{phrase} {prose(207, 3)}"), (51, f"{prose(108, 3)} {phrase} {prose(209, 3)}")]
+    write_table(tmp_path, "benchmark", items, item_id="int64", text="string")
+    folder = write_table(tmp_path, "documents", rows, doc_id="int64", text="string")
+    marked = contamination(spark, folder)
+    assert_states(marked, equivalent_sql(contamination), folder)
+    assert {50, 51} <= {row.doc_id for row in marked.where("contaminated").collect()}
+
+
+def test_treating_every_fingerprint_as_a_stock_phrase_changes_nothing(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("ab", k=n_words)) for n_words in range(70)]
+    items = benchmark(spark, [*enumerate(texts[5:40:3]), (90, ITEM), (91, "echo " * 20)])
+    docs = documents(spark, [*odd_rows(), *enumerate(texts), (99, ITEM.upper())])
+    every, none = (
+        mark_contamination(docs, items, max_partners=bound).select("text", "hit_spans", "item_ids")
+        for bound in (0, 10**6)
+    )
+    assert sorted(map(repr, every.collect())) == sorted(map(repr, none.collect()))
+
+
 def test_a_twentieth_of_the_words_is_enough_to_drop_a_document(spark):
     quoted = " ".join(ITEM.split()[:13])
     clean = [(1, f"{quoted} {prose(3, 248)}"), *odd_rows()]

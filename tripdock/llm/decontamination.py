@@ -3,6 +3,9 @@
 Of the word grams in each window, the one of least hash is a fingerprint. Two texts that share a
 whole window share its fingerprint, so joining the fingerprints finds every shared window. Each
 joined pair is then extended to both sides, word by word, to see how long the shared run is.
+
+A stock phrase can be a fingerprint of thousands of items and of a third of the corpus. Such a
+fingerprint is joined together with each window around it, so only texts that do share one meet.
 """
 
 from collections.abc import Sequence
@@ -20,7 +23,9 @@ from tripdock.llm.words import ALPHANUMERIC, Words
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
+MAX_PARTNERS = 16
 
+_FINGERPRINT = ["window", "fingerprint"]
 _FINGERPRINT_SCHEMA = "window int, fingerprint bigint, position int, before binary, onward binary"
 _FILTER_BITS_PER_FINGERPRINT = 1024
 _MAX_FILTER_BITS = 1 << 28
@@ -31,6 +36,7 @@ def mark_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
+    max_partners: int = MAX_PARTNERS,
 ) -> DataFrame:
     """Add what each document shares with a ``benchmark`` of ``item_id`` and ``text``.
 
@@ -42,14 +48,15 @@ def mark_contamination(
 
     A null or empty text has no words and is clean. Each row is judged by its own text, whatever
     its id. Items that share an id count as one; an item without an id marks words but is not
-    listed. An empty benchmark leaves every document clean.
+    listed. An empty benchmark leaves every document clean. A fingerprint that the benchmark has
+    over ``max_partners`` times counts as a stock phrase, which never changes the result.
     """
     corpus = keyed(docs)
     counted = corpus.withColumn("n_words", of_texts(docs.sparkSession, _count, "text", "bigint"))
     spans = F.coalesce("spans", F.array())
     n_words, n_hit = F.col("n_words"), words_in(spans)
     return unkeyed(
-        counted.join(_hits(corpus, benchmark, window), KEY, "left"),
+        counted.join(_hits(corpus, benchmark, window, max_partners), KEY, "left"),
         docs.columns,
         n_words=n_words,
         hit_spans=spans,
@@ -70,19 +77,32 @@ def drop_contaminated(
     return unkeyed(marked.where(~F.col("contaminated")), docs.columns)
 
 
-def _hits(corpus: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _hits(corpus: DataFrame, benchmark: DataFrame, window: int, max_partners: int) -> DataFrame:
     """The ``spans`` and ``item_ids`` of the documents in which a window occurs."""
     back = _common_length(F.reverse(_split("doc.before")), F.reverse(_split("item.before")))
     forth = _common_length(_split("doc.onward"), _split("item.onward"))
     extended = {"start": F.col("position") - back, "end": F.col("position") + forth}
     with storage.scratch_folder(corpus.sparkSession) as scratch:
         items = stored(_item_fingerprints(benchmark, window), scratch)
-        found = _document_fingerprints(corpus, items)
-        pairs = found.alias("doc").join(items.alias("item"), ["window", "fingerprint"])
+        counted = items.groupBy(*_FINGERPRINT).agg((F.count("*") > max_partners).alias("is_stock"))
+        stock = stored(counted.where("is_stock"), scratch)
+        found = _refined(_document_fingerprints(corpus, items), stock).alias("doc")
+        pairs = found.join(_refined(items, stock).alias("item"), [*_FINGERPRINT, "around"])
         runs = pairs.withColumns(extended).where(F.col("end") - F.col("start") >= F.col("window"))
         return stored(spans_by_document(runs, item_ids=F.sort_array(F.collect_set("item_id"))))
 
 
+def _refined(fingerprints: DataFrame, stock: DataFrame) -> DataFrame:
+    """Add ``around``: 0, or for a stock phrase a row with the hash of each window that holds it."""
+    words, window = F.col("words"), F.col("window")
+    firsts = F.sequence(F.lit(1), F.size(words) - window + 1)
+    hashes = F.transform(firsts, lambda first: F.xxhash64(F.slice(words, first, window)))
+    context = F.when(F.col("is_stock"), F.concat(_split("before"), _split("onward")))
+    around = F.explode(F.when(F.col("is_stock"), hashes).otherwise(F.array(F.lit(0))))
+    marked = fingerprints.join(stock, _FINGERPRINT, "left").withColumn("words", context)
+    return marked.select(*fingerprints.columns, around.alias("around"))
+
+
 def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     def winnow(items: pa.RecordBatch, texts: list[bytes]) -> list:
         words = _words(texts)
