@@ -18,7 +18,7 @@ from tripdock.llm.quality import (
     word_gram_shares,
 )
 from tripdock.llm.sparse import Ftrl
-from tripdock.llm.toxicity import gram_presence, score_toxicity, train_toxicity_model
+from tripdock.llm.toxicity import gram_counts, score_toxicity, train_toxicity_model
 
 
 def labels(spark, rows, name):
@@ -46,7 +46,7 @@ def test_ftrl_follows_the_published_update_rule():
     assert ftrl.fit(examples, 8, 1)[:, 0] == pytest.approx(list(map(weight, range(8))), abs=1e-4)
 
 
-@pytest.mark.parametrize("vectorize", [word_gram_shares, gram_presence, character_gram_counts])
+@pytest.mark.parametrize("vectorize", [word_gram_shares, gram_counts, character_gram_counts])
 def test_the_features_of_a_text_do_not_depend_on_its_neighbours(vectorize):
     texts = [(text or "").encode() for _, text in odd_rows()] + [b"Echo", b"Echo", b"\xff\xfe"]
     for text, together in zip(texts, vectorize(texts), strict=True):
@@ -109,6 +109,19 @@ def test_one_insult_marks_a_long_text_and_the_model_stays_small(spark):
     assert [row.doc_id for row in scored if row.score >= 0.5] == [7]
 
 
+def test_an_ambiguous_word_is_toxic_only_when_insisted_on(spark):
+    # "Grobble" is made up for this test: harmless once, an insult when repeated.
+    def text(seed, times):
+        return " grobble ".join(prose(10 * seed + part, 20) for part in range(times + 1))
+
+    rows = [(n, text(n, (3, 1, 0, 0, 0)[n % 5])) for n in range(150)]
+    taught = labels(spark, [(n, int(n % 5 == 0)) for n in range(150)], "toxic")
+    model = train_toxicity_model(documents(spark, rows), taught)
+    docs = documents(spark, [(times, text(500, times)) for times in (0, 1, 3, 40)])
+    scored = score_toxicity(docs, model).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.5} == {3, 40}
+
+
 def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spark):
     scripts = {"el": "αβγδεζηθ", "la": "abcdefgh", "ru": "абвгдежз", None: "xyz"}
     rows = [(n, prose(n, 20, scripts[lang]), lang) for n, lang in enumerate([*scripts] * 30)]

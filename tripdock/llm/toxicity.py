@@ -1,8 +1,9 @@
 """Spotting toxic documents by sparse logistic regression over hashed n-grams and skip-grams.
 
-A few words make a long text toxic, so a feature counts by its presence and is not diluted by the
-text's length. For training it is scaled by how much likelier it is in toxic examples (Wang and
-Manning, ACL 2012), which lets the L1 penalty single out the telling ones from few examples.
+A few words make a long text toxic, so a feature is not diluted by the text's length. Its first few
+occurrences count, which tells insistent abuse from one chance use of an ambiguous word. For
+training it is scaled by how much likelier it is in toxic examples (Wang and Manning, ACL 2012),
+which lets the L1 penalty single out the telling ones from few examples.
 """
 
 from collections.abc import Sequence
@@ -35,6 +36,7 @@ _BITS = 21
 _N_FEATURES = 2 << _BITS
 _STEM_BYTES = (4, 5, 6, 7)
 _MAX_SKIPPED = 2
+_SATURATED_COUNT = 3
 _MIN_TOXIC_EXAMPLES = 3
 _PRIOR = 2
 
@@ -58,7 +60,7 @@ def train_toxicity_model(
         scaled = partial(_scaled_grams, spark.sparkContext.broadcast(ratios))
         model = fit(examples, scaled, _N_FEATURES, 1, ftrl)
     unscaled = model.weights * ratios[model.features, None]
-    return replace(model, vectorize=gram_presence, weights=unscaled)
+    return replace(model, vectorize=gram_counts, weights=unscaled)
 
 
 def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
@@ -69,8 +71,8 @@ def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
     return docs.withColumn("score", model.probability(docs.sparkSession))
 
 
-def gram_presence(texts: Sequence[bytes]) -> SparseRows:
-    """1 for each word, word stem, word pair and pair that skips one or two words.
+def gram_counts(texts: Sequence[bytes]) -> SparseRows:
+    """The saturating count of each word, stem, word pair and pair that skips one or two words.
 
     A stem is a word's first few bytes, and stands for its inflected forms.
     """
@@ -86,18 +88,18 @@ def gram_presence(texts: Sequence[bytes]) -> SparseRows:
         pairs = mixed(hashes[firsts] * (5 if skipped else 3) + hashes[firsts + skipped + 1])
         found.append((owners[firsts], pairs >> (64 - _BITS) | 1 << _BITS))
     counts = SparseRows.counting(found, len(texts))
-    return counts.with_values(np.ones_like(counts.values))
+    return counts.with_values(counts.values.clip(max=_SATURATED_COUNT))
 
 
 def _scaled_grams(ratios: Broadcast, texts: Sequence[bytes]) -> SparseRows:
-    present = gram_presence(texts)
-    return present.with_values(ratios.value[present.features]).without_zeros()
+    counts = gram_counts(texts)
+    return counts.with_values(counts.values * ratios.value[counts.features]).without_zeros()
 
 
 def _log_ratios(examples: DataFrame) -> np.ndarray:
     """Per feature, the log of how much commoner it is in toxic examples; 0 if rare or not so."""
     harmless, toxic = (
-        document_frequencies(examples.where(F.col("label") == label), gram_presence, _N_FEATURES)
+        document_frequencies(examples.where(F.col("label") == label), gram_counts, _N_FEATURES)
         for label in (0, 1)
     )
     share = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
