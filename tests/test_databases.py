@@ -142,6 +142,20 @@ def test_rows_that_a_retried_task_doubled_never_reach_the_table(
         assert target.read("trips").count() == 0
 
 
+def test_rows_reach_a_database_in_one_pass_without_a_cache(spark, monkeypatch):
+    target, n_computed = derby(spark), spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).mapInArrow(tallied, "id bigint")
+    monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("The rows were cached"))
+    target.replace("trips", rows)
+    assert (target.read("trips").count(), n_computed.value) == (100, 100)
+
+
 def test_a_database_table_can_be_read_in_parallel(spark):
     target = derby(spark)
     rows = spark.range(100).select(F.nullif("id", F.lit(50)).alias("trip_id"))

@@ -1,11 +1,11 @@
 """Small conveniences for building and holding DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +48,20 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select(F.inline(F.when(condition, F.array(F.struct("*")))))
 
 
+def observed(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """A frame that works out named aggregates while it is written, and a way to ask afterwards."""
+    observation = Observation()
+
+    @cache
+    def totals() -> dict:
+        # Spark forgets an observation below a shuffle that turned out to get no rows.
+        if observation._jo.getRow().size() == 0:
+            return frame.agg(*aggregates).first().asDict()
+        return observation.get
+
+    return frame.observe(observation, *aggregates), totals
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for several actions. Blocks lost with an executor are computed again."""

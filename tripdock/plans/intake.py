@@ -6,14 +6,13 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdock.errors import MisfitError
 from tripdock.feeds import Feed
-from tripdock.frames import cached, where_computed
+from tripdock.frames import cached, observed, where_computed
 from tripdock.functions.sql_text import identifier, literal
 from tripdock.operators.conform import MISFITS, RECORD_TEXT, conform
 from tripdock.operators.record_parsing import IS_TIDY, MALFORMED
@@ -98,22 +97,14 @@ def take_files(
     are asked for. Reading the ``rejected`` records takes another scan, which types only the few
     that aren't plainly valid. With ``strict``, the first stops the write with ``MisfitError``.
     """
-    started, observation, column_types = time.perf_counter(), Observation(), feed.column_types
+    started, column_types = time.perf_counter(), feed.column_types
     with files, reporting_progress(files.spark, ", ".join(files.names)):
         records = files.records(column_types, multiline=feed.multiline)
         screened = _screen(records, column_types, null_markers)
-        rows = _accepted(screened.observe(observation, *_count_columns()), strict)
+        counted, totals = observed(screened, *_count_columns())
         rejected = _rejected(screened.where(~records[IS_TIDY]))
-
-        @cache
-        def counts() -> Counts:
-            # Spark forgets an observation below a shuffle that turned out to get no rows.
-            if observation._jo.getRow().size() == 0:
-                return Counts(*screened.agg(*_count_columns()).first())
-            return Counts(**observation.get)
-
         try:
-            yield Intake(rows, rejected, counts, started)
+            yield Intake(_accepted(counted, strict), rejected, lambda: Counts(**totals()), started)
         except Exception as error:
             if misfit := re.search(f"USER_RAISED_EXCEPTION] ({_REFUSAL}.*)", str(error)):
                 raise MisfitError(misfit[1].partition(" SQLSTATE")[0]) from error

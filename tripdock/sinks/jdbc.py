@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.errors import RowCountError
-from tripdock.frames import cached
+from tripdock.frames import observed
 from tripdock.sinks.database import Database
 
 log = logging.getLogger(__name__)
@@ -107,15 +107,14 @@ class JdbcDatabase(Database):
     def _create(self, table: str, rows: DataFrame) -> None:
         # Each task commits by itself. If its executor is lost just after that, the task runs
         # again and inserts its rows twice, which only a count can reveal.
-        with cached(rows):
-            n_rows = rows.count()
-            for _ in range(STAGING_ATTEMPTS):
-                self._send(table, rows)
-                n_stored = self.read(table).count()
-                if n_stored == n_rows:
-                    return
-                log.warning("%s holds %d rows instead of %d", table, n_stored, n_rows)
-                self.drop(table)
+        for _ in range(STAGING_ATTEMPTS):
+            counted, totals = observed(rows, F.count("*").alias("n_rows"))
+            self._send(table, counted)
+            n_rows, n_stored = totals()["n_rows"], self.read(table).count()
+            if n_stored == n_rows:
+                return
+            log.warning("%s holds %d rows instead of %d", table, n_stored, n_rows)
+            self.drop(table)
         raise RowCountError(f"{table} held {n_stored} rows after {n_rows} were sent")
 
     def _send(self, table: str, rows: DataFrame) -> None:
