@@ -70,6 +70,30 @@ def test_the_sample_files_give_the_same_when_split(spark, sample_files, tmp_path
     assert set(shuffle_keys) == {("path", "origin")}
 
 
+@pytest.mark.parametrize(
+    ("opening", "added", "stays_in_jvm"),
+    [
+        ("x,y\n", '1,"a,""b"""', True),
+        ("x,y\r\n", "   ", True),
+        ("x,y\n", "x,y", False),
+        (" \nx,y\n", "1,2", False),
+        ("x,y\n", '1,"a\nb"', False),
+        ("x,y\n", '1,"' + "no, quotes\n" * 300 + '"', False),
+    ],
+    ids=["quotes", "spaces", "second header", "late header", "line break", "cell of many blocks"],
+)
+def test_a_split_file_of_single_lines_is_read_without_python(
+    spark, tmp_path, setting, opening, added, stays_in_jvm
+):
+    setting("spark.sql.files.maxPartitionBytes", 700)
+    body = ["0,0", *added.split("\n"), *(f"{n},{n}" for n in range(300)), "", "x,y", "1,2,3"]
+    path = tmp_path / "file.csv"
+    path.write_bytes((opening + "\n".join(body)).encode())
+    records = CsvFiles.locate(spark, [str(path)]).cells(multiline=True).drop("file_name")
+    assert_same_rows(records.collect(), read_in_order(0, ["x,y", *body]))
+    assert ("MapInArrow" not in plan_of(records)) == stays_in_jvm
+
+
 @pytest.mark.parametrize("lines_per_block", [3, 10_000])
 def test_random_lines_give_the_records_of_a_plain_reading(
     spark, tmp_path, setting, lines_per_block

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripdock.frames import local_frame, stored, union_all
 from tripdock.operators.lookups import join_lookup
 from tripdock.operators.record_parsing import MALFORMED, parse_to_array
-from tripdock.operators.stitching import find_crossings, stitch_records
+from tripdock.operators.stitching import stitch_records
 from tripdock.sources.csv_location import fields_of_header
 from tripdock.sources.data_folder import read_raw_lines
 
@@ -45,7 +45,7 @@ def raw_file_records(
             .select("path", "block", F.col("line_text").alias("line"))
         )
         width = len(fields_of_header(header))
-        records = stitch_records(blocks, header, width, find_crossings(blocks, header, width))
+        records = stitch_records(blocks, header, width)
         return parse_to_array(records, width).withColumn("file_id", F.col("path").cast("bigint"))
 
     nothing = local_frame(spark, [], f"file_id bigint, cells array<string>, {MALFORMED} string")

@@ -5,15 +5,17 @@ fields. Any other line stands alone, so a quote that is never closed spoils no l
 
 In such a record exactly the first and the last line have an odd number of quotes. A task can
 therefore settle every record that lies inside its block of the file. For those that cross from
-one block into another, a search sums up each block in a few numbers. Only their lines are shuffled.
+one block into another, a search sums up the lines with quotes in a few numbers per block. Only the
+lines of those records are shuffled. If the search finds no odd line at all, every line is a record
+and the read stays inside the JVM.
 """
 
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import accumulate, chain, groupby, pairwise
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +31,19 @@ Block = tuple[str, int]
 
 # The count of separators for a line that breaks the quoting rules: more than any record has.
 _INVALID = 1 << 30
-_ALL_LINES = 1 << 62
 _SUMMARY_SCHEMA = (
-    "path string, block bigint, first_odd bigint, leading bigint, "
-    "last_odd bigint, trailing bigint, last_is_free boolean, last_is_free_if_first_closes boolean"
+    "path string, block bigint, n_odd bigint, leading bigint, trailing bigint, "
+    "last_is_free boolean, last_is_free_if_first_closes boolean, header_is_unique boolean"
 )
 
 
-@dataclass
-class Crossings:
-    """The lines of a block that belong to records which reach beyond it.
+@dataclass(frozen=True)
+class Crossing:
+    """A record from the last of ``n_odd`` odd lines of one block to the first of a later one."""
 
-    The first ``n_leading`` end or continue a record that began in the block ``origin``, and those
-    from ``trailing_from`` on begin one.
-    """
-
-    origin: int | None = None
-    n_leading: int = 0
-    trailing_from: int = _ALL_LINES
+    first_block: int
+    n_odd: int
+    last_block: int
 
 
 def body_lines(lines: DataFrame, header: str) -> DataFrame:
@@ -64,47 +61,66 @@ def body_lines(lines: DataFrame, header: str) -> DataFrame:
     return _without_line_ends(map_partitions(lines, pass_on, "path string, line string"))
 
 
-def find_crossings(lines: DataFrame, header: str, width: int) -> dict[Block, Crossings]:
-    """Search the ``lines`` for records that cross blocks. One row per block is collected."""
+def stitch_records(lines: DataFrame, header: str, width: int, *, search: bool = True) -> DataFrame:
+    """``body_lines``, with the lines of each record of ``width`` fields joined into one.
+
+    The ``search`` runs at once and collects at most a row per block. Files that are one block
+    each need none.
+    """
+    if not search:
+        return _stitched(lines, header, width, {})
+    is_header = (F.col("block") == 0) & F.col("line").isin(header, f"{header}\r")
+    summaries = _search(lines.withColumn("is_header", is_header), header, width)
+    if all(block.header_is_unique and not block.n_odd for block in summaries):
+        return _without_line_ends(lines.where(~is_header))
+    files = groupby(sorted(summaries, key=itemgetter(0, 1)), itemgetter(0))
+    crossings = {path: list(_crossings(blocks, width)) for path, blocks in files}
+    return _stitched(lines, header, width, crossings)
+
+
+def _search(lines: DataFrame, header: str, width: int) -> list[Row]:
+    """The summary of each file's first block and of every other that holds a quote.
+
+    ``header_is_unique`` says that ``is_header`` marks a file's very first line and no other.
+    """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block, slices in _bodies(batches, header):
-            yield [[value] for value in (*block, *_summary(slices, width))]
+        is_unique = {}
 
-    summaries = map_partitions(_marked(lines), summarize, _SUMMARY_SCHEMA).collect()
-    crossings = defaultdict(Crossings)
-    for path, blocks in groupby(sorted(summaries, key=itemgetter(0, 1)), itemgetter(0)):
-        for first, *inner, last in _crossing_records(blocks, width):
-            crossings[path, first.block].trailing_from = first.last_odd
-            crossings[path, last.block] = Crossings(first.block, last.first_odd + 1)
-            crossings |= {(path, each.block): Crossings(first.block, _ALL_LINES) for each in inner}
-    return dict(crossings)
+        def watched() -> Iterator[pa.RecordBatch]:
+            for block, rows in _runs(batches):
+                expected = [] if block[1] or block in is_unique else [0]
+                as_expected = np.flatnonzero(rows["is_header"]).tolist() == expected
+                is_unique[block] = is_unique.get(block, True) and as_expected
+                yield rows
 
+        for block, slices in _bodies(watched(), header):
+            yield [[value] for value in (*block, *_summary(slices, width), is_unique[block])]
 
-def stitch_records(
-    lines: DataFrame, header: str, width: int, crossings: Mapping[Block, Crossings]
-) -> DataFrame:
-    """``body_lines``, with the lines of each record of ``width`` fields joined into one."""
+    telling = lines.where((F.col("block") == 0) | F.col("line").contains('"'))
+    return map_partitions(_marked(telling), summarize, _SUMMARY_SCHEMA).collect()
 
+
+def _stitched(
+    lines: DataFrame, header: str, width: int, crossings: Mapping[str, Sequence[Crossing]]
+) -> DataFrame:
     def stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block, slices in _bodies(batches, header):
-            edges = crossings.get(block, Crossings())
-            yield from _records(_between(slices, edges.n_leading, edges.trailing_from), width)
+        for (path, block), slices in _bodies(batches, header):
+            parts = _divided(slices, *_touching(crossings.get(path, []), block))
+            yield from _records((own for _, own, _ in parts), width)
 
     def cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for (path, block), slices in _bodies(batches, header):
-            edges, seen = crossings.get((path, block), Crossings()), 0
-            for rows in slices:
-                leading = rows["line"][: max(0, edges.n_leading - seen)]
-                trailing = rows["line"][max(0, edges.trailing_from - seen) :]
-                for origin, part in ((edges.origin, leading), (block, trailing)):
-                    if len(part):
-                        yield [[path], [origin], [block], [seen], _joined(part, [0, len(part)])]
-                seen += len(rows)
+            entering, leaving = _touching(crossings.get(path, []), block)
+            for place, (leading, _, trailing) in enumerate(_divided(slices, entering, leaving)):
+                for record, rows in ((entering, leading), (leaving, trailing)):
+                    if len(rows):
+                        text = _joined(rows["line"], [0, len(rows)])
+                        yield [[path], [record.first_block], [block], [place], text]
 
     records = map_partitions(_marked(lines), stitch, "path string, line string")
-    if crossings:
-        touched = lines.where(F.col("block").isin({block for _, block in crossings}))
+    if any(crossings.values()):
+        touched = _marked(lines.where(_is_touched_by(chain.from_iterable(crossings.values()))))
         schema = "path string, origin bigint, block bigint, place bigint, text string"
         in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
         fragments = map_partitions(touched, cut_fragments, schema).groupBy("path", "origin")
@@ -112,6 +128,28 @@ def stitch_records(
     return _without_line_ends(records)
 
 
+def _is_touched_by(crossings: Iterable[Crossing]) -> str:
+    """A condition on ``block``: a binary search among the ranges of blocks that records span."""
+    firsts, lasts = zip(*sorted({(each.first_block, each.last_block) for each in crossings}))
+    reaches = list(accumulate(lasts, max))
+
+    def among(low: int, high: int) -> str:
+        if high - low == 1:
+            return f"block BETWEEN {firsts[low]} AND {reaches[low]}"
+        middle = (low + high) // 2
+        return f"IF(block < {firsts[middle]}, {among(low, middle)}, {among(middle, high)})"
+
+    return among(0, len(firsts))
+
+
+def _touching(crossings: Sequence[Crossing], block: int) -> tuple[Crossing | None, Crossing | None]:
+    """Of a file's crossings, the one that enters a block and the one that starts in it."""
+    at = bisect_left(crossings, block, key=attrgetter("first_block"))
+    enters = at > 0 and block <= crossings[at - 1].last_block
+    leaves = at < len(crossings) and block == crossings[at].first_block
+    return crossings[at - 1] if enters else None, crossings[at] if leaves else None
+
+
 def _marked(lines: DataFrame) -> DataFrame:
     return lines.withColumns(_marks(lines.sparkSession))
 
@@ -171,11 +209,18 @@ def _after_header(
                 return
 
 
-def _between(slices: Iterable[pa.RecordBatch], first: int, end: int) -> Iterator[pa.RecordBatch]:
-    seen = 0
+def _divided(
+    slices: Iterable[pa.RecordBatch], entering: Crossing | None, leaving: Crossing | None
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, pa.RecordBatch]]:
+    """Each slice's lines of the entering record, of the block's own ones and of the leaving one."""
+    n_odd = 0
     for rows in slices:
-        yield rows[max(0, first - seen) : max(0, end - seen)]
-        seen += len(rows)
+        is_odd = rows["opens"].to_numpy() >= 0
+        so_far = n_odd + np.cumsum(is_odd)
+        first = np.searchsorted(so_far - is_odd, 1) if entering else 0
+        end = np.searchsorted(so_far, leaving.n_odd) if leaving else len(rows)
+        yield rows[:first], rows[first:end], rows[end:]
+        n_odd += np.count_nonzero(is_odd)
 
 
 def _records(slices: Iterable[pa.RecordBatch], width: int) -> Iterator[list]:
@@ -226,28 +271,26 @@ def _closing(opens: Sequence[int], totals: Sequence[int], width: int, *known: in
 
 
 def _summary(slices: Iterable[pa.RecordBatch], width: int) -> tuple:
-    """A block's separators up to its first odd line, and what its last one leaves open."""
+    """A block's number of odd lines, its separators up to the first, and what the last opens."""
     odd, opens, totals, total = _odd_lines(slices)
     if not odd:
-        return None, total, None, None, None, None
+        return 0, total, None, None, None
     is_free = (len(odd) - 1 not in _closing(opens, totals, width, *known) for known in ([], [0]))
-    return odd[0], totals[0], odd[-1], opens[-1] + total - totals[-1], *is_free
+    return len(odd), totals[0], opens[-1] + total - totals[-1], *is_free
 
 
-def _crossing_records(summaries: Iterable[Row], width: int) -> Iterator[list[Row]]:
-    """The blocks of each record that crosses any, given the summaries of a file in order."""
-    blocks, n_separators = [], 0
+def _crossings(summaries: Iterable[Row], width: int) -> Iterator[Crossing]:
+    """The records that cross blocks, given the summaries of a file in order."""
+    opener, n_separators = None, 0
     for summary in summaries:
         n_separators += summary.leading
-        if blocks:
-            blocks.append(summary)
-        if summary.first_odd is None:
+        if not summary.n_odd:
             continue
         is_free = summary.last_is_free
-        if blocks and n_separators == width - 1:
-            yield blocks
+        if opener and n_separators == width - 1:
+            yield Crossing(opener.block, opener.n_odd, summary.block)
             is_free = summary.last_is_free_if_first_closes
-        blocks, n_separators = [summary] if is_free else [], summary.trailing
+        opener, n_separators = summary if is_free else None, summary.trailing
 
 
 def _joined(lines: pa.Array, bounds: Sequence[int]) -> pa.Array:

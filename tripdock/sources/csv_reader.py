@@ -10,7 +10,7 @@ from tripdock import storage
 from tripdock.frames import local_frame, union_all
 from tripdock.functions.cells import STRING
 from tripdock.operators.record_parsing import cell_names, parse_records
-from tripdock.operators.stitching import body_lines, find_crossings, stitch_records
+from tripdock.operators.stitching import body_lines, stitch_records
 from tripdock.sources import web
 from tripdock.sources.csv_location import CsvFile, stored_parts
 
@@ -78,10 +78,9 @@ class CsvReader:
 
     def _stitched(self, lines: DataFrame, *, search: bool) -> DataFrame:
         header, width = self.files[0].header, len(self.files[0].header_fields)
-        if not search:
-            return stitch_records(lines, header, width, {})
-        storage.pin_splits(self.spark)
-        return stitch_records(lines, header, width, find_crossings(lines, header, width))
+        if search:
+            storage.pin_splits(self.spark)
+        return stitch_records(lines, header, width, search=search)
 
     def _stored_lines(self, paths: Sequence[str]) -> DataFrame:
         patterns = [storage.escape_glob(path) for path in paths]
