@@ -54,16 +54,20 @@ def totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     return rows.groupBy(F.col(key).alias("group")).agg(F.min(key).alias(key), *named).drop("group")
 
 
+def document_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """``totals`` per ``KEY``, which all rows with the same id and the same text share."""
+    named = (column.alias(name) for name, column in aggregates.items())
+    return rows.groupBy(F.struct(*KEY).alias("key")).agg(*named).select("key.*", *aggregates)
+
+
 def spans_by_document(spans: DataFrame, **aggregates: Column) -> DataFrame:
     """Per key, the union of its ranges from ``start`` to ``end``, as sorted, disjoint ``spans``.
 
     With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     """
     found = F.collect_set(F.struct("start", "end"))
-    gathered = spans.groupBy(*KEY).agg(
-        F.sort_array(found["start"]).alias("starts"),
-        F.sort_array(found["end"]).alias("ends"),
-        *(column.alias(name) for name, column in aggregates.items()),
+    gathered = document_totals(
+        spans, starts=F.sort_array(found["start"]), ends=F.sort_array(found["end"]), **aggregates
     )
     opening = F.filter("starts", lambda start, i: ~(start <= F.get("ends", i - 1)).eqNullSafe(True))
     closing = F.filter("ends", lambda end, i: ~(F.get("starts", i + 1) <= end).eqNullSafe(True))

@@ -23,6 +23,7 @@ from tripdock.frames import stored
 from tripdock.llm.corpus import (
     KEY,
     KEY_SCHEMA,
+    document_totals,
     keyed,
     sealed,
     spans_by_document,
@@ -124,7 +125,10 @@ def _split_passages(window: int, rows: pa.RecordBatch, texts: list[bytes]) -> li
 
 
 def _with_words(passages: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of distinct passages from the documents named in their keys."""
+    """Fetch the ``words`` of distinct passages from the documents named in their keys.
+
+    Each passage comes out once, however many rows share the key of its document.
+    """
 
     def excerpts(rows: pa.RecordBatch, texts: list[bytes]) -> list:
         wanted, owners = rows["wanted"].flatten(), rows["wanted"].value_parent_indices()
@@ -133,9 +137,10 @@ def _with_words(passages: DataFrame, corpus: DataFrame) -> DataFrame:
         places = zip(owners.to_pylist(), firsts.to_pylist(), lengths.to_pylist(), strict=True)
         return [*described, [b" ".join(words[row][at : at + n]) for row, at, n in places]]
 
-    wanted = F.collect_list(F.struct(*_PASSAGE, "copies", "first", "n_words")).alias("wanted")
-    holders = corpus.join(passages.groupBy(*KEY).agg(wanted), KEY)
-    return map_texts(holders, excerpts, f"{_PASSAGE_SCHEMA}, copies bigint, words binary")
+    wanted = F.collect_list(F.struct(*_PASSAGE, "copies", "first", "n_words"))
+    holders = corpus.join(document_totals(passages, wanted=wanted), KEY)
+    schema = f"{_PASSAGE_SCHEMA}, copies bigint, words binary"
+    return map_texts(holders, excerpts, schema).distinct()
 
 
 def _parse_blocks(passages: DataFrame, window: int, block_passages: int) -> DataFrame:
