@@ -60,11 +60,14 @@ def drop_near_duplicates(
     other columns.
     """
     members = _members(docs, shingle_words, max_distance)
-    leaders = members.where(F.col("leader") == _precedence()).select(*KEY, "leader.no_id")
+    leading = members.where(F.col("leader") == _precedence()).select(*KEY, "leader.no_id")
+    key = leading.columns
+    leaders = stored(leading.groupBy(key).agg((F.count("*") > 1).alias("is_repeated")))
     corpus = keyed(docs).withColumn("no_id", F.col("rest.doc_id").isNull())
-    order = Window.partitionBy(*leaders.columns).orderBy(F.xxhash64(F.col("rest").cast("string")))
-    kept = corpus.join(leaders.distinct(), leaders.columns, "semi")
-    return unkeyed(kept.withColumn("n", F.row_number().over(order)).where("n = 1"), docs.columns)
+    kept = corpus.join(leaders.where("NOT is_repeated"), key, "semi")
+    if not (repeated := leaders.where("is_repeated")).isEmpty():
+        kept = kept.unionByName(_one_per_key(corpus.join(repeated, key, "semi"), key))
+    return unkeyed(kept, docs.columns)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -109,6 +112,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         return rows.join(stored(led.select("fingerprint", "leader")), "fingerprint")
 
 
+def _one_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """As a struct, the key gets a shuffle of its own, to which each task sends one row per key."""
+    order = Window.partitionBy(F.struct(*key)).orderBy(F.xxhash64(F.col("rest").cast("string")))
+    return rows.withColumn("n", F.row_number().over(order)).where("n = 1").drop("n")
+
+
 def _precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_hash")
 
