@@ -162,8 +162,10 @@ def write_token_shards(
             yield [[name], [part], [before], [shard.matrix.length], [len(shard.doc_ids)]]
             before += shard.matrix.length
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    # The partition that a row comes from lets a range end among rows that are otherwise equal.
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), origin)
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "name string, part int, before bigint, n_tokens bigint, n_documents bigint"
     with storage.scratch_folder(spark) as scratch:
