@@ -137,6 +137,22 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined(spa
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def test_a_language_too_rare_for_a_uniform_sample_is_learned(spark):
+    rows = [(n, prose(n, 8), "la") for n in range(20_000)]
+    rows += [(-n, prose(n, 20, "αβγδεζηθ"), "el") for n in range(1, 6)]
+    taught = local_frame(spark, rows, "doc_id long, text string, lang string")
+    model = train_language_model(taught, max_examples=100)
+    asked = documents(spark, [(1, prose(50, 20, "αβγδεζηθ")), (2, prose(51, 20))])
+    found = identify_language(asked, model).select("doc_id", "lang_pred")
+    assert dict(found.collect()) == {1: "el", 2: "la"}
+
+
+def test_too_many_languages_are_refused_however_small_the_sample(spark):
+    taught = spark.range(300).selectExpr("id AS doc_id", "'text' AS text", "string(id) AS lang")
+    with pytest.raises(ValueError, match="at most 256 languages"):
+        train_language_model(taught, max_examples=10)
+
+
 def test_models_without_examples_are_neutral(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "some words")])
     quality = train_quality_model(nothing, labels(spark, [], "quality"))

@@ -1,6 +1,6 @@
 """Language identification: multinomial logistic regression on TF-IDF character n-grams."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripdock import storage
 from tripdock.frames import stored
-from tripdock.llm.linear import LinearModel, document_frequencies, fit, sample_examples
+from tripdock.llm.linear import MAX_WEIGHTS, LinearModel, document_frequencies, fit, sample_examples
 from tripdock.llm.sparse import Ftrl, SparseRows, probabilities
 
 UNDETERMINED = "und"
@@ -19,8 +19,10 @@ LANGUAGE_FTRL = Ftrl(alpha=1.0, beta=0.1, l1=0.05, l2=0.05)
 
 _FEATURE_BITS = 17
 _N_FEATURES = 1 << _FEATURE_BITS
+_MAX_LANGUAGES = MAX_WEIGHTS // _N_FEATURES
 _LONGEST_GRAM = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_RESERVED_SHARE = 0.1
 _CALIBRATION_ONE_IN = 8
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
 
@@ -44,17 +46,22 @@ def train_language_model(
 
     Document frequencies are counted over all of them. The weights are fitted on a sample of at
     most ``max_examples`` (see ``sample_examples``), less those without a letter and an eighth that
-    is held back to choose the temperature. Each language keeps at least one example.
+    is held back to choose the temperature. A tenth of the sample is reserved for the languages in
+    equal parts, so a rare one is learned however large the others are. More than 256 languages
+    raise ``ValueError``.
     """
     spark = docs.sparkSession
     label = F.col(column).cast("string").alias("label")
     labelled = docs.select("doc_id", F.col("text").cast("string"), label).dropna(subset="label")
+    sizes = dict(labelled.groupBy("label").count().take(_MAX_LANGUAGES + 1))
+    if len(sizes) > _MAX_LANGUAGES:
+        raise ValueError(f"A model can tell at most {_MAX_LANGUAGES} languages apart")
     frequencies = document_frequencies(labelled, character_gram_counts, _N_FEATURES)
-    rarity = 1 + np.log((1 + labelled.count()) / (1 + frequencies))
+    rarity = 1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))
     vectorize = partial(_tf_idf, rarity)
 
     with storage.scratch_folder(spark) as scratch:
-        sample = sample_examples(labelled, labelled, max_examples)
+        sample = sample_examples(labelled, labelled, max_examples, _turn(sizes, max_examples))
         sample = stored(sample.where(_has_letter()), scratch)
         first_ids = dict(sample.groupBy("label").agg(F.min("doc_id")).collect())
         languages = sorted(first_ids) or [UNDETERMINED]
@@ -103,6 +110,19 @@ def character_gram_counts(texts: Sequence[bytes]) -> SparseRows:
     return SparseRows.counting(found, len(texts))
 
 
+def _turn(sizes: Mapping[str, int], max_examples: int) -> Column:
+    """The order of the ids' hashes, with the first few documents of each language moved ahead.
+
+    A hash and the size of its language give the expected rank there, so no language is sorted.
+    """
+    names, counts = F.lit(list(sizes)), F.lit(list(sizes.values()))
+    size = F.map_from_arrays(names.cast("array<string>"), counts.cast("array<bigint>"))
+    quantile = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    rank = quantile * size[F.col("label")]
+    reserved = _RESERVED_SHARE * max_examples / max(1, len(sizes))
+    return F.when(rank < reserved, rank - reserved).otherwise(quantile)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

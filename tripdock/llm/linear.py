@@ -72,15 +72,19 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def sample_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, turn: Column | None = None
+) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
 
-    They are those whose ids have the least hashes. Null ids and null labels are passed over, and
-    an id that repeats gives one example: its least text with its least label.
+    They are the first by ``turn``, an expression over ``doc_id`` and ``label`` that defaults to the
+    id's hash. Null ids and null labels are passed over, and an id that repeats gives one example:
+    its least text with its least label.
     """
+    turn = F.xxhash64("doc_id") if turn is None else turn
     known = labels.select("doc_id", "label").dropna()
     distinct = known.groupBy("doc_id").agg(F.min("label").alias("label"))
-    chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = distinct.orderBy(turn, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
